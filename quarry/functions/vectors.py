@@ -41,7 +41,7 @@ def code_bucket(code: Column) -> Column:
 
 
 def code_sign(code: Column) -> Column:
-    return F.lit(1) - F.lit(2) * F.bitwise_and(code, F.lit(1))
+    return F.lit(1) - F.lit(2) * code.bitwiseAND(F.lit(1))
 
 
 def codes_to_matrix(codes: pd.Series, dims: int) -> np.ndarray:
@@ -79,3 +79,26 @@ def dense_vector(codes: Column, dims: int = settings.DIMS) -> Column:
 def hash_vector(text: Column, dims: int = settings.DIMS) -> Column:
     """Dense built-in embedding of a text column (null stays null)."""
     return F.when(text.isNotNull(), dense_vector(hash_codes(text, dims), dims))
+
+
+def dense_vector_lists(code_lists: Column, dims: int = settings.DIMS) -> Column:
+    """``array<array<double>>`` from ``array<array<int>>``: one dense vector per inner code array.
+
+    Used to embed all passages of a document inside its own row, so the
+    enriched document needs no explode-and-regroup shuffle.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def densify_lists(c: pd.Series) -> pd.Series:
+        inner = [x for lst in c if lst is not None for x in lst]
+        m = codes_to_matrix(pd.Series(inner, dtype=object), dims)
+        out, at = [], 0
+        for lst in c:
+            if lst is None:
+                out.append(None)
+                continue
+            out.append(list(m[at:at + len(lst)]))
+            at += len(lst)
+        return pd.Series(out, index=c.index, dtype=object)
+
+    return densify_lists(code_lists)

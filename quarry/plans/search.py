@@ -37,16 +37,19 @@ def question_codes(questions: DataFrame, dims: int = settings.DIMS) -> DataFrame
         "query_id", hash_codes(F.col("question"), dims).alias("codes"))
 
 
-def attach_documents(hits: DataFrame, crawl_docs: DataFrame) -> DataFrame:
-    """Hits (q, doc, score, rank) with title, url and body of the current documents.
+def current_for_hits(hits: DataFrame, crawl_docs: DataFrame) -> DataFrame:
+    """Current versions of just the documents named by hits.
 
-    Only the hit ids are looked up: the raw index is semi-joined to them
-    before the per-id dedupe, so the dedupe touches a few rows instead of the
-    whole index.
+    The raw index is semi-joined to the hit ids before the per-id dedupe, so
+    the dedupe touches a few rows instead of the whole index.
     """
     ids = hits.select(F.col("doc").alias("id")).distinct()
-    docs = latest_documents(crawl_docs.join(ids, "id", "left_semi")).select(
-        F.col("id").alias("doc"), "title", "url", "body")
+    return latest_documents(crawl_docs.join(ids, "id", "left_semi"))
+
+
+def attach_documents(hits: DataFrame, current: DataFrame) -> DataFrame:
+    """Hits (q, doc, score, rank) with title, url and body from current documents (one row per id)."""
+    docs = current.select(F.col("id").alias("doc"), "title", "url", "body")
     return (hits.join(docs, "doc", "left")
             .select(F.col("q").alias("query_id"), "rank", F.col("doc").alias("id"), "title", "url", "body",
                     F.col("score").cast("float").alias("score")))
@@ -66,7 +69,7 @@ def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFram
         docs = docs.where(doc_filter)
     hits = exact_top_k(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims),
                        doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
-    return attach_documents(hits, crawl_docs)
+    return attach_documents(hits, current_for_hits(hits, crawl_docs))
 
 
 def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
@@ -76,7 +79,7 @@ def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFram
     corpus = docs.select("id", hash_codes(F.col("title"), dims).alias("codes"))
     hits = exact_top_k(spark, corpus, question_codes(questions, dims), doc_key="id",
                        corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
-    return attach_documents(hits, crawl_docs)
+    return attach_documents(hits, current_for_hits(hits, crawl_docs))
 
 
 def parent_collapse(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
@@ -105,7 +108,7 @@ def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: D
     qs = question_codes(questions, dims)
     hits = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
                      query_vec=_codes(dims), k=k, num_candidates=num_candidates, n_probe=n_probe)
-    result = attach_documents(hits, crawl_docs)
+    result = attach_documents(hits, current_for_hits(hits, crawl_docs))
     if not with_recall:
         return result
     exact = exact_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
