@@ -218,3 +218,333 @@ QUESTION_EMBEDDING = f"""
 WITH q AS ({_USABLE_QUESTIONS})
 {_dense('q', ['query_id'], 'question')}
 """
+
+# ---------------------------------------------------------------- search
+
+def _sentence_rows(rows: str, key: str, text: str) -> str:
+    return f"""
+SELECT {key}, unnest(range(len(s)))::INTEGER AS sentence_no, unnest(s) AS sentence
+FROM (SELECT {key}, {_sentences(text)} AS s FROM ({rows}))
+"""
+
+
+def _document_scores(passage_rows: str, key: str, question_rows: str) -> str:
+    """(query_id, key, score): every question against every document with passages.
+
+    A document scores as its best passage (cosine of unit vectors, rounded to
+    6 decimals); passages sharing no bucket with the question score 0.
+    """
+    return f"""
+WITH p AS ({passage_rows}), q AS ({question_rows}),
+ps AS ({_sparse('p', [key, 'chunk_no'], 'passage')}),
+qs AS ({_sparse('q', ['query_id'], 'question')}),
+dot AS (SELECT qs.query_id, ps.{key}, ps.chunk_no, round(sum(qs.weight * ps.weight), 6) AS s
+        FROM qs JOIN ps ON ps.bucket = qs.bucket GROUP BY qs.query_id, ps.{key}, ps.chunk_no),
+per_doc AS (SELECT {key}, count(*) AS n FROM p GROUP BY {key}),
+best AS (SELECT query_id, {key}, max(s) AS s, count(*) AS n_over FROM dot GROUP BY query_id, {key})
+SELECT q.query_id, d.{key},
+       CASE WHEN b.n_over IS NULL THEN 0.0 WHEN b.n_over < d.n THEN greatest(b.s, 0.0) ELSE b.s END AS score
+FROM q CROSS JOIN per_doc d LEFT JOIN best b ON b.query_id = q.query_id AND b.{key} = d.{key}
+"""
+
+
+def _top3(scores: str, key: str) -> str:
+    return f"""
+SELECT * FROM (SELECT query_id, {key}, score,
+  row_number() OVER (PARTITION BY query_id ORDER BY score DESC, {key}) AS rank FROM ({scores}))
+WHERE rank <= 3
+"""
+
+
+def _search_result(scores: str) -> str:
+    return f"""
+SELECT t.query_id, t.rank::INTEGER AS rank, t.id, d.title, d.url, d.body, t.score::FLOAT AS score
+FROM ({_top3(scores, 'id')}) t JOIN ({LATEST_DOCUMENTS}) d ON d.id = t.id
+"""
+
+
+BATCH_SEARCH = _search_result(_document_scores(PASSAGES, "id", _USABLE_QUESTIONS))
+
+FILTERED_SEARCH = _search_result(_document_scores(
+    f"SELECT * FROM ({PASSAGES}) WHERE id IN (SELECT id FROM ({LATEST_DOCUMENTS}) "
+    f"WHERE url_host = 'proposals.example.org')", "id", _USABLE_QUESTIONS))
+
+TITLE_SEARCH = _search_result(_document_scores(
+    f"SELECT id, 0 AS chunk_no, title AS passage FROM ({LATEST_DOCUMENTS}) WHERE NOT {_blank('title')}",
+    "id", _USABLE_QUESTIONS))
+
+PARENT_COLLAPSE = f"""
+WITH p AS ({PASSAGES}), q AS ({_USABLE_QUESTIONS}),
+ps AS ({_sparse('p', ['id', 'chunk_no'], 'passage')}),
+qs AS ({_sparse('q', ['query_id'], 'question')}),
+dot AS (SELECT qs.query_id, ps.id, ps.chunk_no, round(sum(qs.weight * ps.weight), 6) AS s
+        FROM qs JOIN ps ON ps.bucket = qs.bucket GROUP BY qs.query_id, ps.id, ps.chunk_no)
+SELECT query_id, id, max(s) AS score, arg_max(chunk_no, (s, -chunk_no))::INTEGER AS best_chunk,
+       count(*)::INTEGER AS matched
+FROM dot WHERE s > 0 GROUP BY query_id, id
+"""
+
+KNN_DENSE = """
+WITH v AS (
+  SELECT vec_id, embedding::DOUBLE[] AS e, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS n
+  FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0),
+s AS (
+  SELECT a.vec_id, b.vec_id AS neighbour_id,
+         CASE WHEN a.n = 0 OR b.n = 0 THEN 0.0 ELSE round(list_dot_product(a.e, b.e) / (a.n * b.n), 6) END AS score
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id)
+SELECT vec_id, rank::INTEGER AS rank, neighbour_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, neighbour_id) AS rank FROM s)
+WHERE rank <= 3
+"""
+
+_SHARED_PASSAGES = _passage_rows(_sentence_rows("SELECT doc_id, text FROM documents", "doc_id", "text"), "doc_id")
+
+_BENCHMARK_QUESTIONS = f"SELECT item_id AS query_id, {_trim('text')} AS question FROM benchmark WHERE NOT {_blank('text')}"
+
+
+def _benchmark_result(passage_rows: str) -> str:
+    top = _top3(_document_scores(passage_rows, "doc_id", _BENCHMARK_QUESTIONS), "doc_id")
+    return f"SELECT query_id AS item_id, rank::INTEGER AS rank, doc_id, score::FLOAT AS score FROM ({top})"
+
+
+BENCHMARK_SEARCH = _benchmark_result(_SHARED_PASSAGES)
+
+QUALITY_FILTERED_SEARCH = _benchmark_result(
+    f"SELECT * FROM ({_SHARED_PASSAGES}) WHERE doc_id IN ("
+    "SELECT doc_id FROM labels GROUP BY doc_id "
+    "HAVING bool_and(coalesce(quality = 1 AND toxic = 0, false)))")
+
+BENCHMARK_RECALL = f"""
+WITH items AS (SELECT item_id, {_trim('text')} AS t FROM benchmark),
+planted AS (SELECT i.item_id, d.doc_id FROM items i JOIN documents d ON contains(d.text, i.t)),
+hits AS ({BENCHMARK_SEARCH})
+SELECT i.item_id, count(p.doc_id)::BIGINT AS planted, count(h.rank)::INTEGER AS found,
+       min(h.rank)::INTEGER AS best_rank
+FROM items i LEFT JOIN planted p ON p.item_id = i.item_id
+LEFT JOIN hits h ON h.item_id = p.item_id AND h.doc_id = p.doc_id
+GROUP BY i.item_id
+"""
+
+# ---------------------------------------------------------------- saved responses and answers
+
+_PARSABLE_RESPONSES = "SELECT response_id, query_id, response FROM search_responses WHERE json_valid(response)"
+
+SHRED_SEARCH_RESPONSES = f"""
+SELECT response_id, query_id, rank::INTEGER AS rank, json_extract_string(h, '$._id') AS id,
+       json_extract_string(h, '$.fields.title[0]') AS title, json_extract_string(h, '$.fields.url[0]') AS url,
+       coalesce(json_extract_string(h, '$.fields.body[0]'), '') AS body,
+       json_extract(h, '$._score')::DOUBLE::FLOAT AS score
+FROM (SELECT response_id, query_id, unnest(range(1, len(hs) + 1)) AS rank, unnest(hs) AS h
+      FROM (SELECT response_id, query_id, json_extract(response, '$.hits.hits[*]') AS hs
+            FROM ({_PARSABLE_RESPONSES})))
+"""
+
+BLANK_FILTER_UNICODE = f"""
+SELECT response_id, rank, {_blank_unicode('body')} AS blank FROM ({SHRED_SEARCH_RESPONSES})
+"""
+
+CONTEXT_ASSEMBLY = f"""
+WITH h AS (SELECT *, {_blank_unicode('body')} AS blank FROM ({SHRED_SEARCH_RESPONSES}))
+SELECT r.response_id, r.query_id,
+       coalesce(string_agg(h.body, chr(10) || chr(10) ORDER BY h.rank) FILTER (WHERE NOT h.blank), '') AS context,
+       count(h.rank) FILTER (WHERE NOT h.blank)::INTEGER AS n_used
+FROM ({_PARSABLE_RESPONSES}) r LEFT JOIN h ON h.response_id = r.response_id
+GROUP BY r.response_id, r.query_id
+"""
+
+
+def _prompt(context: str, question: str) -> str:
+    return (f"'Based on the following context:' || chr(10) || chr(10) || {context} || chr(10) || chr(10) "
+            f"|| 'Answer this question: ' || {question}")
+
+
+PROMPT_TEMPLATE = f"""
+SELECT c.response_id, c.query_id, {_prompt('c.context', 'q.question')} AS prompt
+FROM ({CONTEXT_ASSEMBLY}) c JOIN ({_USABLE_QUESTIONS}) q ON q.query_id = c.query_id
+"""
+
+GENERATION_REQUEST_JSON = f"""
+SELECT response_id, json_object('model', 'deepseek-r1:14b', 'prompt', prompt,
+                                'options', json_object('temperature', 0.6), 'stream', true)::VARCHAR AS request
+FROM ({PROMPT_TEMPLATE})
+"""
+
+
+def _tokens(x: str) -> str:
+    return f"list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}]+'), lambda t: lower(t))"
+
+
+def _extractive(rows: str, key: str) -> str:
+    """(key, answer, overlap): the context sentence sharing most distinct question tokens, earliest on ties."""
+    return f"""
+WITH s AS (
+  SELECT {key}, question, unnest(range(len(ss))) AS i, unnest(ss) AS sentence
+  FROM (SELECT {key}, question, {_sentences('context')} AS ss FROM ({rows}))),
+o AS (SELECT {key}, i, sentence,
+             len(list_intersect(list_distinct({_tokens('sentence')}), list_distinct({_tokens('question')}))) AS o
+      FROM s)
+SELECT r.{key}, coalesce(arg_max(o.sentence, (o.o, -o.i)), '') AS answer, coalesce(max(o.o), 0)::INTEGER AS overlap
+FROM ({rows}) r LEFT JOIN o ON o.{key} = r.{key}
+GROUP BY r.{key}
+"""
+
+
+EXTRACTIVE_ANSWER = _extractive(
+    f"SELECT c.response_id, c.context, q.question FROM ({CONTEXT_ASSEMBLY}) c "
+    f"JOIN ({_USABLE_QUESTIONS}) q ON q.query_id = c.query_id", "response_id")
+
+REFRESH_HITS = f"""
+SELECT h.response_id, h.rank, h.id, d.id IS NOT NULL AS present, d.title, d.url, d.body, h.score
+FROM ({SHRED_SEARCH_RESPONSES}) h LEFT JOIN ({LATEST_DOCUMENTS}) d ON d.id = h.id
+"""
+
+ANSWER_QUESTIONS = f"""
+WITH q AS ({_USABLE_QUESTIONS}),
+hits AS ({BATCH_SEARCH}),
+ctx AS (SELECT q.query_id, q.question,
+               coalesce(string_agg(h.body, chr(10) || chr(10) ORDER BY h.rank)
+                        FILTER (WHERE NOT {_blank_unicode('h.body')}), '') AS context
+        FROM q LEFT JOIN hits h ON h.query_id = q.query_id GROUP BY q.query_id, q.question),
+ans AS ({_extractive('SELECT query_id, question, context FROM ctx', 'query_id')})
+SELECT ctx.query_id, ctx.context, {_prompt('ctx.context', 'ctx.question')} AS prompt, ans.answer
+FROM ctx JOIN ans ON ans.query_id = ctx.query_id
+"""
+
+# ---------------------------------------------------------------- generation streams
+
+STREAM_ASSEMBLY = """
+WITH l AS (SELECT DISTINCT query_id, seq, line FROM gen_lines),
+p AS (SELECT query_id, seq, json_valid(line) AS ok,
+             CASE WHEN json_valid(line) THEN json_extract_string(line, '$.response') END AS response,
+             CASE WHEN json_valid(line) THEN json_extract(line, '$.done')::BOOLEAN END AS done FROM l),
+g AS (SELECT query_id, bool_or(NOT ok) AS bad, count(*) <> count(DISTINCT seq) AS conflict,
+             string_agg(coalesce(response, '') || CASE WHEN done THEN chr(10) ELSE '' END, '' ORDER BY seq) AS answer,
+             count(DISTINCT seq)::INTEGER AS pieces, coalesce(bool_or(done), false) AS complete
+      FROM p GROUP BY query_id)
+SELECT query_id, answer, pieces, complete FROM g WHERE NOT bad AND NOT conflict
+"""
+
+CONVERSATION_ASSEMBLY = """
+WITH l AS (SELECT DISTINCT conv_id, turn, text FROM conversations),
+g AS (SELECT conv_id, count(*) <> count(DISTINCT turn) OR bool_or(turn IS NULL) AS conflict,
+             string_agg(coalesce(text, ''), '' ORDER BY turn) || chr(10) AS answer,
+             count(DISTINCT turn)::INTEGER AS pieces
+      FROM l GROUP BY conv_id)
+SELECT conv_id, answer, pieces FROM g WHERE NOT conflict
+"""
+
+ANSWERS_WITH_QUESTIONS = f"""
+SELECT a.query_id, q.text AS question, q.asked_at, a.answer, a.complete
+FROM ({STREAM_ASSEMBLY}) a JOIN questions q ON q.query_id = a.query_id
+"""
+
+# ---------------------------------------------------------------- upserts
+
+BULK_UPSERT = f"""
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, change_id DESC) AS rn
+                 FROM doc_changes WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT coalesce(c.id, o.id) AS id,
+       CASE WHEN c.id IS NOT NULL THEN c.title ELSE o.title END AS title,
+       CASE WHEN c.id IS NOT NULL THEN c.url ELSE o.url END AS url,
+       CASE WHEN c.id IS NOT NULL THEN c.body ELSE o.body END AS body,
+       CASE WHEN c.id IS NOT NULL THEN c.changed_at ELSE o.last_crawled_at END AS updated_at,
+       CASE WHEN c.id IS NOT NULL THEN 'change' ELSE 'crawl' END AS origin
+FROM ({LATEST_DOCUMENTS}) o FULL JOIN last c ON c.id = o.id
+"""
+
+STALE_CHANGES = f"""
+WITH w AS (
+  SELECT change_id, id, changed_at,
+         max(changed_at) OVER (PARTITION BY id ORDER BY batch_no, change_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM doc_changes WHERE id IS NOT NULL),
+k AS (SELECT w.change_id, w.id, w.changed_at,
+             CASE WHEN w.prev IS NULL THEN o.last_crawled_at
+                  WHEN o.last_crawled_at IS NULL THEN w.prev
+                  ELSE greatest(w.prev, o.last_crawled_at) END AS newer_at
+      FROM w LEFT JOIN ({LATEST_DOCUMENTS}) o ON o.id = w.id)
+SELECT change_id, id, changed_at, newer_at FROM k WHERE changed_at < newer_at
+"""
+
+UPSERT_BATCH_REPORT = f"""
+WITH nn AS (
+  SELECT change_id, id, row_number() OVER (PARTITION BY id ORDER BY batch_no, change_id) AS k
+  FROM doc_changes WHERE id IS NOT NULL),
+cls AS (SELECT nn.change_id, (nn.k > 1 OR o.id IS NOT NULL) AS is_update
+        FROM nn LEFT JOIN (SELECT id FROM ({LATEST_DOCUMENTS})) o ON o.id = nn.id),
+stale AS ({STALE_CHANGES})
+SELECT c.batch_no, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE c.id IS NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE cls.is_update)::BIGINT AS updates,
+       count(*) FILTER (WHERE NOT cls.is_update)::BIGINT AS inserts,
+       count(s.change_id)::BIGINT AS late
+FROM doc_changes c LEFT JOIN cls ON cls.change_id = c.change_id LEFT JOIN stale s ON s.change_id = c.change_id
+GROUP BY c.batch_no
+"""
+
+# ---------------------------------------------------------------- crawl rules
+
+_ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
+
+
+def _host(url: str) -> str:
+    h = rf"lower(regexp_extract({url}, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^:/?#]*)', 1))"
+    return f"(CASE WHEN regexp_matches({url}, '{_ABSOLUTE}') AND {h} <> '' THEN {h} END)"
+
+
+def _path(url: str) -> str:
+    p = (rf"(CASE WHEN regexp_matches({url}, '{_ABSOLUTE}') "
+         rf"THEN regexp_extract({url}, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1) "
+         rf"ELSE regexp_extract({url}, '^([^?#]*)', 1) END)")
+    return f"(CASE WHEN {url} IS NOT NULL THEN (CASE WHEN {p} = '' THEN '/' ELSE {p} END) END)"
+
+
+def _ruled(rows: str, key: str) -> str:
+    """rows (key, host, path, ...) with allowed and rule_no from the first matching rule of the host."""
+    return f"""
+WITH r AS ({rows}),
+rules AS (SELECT DISTINCT ON (domain, rule_no) * FROM crawl_rules ORDER BY domain, rule_no),
+m AS (SELECT r.{key}, min(u.rule_no) AS rule_no FROM r JOIN rules u ON u.domain = r.host
+      WHERE (u.type = 'begins' AND starts_with(r.path, u.pattern))
+         OR (u.type = 'regex' AND regexp_full_match(r.path, u.pattern))
+      GROUP BY r.{key})
+SELECT r.*, CASE WHEN r.host IS NULL THEN false WHEN m.rule_no IS NULL THEN true ELSE u.policy = 'allow' END
+            AS allowed,
+       CASE WHEN r.host IS NOT NULL THEN m.rule_no END::INTEGER AS rule_no
+FROM r LEFT JOIN m ON m.{key} = r.{key} LEFT JOIN rules u ON u.domain = r.host AND u.rule_no = m.rule_no
+"""
+
+
+URL_RULES = _ruled(f"SELECT page_id, {_host('url')} AS host, {_path('url')} AS path FROM crawl_pages", "page_id")
+
+SEED_DOMAIN_FILTER = f"""
+SELECT page_id, url, {_host('url')} AS host FROM crawl_pages
+WHERE {_host('url')} IN (SELECT {_host('domain')} FROM seed_domains)
+"""
+
+VECTOR_DIMS_CHECK = """
+SELECT vec_id, len(embedding)::INTEGER AS dims_found,
+       coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0, false)
+       AS ok
+FROM embeddings
+"""
+
+EMBEDDING_REQUEST_JSON = f"""
+SELECT id, chunk_no, json_object('model', 'all-minilm', 'prompt', passage)::VARCHAR AS request FROM ({PASSAGES})
+"""
+
+DECODE_EMBEDDING_RESPONSES = """
+WITH p AS (
+  SELECT request_id, model, status, json_valid(response) AS ok,
+         CASE WHEN json_valid(response) THEN json_extract(response, '$.embedding') END AS e
+  FROM embed_responses),
+c AS (SELECT *, ok AND json_type(e) = 'ARRAY'
+                AND len(list_filter(json_extract(e, '$[*]'), lambda x: json_type(x) NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT'))) = 0
+                AS numeric FROM p),
+r AS (SELECT request_id, model, e, CASE WHEN status <> 200 THEN 'status' WHEN NOT coalesce(numeric, false) THEN 'parse'
+                                       WHEN json_array_length(e) <> 384 THEN 'dims' END AS reason FROM c)
+SELECT request_id, model, CASE WHEN reason IS NULL THEN e::DOUBLE[] END AS vector, reason IS NULL AS valid, reason
+FROM r
+"""

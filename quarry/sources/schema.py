@@ -41,6 +41,11 @@ def field_rows(schema: T.StructType) -> list[tuple[int, str, str]]:
     return out
 
 
+def column_rows(schema: T.StructType) -> list[tuple[int, str, str]]:
+    """(pos, name, type) of the top-level columns only."""
+    return [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(schema.fields)]
+
+
 def read_schema(spark: SparkSession, table: DataFrame) -> DataFrame:
     """The schema of a table as rows: pos, field path, lower-case SQL type."""
     return spark.createDataFrame(field_rows(table.schema), SCHEMA_ROWS)
@@ -73,7 +78,8 @@ def create_enriched_target(spark: SparkSession, source: T.StructType, path: str)
     """Create an empty table with the enriched schema at ``path``; fails if it exists.
 
     ``errorifexists`` makes Spark refuse before writing anything, so an
-    existing target is left as it was.  Returns the created table's schema rows.
+    existing target is left as it was.  Returns one row per column of the
+    created table, read back from what was written.
     """
     spark.createDataFrame([], enriched_schema(source)).write.mode("errorifexists").parquet(path)
-    return read_schema(spark, spark.read.parquet(path))
+    return spark.createDataFrame(column_rows(spark.read.parquet(path).schema), SCHEMA_ROWS)
