@@ -12,9 +12,10 @@ Exact search
     is in the top-k of the partition holding its best row.
 
 Approximate search (inverted lists)
-    Corpus vectors are clustered with MLlib k-means (cosine) into lists of
-    about ``num_candidates`` rows; every row is assigned to its nearest list
-    and each query probes its ``n_probe`` nearest lists.  Lists and probes are
+    Corpus vectors are clustered with MLlib k-means (cosine, trained on a
+    bounded sample) into lists of about ``num_candidates`` rows; every row is
+    assigned to its nearest list and each query probes its ``n_probe``
+    nearest lists.  Lists and probes are
     co-grouped by list id, lists larger than ``max_group_rows`` are split into
     sub-groups (the probes are copied to each), and each group scores its
     candidates exactly and keeps a local top-k.
@@ -236,59 +237,98 @@ def _dense_column(df: DataFrame, vec: VectorColumn) -> DataFrame:
     return df.withColumn("_features", array_to_vector(src))
 
 
+def _assign_lists(batches, vec: VectorColumn, key: str, bc_centres, n_probe: int, keep: list[str]):
+    """Rows with ``list_id`` of their ``n_probe`` nearest centroids (one row per probe).
+
+    A zero vector has no direction; it lands in list 0, where it still scores
+    0 against any query that probes that list.
+    """
+    c = bc_centres.value
+    for pdf in batches:
+        pdf = pdf[pdf[vec.name].notna()]
+        if pdf.empty:
+            continue
+        s = vec.matrix(pdf[vec.name]) @ c.T
+        if n_probe == 1:
+            best = np.argmax(s, axis=1)[:, None]
+        else:
+            best = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
+        idx = np.repeat(np.arange(len(pdf)), best.shape[1])
+        out = {col: pdf[col].to_numpy()[idx] for col in keep}
+        out["list_id"] = best.reshape(-1).astype(np.int32)
+        yield pd.DataFrame(out)
+
+
+def train_centroids(rows: DataFrame, vec: VectorColumn, n_lists: int, *, train_rows: int, seed: int,
+                    max_iter: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """Unit centroids from MLlib k-means (cosine) on a bounded sample, and the sample's rows per list.
+
+    Zero vectors carry no direction and are left out of training.  The
+    sample is at most about ``train_rows`` rows however large the corpus is.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import vector_to_array
+
+    n = rows.count()
+    sample = rows if n <= train_rows else rows.sample(fraction=train_rows / n, seed=seed)
+    feats = _dense_column(sample.select(vec.name), vec)
+    feats = feats.where(F.aggregate(vector_to_array("_features"), F.lit(0.0), lambda a, x: a + x * x) > 0)
+    feats = feats.persist()
+    try:
+        k = max(1, min(n_lists, feats.count()))
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine", initMode="random",
+                       featuresCol="_features", predictionCol="list_id").fit(feats)
+        centres = normalise_rows(np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]))
+        counts = model.summary.clusterSizes
+        share = np.asarray(counts, dtype=np.float64) / max(1, sum(counts))
+    finally:
+        feats.unpersist()
+    return centres, share
+
+
 def ivf_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
               corpus_vec: VectorColumn, query_vec: VectorColumn, chunk_key: str | None = None,
               query_key: str = "query_id", k: int = settings.K,
-              num_candidates: int = settings.NUM_CANDIDATES, n_probe: int = 8, exclude_self: bool = False,
-              max_lists: int = 4096, max_group_rows: int = 50_000, train_rows: int = 200_000,
+              num_candidates: int = settings.NUM_CANDIDATES, n_probe: int = 16, exclude_self: bool = False,
+              max_lists: int = 4096, max_group_rows: int = 50_000, train_rows: int = 50_000,
               seed: int = 17) -> DataFrame:
-    """Approximate top-k documents per query through inverted lists: ``q, doc, score, rank``."""
-    from pyspark.ml.clustering import KMeans
-
+    """Approximate top-k documents per query through inverted lists: ``q, doc, score, rank``.
+
+    The corpus is read three times whatever its size: a count, a bounded
+    training sample, and the single scoring pass that assigns every row to
+    its list and co-groups lists with the queries probing them.  Centroids
+    (at most ``max_lists x dims`` doubles) are broadcast.  List sizes are
+    estimated from the sample; a list expected to exceed ``max_group_rows``
+    is split into sub-groups by row hash, and its probes are copied to each.
+    """
     cols = [doc_key, corpus_vec.name] + ([chunk_key] if chunk_key else [])
-    rows = _dense_column(corpus.select(*cols).where(F.col(corpus_vec.name).isNotNull()), corpus_vec)
-    rows = rows.where(F.size(F.col(corpus_vec.name)) > 0) if corpus_vec.codes else rows
+    rows = corpus.select(*cols).where(F.col(corpus_vec.name).isNotNull())
     n = rows.count()
     empty = _schema(corpus, queries, query_key, doc_key, []).add("rank", T.IntegerType())
     if n == 0:
         return spark.createDataFrame([], empty)
     n_lists = max(1, min(max_lists, n // max(1, num_candidates)))
-    train = rows if n <= train_rows else rows.sample(fraction=min(1.0, train_rows / n), seed=seed)
-    model = KMeans(k=n_lists, seed=seed, maxIter=20, distanceMeasure="cosine",
-                   featuresCol="_features", predictionCol="list_id").fit(train)
-    centres = normalise_rows(np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]))
+    centres, share = train_centroids(rows, corpus_vec, n_lists, train_rows=train_rows, seed=seed)
     n_probe = min(n_probe, len(centres))
+    bc_centres = spark.sparkContext.broadcast(centres)
 
-    # Every corpus row in its nearest list; big lists split into sub-groups.
-    assigned = model.transform(rows).drop("_features")
-    sizes = assigned.groupBy("list_id").agg(F.count(F.lit(1)).alias("n"))
-    subs = sizes.select("list_id", F.greatest(F.lit(1), F.ceil(F.col("n") / max_group_rows)).cast("int").alias("n_sub"))
-    assigned = (assigned.join(F.broadcast(subs), "list_id")
+    # Sub-groups per list from its expected size (with head-room for sampling error).
+    n_sub = np.maximum(1, np.ceil(1.5 * share * n / max_group_rows)).astype(int)
+    subs = spark.createDataFrame([(i, int(v)) for i, v in enumerate(n_sub)], "list_id int, n_sub int")
+
+    list_schema = T.StructType([corpus.schema[c] for c in cols] + [T.StructField("list_id", T.IntegerType())])
+    assigned = (rows.mapInPandas(lambda it: _assign_lists(it, corpus_vec, doc_key, bc_centres, 1, cols), list_schema)
+                .join(F.broadcast(subs), "list_id")
                 .withColumn("sub", F.pmod(F.xxhash64(F.col(doc_key)), F.col("n_sub")).cast("int"))
                 .drop("n_sub"))
 
-    # Each query's nearest lists, scored against the broadcast centroids.
-    bc_centres = spark.sparkContext.broadcast(centres)
-    probe_schema = T.StructType([T.StructField(query_key, queries.schema[query_key].dataType),
-                                 T.StructField("list_id", T.IntegerType()),
-                                 T.StructField(query_vec.name, queries.schema[query_vec.name].dataType)])
-
-    def probe(batches):
-        c = bc_centres.value
-        for pdf in batches:
-            pdf = pdf[pdf[query_vec.name].notna()]
-            if pdf.empty:
-                continue
-            s = query_vec.matrix(pdf[query_vec.name]) @ c.T
-            best = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
-            idx = np.repeat(np.arange(len(pdf)), n_probe)
-            yield pd.DataFrame({query_key: pdf[query_key].to_numpy()[idx],
-                                "list_id": best.reshape(-1).astype(np.int32),
-                                query_vec.name: pdf[query_vec.name].to_numpy()[idx]})
-
-    probes = queries.select(query_key, query_vec.name).mapInPandas(probe, probe_schema)
-    probes = probes.join(F.broadcast(subs), "list_id").withColumn(
-        "sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).drop("n_sub")
+    qcols = [query_key, query_vec.name]
+    probe_schema = T.StructType([queries.schema[c] for c in qcols] + [T.StructField("list_id", T.IntegerType())])
+    probes = (queries.select(*qcols)
+              .mapInPandas(lambda it: _assign_lists(it, query_vec, query_key, bc_centres, n_probe, qcols),
+                           probe_schema)
+              .join(F.broadcast(subs), "list_id")
+              .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).drop("n_sub"))
 
     out_schema = _schema(corpus, queries, query_key, doc_key, [])
 
@@ -306,8 +346,14 @@ def ivf_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc
     return _rank(cands, k)
 
 
+def recall_per_query(approx: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per query with exact hits: ``q, exact, matched, recall`` (matched = |approx ∩ exact|)."""
+    hits = exact.select("q", "doc").join(approx.select("q", "doc", F.lit(1).alias("hit")), ["q", "doc"], "left")
+    per_q = hits.groupBy("q").agg(F.count(F.lit(1)).cast("int").alias("exact"),
+                                  F.sum(F.coalesce("hit", F.lit(0))).cast("int").alias("matched"))
+    return per_q.withColumn("recall", F.col("matched") / F.col("exact"))
+
+
 def recall_against_exact(approx: DataFrame, exact: DataFrame) -> DataFrame:
     """Mean over queries of |approx ∩ exact| / |exact| (one row: queries, recall)."""
-    hits = exact.select("q", "doc").join(approx.select("q", "doc", F.lit(1).alias("hit")), ["q", "doc"], "left")
-    per_q = hits.groupBy("q").agg((F.sum(F.coalesce("hit", F.lit(0))) / F.count(F.lit(1))).alias("r"))
-    return per_q.agg(F.count(F.lit(1)).alias("queries"), F.avg("r").alias("recall"))
+    return recall_per_query(approx, exact).agg(F.count(F.lit(1)).alias("queries"), F.avg("recall").alias("recall"))

@@ -184,6 +184,11 @@ def approx_batch_search(spark: SparkSession, folder: str) -> DataFrame:
     return hits
 
 
+def approx_search_recall(spark: SparkSession, folder: str) -> DataFrame:
+    return search.approx_search_recall(spark, read_table(spark, folder, "questions"),
+                                       read_table(spark, folder, "crawl_docs"))
+
+
 def knn_dense(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     ok = embedding.vector_dims_check(vectors, "vec_id", "embedding", dims).where("ok").select("vec_id")

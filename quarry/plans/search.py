@@ -16,7 +16,8 @@ from quarry.functions.text import is_blank_strict, strict_trim
 from quarry.functions.vectors import hash_codes
 from quarry.operators.chunking import passages
 from quarry.operators.documents import latest_documents
-from quarry.operators.knn import VectorColumn, exact_top_k, ivf_top_k, positive_pairs, recall_against_exact
+from quarry.operators.knn import (VectorColumn, exact_top_k, ivf_top_k, positive_pairs, recall_against_exact,
+                                  recall_per_query)
 from quarry.operators.questions import usable_questions, valid_questions
 
 
@@ -97,14 +98,17 @@ def parent_collapse(spark: SparkSession, questions: DataFrame, crawl_docs: DataF
 
 def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                         k: int = settings.K, num_candidates: int = settings.NUM_CANDIDATES,
-                        n_probe: int = 8, dims: int = settings.DIMS,
+                        n_probe: int = 16, dims: int = settings.DIMS,
                         with_recall: bool = False):
     """Batch search through inverted lists instead of an exhaustive scan.
 
+    The hashed passage corpus is checkpointed once (compact codes, in the
+    cluster's checkpoint folder): building the lists reads it several times,
+    and a lost executor then re-reads it instead of re-chunking the index.
     With ``with_recall`` also returns a one-row DataFrame with the recall
     against exact search over the same questions.
     """
-    corpus = passage_codes(latest_documents(crawl_docs), dims=dims)
+    corpus = passage_codes(latest_documents(crawl_docs), dims=dims).checkpoint()
     qs = question_codes(questions, dims)
     hits = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
                      query_vec=_codes(dims), k=k, num_candidates=num_candidates, n_probe=n_probe)
@@ -116,6 +120,23 @@ def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: D
     return result, recall_against_exact(hits, exact)
 
 
+def approx_search_recall(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
+                         k: int = settings.K, num_candidates: int = settings.NUM_CANDIDATES,
+                         n_probe: int = 16, dims: int = settings.DIMS) -> DataFrame:
+    """Per valid question: exact hits, how many the shortlist search also returns, and the recall.
+
+    Both searches read one checkpointed copy of the hashed corpus.
+    """
+    corpus = passage_codes(latest_documents(crawl_docs), dims=dims).checkpoint()
+    qs = question_codes(questions, dims)
+    vec = _codes(dims)
+    approx = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k,
+                       num_candidates=num_candidates, n_probe=n_probe)
+    exact = exact_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k)
+    return recall_per_query(approx, exact).select(
+        F.col("q").alias("query_id"), "exact", "matched", F.col("recall").cast("double").alias("recall"))
+
+
 # ---------------------------------------------------------------- shared documents
 
 def shared_documents(documents: DataFrame) -> DataFrame:
@@ -152,7 +173,7 @@ def good_documents(labels: DataFrame) -> DataFrame:
 
 def knn_vectors(spark: SparkSession, vectors: DataFrame, *, key: str, column: str, dims: int,
                 k: int = settings.K, approximate: bool = False, num_candidates: int = settings.NUM_CANDIDATES,
-                n_probe: int = 8) -> DataFrame:
+                n_probe: int = 16) -> DataFrame:
     """k most similar other vectors per vector of a table (exact or through inverted lists)."""
     vec = VectorColumn(column, dims)
     if approximate:

@@ -116,3 +116,18 @@ def test_approximate_search_recall(spark, sf001):
     rows = approx.collect()
     assert all(r.q != r.doc for r in rows)
     assert max(r.rank for r in rows) <= 3
+
+
+def test_approximate_search_survives_zero_vectors(spark):
+    # Made-up codes: 2 and 3 are bucket 1 with opposite signs, so rows 1 and 2 hash to the zero vector.
+    rows = [(i, [2, 3] if i < 3 else [2 * (i % 7), 2 * ((i * 5) % 11) + 1, 2 * (i % 13)]) for i in range(1, 400)]
+    corpus = spark.createDataFrame(rows, "vec_id long, codes array<int>")
+    vec = VectorColumn("codes", 16, codes=True)
+    exact = exact_top_k(spark, corpus, corpus, doc_key="vec_id", query_key="vec_id", corpus_vec=vec,
+                        query_vec=vec, k=3, exclude_self=True)
+    approx = ivf_top_k(spark, corpus, corpus, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+                       k=3, num_candidates=20, exclude_self=True)
+    got = approx.collect()
+    assert len({(r.q, r.doc) for r in got}) == len(got)
+    assert all(r.q != r.doc for r in got)
+    assert recall_against_exact(approx, exact).first()["recall"] >= 0.5
