@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020, the set a strict trim removes at both ends.
-_CTRL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_CTRL = "".join(chr(i) for i in range(0x21))
 
 # Whitespace under the Unicode rule: U+0009-U+000D, U+001C-U+001F and the
 # separators Zs, Zl, Zp, except the no-break spaces U+00A0, U+2007, U+202F.
@@ -41,8 +41,8 @@ _TOKEN = r"[\p{L}\p{Nd}]+"
 
 
 def strict_trim(c: Column) -> Column:
-    """Remove every character U+0000..U+0020 from both ends."""
-    return F.regexp_replace(c, _CTRL_EDGES, "")
+    """Remove every character U+0000..U+0020 from both ends (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(_CTRL))
 
 
 def is_blank_strict(c: Column) -> Column:

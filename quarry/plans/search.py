@@ -73,6 +73,12 @@ def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFram
     return attach_documents(hits, current_for_hits(hits, crawl_docs))
 
 
+def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
+    """Search results for display: question, rank, title, url and score; the body only with ``debug``."""
+    cols = ["query_id", "rank", "id", "title", "url", "score"] + (["body"] if debug else [])
+    return hits.select(*cols)
+
+
 def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                  k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
     """Best ``k`` documents per question by title vector; documents without a title never appear."""

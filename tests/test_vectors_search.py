@@ -131,3 +131,10 @@ def test_approximate_search_survives_zero_vectors(spark):
     assert len({(r.q, r.doc) for r in got}) == len(got)
     assert all(r.q != r.doc for r in got)
     assert recall_against_exact(approx, exact).first()["recall"] >= 0.5
+
+
+def test_result_listing_hides_body_unless_debug(spark):
+    hits = spark.createDataFrame([(1, 1, "a", "T", "u", "B", 0.5)],
+                                 "query_id long, rank int, id string, title string, url string, body string, score float")
+    assert search.result_listing(hits).columns == ["query_id", "rank", "id", "title", "url", "score"]
+    assert search.result_listing(hits, debug=True).columns[-1] == "body"
