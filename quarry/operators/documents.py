@@ -26,15 +26,27 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return best.select(key, *[F.col("_best")[c].alias(c) for c in cols if c != key])
 
 
-def latest_documents(crawl_docs: DataFrame) -> DataFrame:
+CURRENT_ORDER = ["last_crawled_at", "body", "title"]
+
+
+def latest_documents(crawl_docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each crawled document.
 
     Null ids are dropped.  Per id the row with the latest ``last_crawled_at``
     wins, then the greatest body, then the greatest title (code-point order,
     null lowest).  Values pass through unchanged, so the function is
     idempotent.
+
+    ``columns`` names the columns a caller needs (``id`` always comes
+    first).  The winner is picked inside one aggregate over a struct of the
+    carried columns, which the optimizer cannot prune afterwards; naming the
+    columns keeps the scan to them and the ranking columns.
     """
-    return latest_by_key(crawl_docs, "id", ["last_crawled_at", "body", "title"])
+    if columns is None:
+        return latest_by_key(crawl_docs, "id", CURRENT_ORDER)
+    keep = ["id"] + [c for c in columns if c != "id"]
+    carried = keep + [c for c in CURRENT_ORDER if c not in keep]
+    return latest_by_key(crawl_docs.select(*carried), "id", CURRENT_ORDER).select(*keep)
 
 
 def rejected_documents(crawl_docs: DataFrame) -> DataFrame:

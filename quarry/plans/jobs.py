@@ -36,12 +36,12 @@ def _side_output(spark: SparkSession, df: DataFrame, name: str) -> str:
     return path
 
 
-def _current(spark, folder):
-    return documents.latest_documents(read_table(spark, folder, "crawl_docs"))
+def _current(spark, folder, columns=None):
+    return documents.latest_documents(read_table(spark, folder, "crawl_docs"), columns)
 
 
 def _passages(spark, folder):
-    return chunking.passages(_current(spark, folder))
+    return chunking.passages(_current(spark, folder, ["id", "body"]))
 
 
 # ---------------------------------------------------------------- documents and chunks
@@ -55,7 +55,7 @@ def scan_page(spark: SparkSession, folder: str, offset: int = 0, size: int = 10)
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    return chunking.split_sentences(_current(spark, folder)).select(
+    return chunking.split_sentences(_current(spark, folder, ["id", "body"])).select(
         "id", F.col("sentence_no").cast("int"), "sentence")
 
 
@@ -68,23 +68,23 @@ def passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nested_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    return chunking.nested_chunks(_current(spark, folder))
+    return chunking.nested_chunks(_current(spark, folder, ["id", "body"]))
 
 
 def passage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return chunking.passage_counts(_current(spark, folder))
+    return chunking.passage_counts(_current(spark, folder, ["id", "url", "body"]))
 
 
 def oversize_passages(spark: SparkSession, folder: str) -> DataFrame:
-    return chunking.oversize_passages(_current(spark, folder))
+    return chunking.oversize_passages(_current(spark, folder, ["id", "url", "body"]))
 
 
 def blank_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.blank_bodies(_current(spark, folder))
+    return documents.blank_bodies(_current(spark, folder, ["id", "title", "body"]))
 
 
 def host_passage_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return chunking.host_passage_stats(_current(spark, folder))
+    return chunking.host_passage_stats(_current(spark, folder, ["url_host", "body"]))
 
 
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def hash_embed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_embedding(spark: SparkSession, folder: str) -> DataFrame:
-    return embedding.title_embedding(_current(spark, folder))
+    return embedding.title_embedding(_current(spark, folder, ["id", "title"]))
 
 
 def passage_embedding(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def passage_embedding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_index(spark: SparkSession, folder: str) -> DataFrame:
-    rows = chunking.passages(_current(spark, folder), keep=("title", "url"))
+    rows = chunking.passages(_current(spark, folder, ["id", "title", "url", "body"]), keep=("title", "url"))
     return rows.select("id", "chunk_no", "title", "url", "passage",
                        hash_vector(F.col("passage")).alias("vector"))
 
@@ -169,7 +169,7 @@ def title_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_search(spark: SparkSession, folder: str, host: str = "proposals.example.org") -> DataFrame:
     return search.batch_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"),
-                               doc_filter=F.col("url_host") == host)
+                               doc_filter=F.col("url_host") == host, filter_columns=("url_host",))
 
 
 def parent_collapse(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +276,7 @@ def refresh_hits(spark: SparkSession, folder: str) -> DataFrame:
     hits = responses.shred_search_responses(read_table(spark, folder, "search_responses"))
     raw = read_table(spark, folder, "crawl_docs")
     ids = hits.select("id").distinct()
-    current = documents.latest_documents(raw.join(ids, "id", "left_semi"))
+    current = documents.latest_documents(raw.join(ids, "id", "left_semi"), ["id", "title", "url", "body"])
     return responses.refresh_hits(hits, current)
 
 
@@ -355,18 +355,19 @@ def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
 def bulk_upsert(spark: SparkSession, folder: str) -> DataFrame:
     changes = read_table(spark, folder, "doc_changes")
     _side_output(spark, upsert.rejected_changes(changes), "change-rejects")
-    merged = upsert.bulk_upsert(_current(spark, folder), changes)
+    merged = upsert.bulk_upsert(_current(spark, folder, ["id", "title", "url", "body", "last_crawled_at"]), changes)
     base = fresh_dir(spark, "crawl-index")
     publish(spark, merged, base, step="bulk-upsert")
     return read_current(spark, base)
 
 
 def stale_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert.stale_changes(_current(spark, folder), read_table(spark, folder, "doc_changes"))
+    return upsert.stale_changes(_current(spark, folder, ["id", "last_crawled_at"]), read_table(spark, folder, "doc_changes"))
 
 
 def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert.upsert_batch_report(_current(spark, folder), read_table(spark, folder, "doc_changes"))
+    return upsert.upsert_batch_report(_current(spark, folder, ["id", "last_crawled_at"]),
+                                      read_table(spark, folder, "doc_changes"))
 
 
 # ---------------------------------------------------------------- crawl
@@ -392,10 +393,12 @@ def ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_reachability(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.crawl_reachability(spark, _current(spark, folder), read_table(spark, folder, "seed_domains"),
+    return crawl.crawl_reachability(spark, _current(spark, folder, ["id", "url", "links", "depth"]),
+                                    read_table(spark, folder, "seed_domains"),
                                     read_table(spark, folder, "crawl_rules"))
 
 
 def uncrawled_links(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.uncrawled_links(_current(spark, folder), read_table(spark, folder, "crawl_rules"))
+    return crawl.uncrawled_links(_current(spark, folder, ["id", "url", "links", "depth"]),
+                                 read_table(spark, folder, "crawl_rules"))
 

@@ -45,7 +45,18 @@ def current_for_hits(hits: DataFrame, crawl_docs: DataFrame) -> DataFrame:
     the dedupe touches a few rows instead of the whole index.
     """
     ids = hits.select(F.col("doc").alias("id")).distinct()
-    return latest_documents(crawl_docs.join(ids, "id", "left_semi"))
+    return latest_documents(crawl_docs.join(ids, "id", "left_semi"), ["id", "title", "url", "body"])
+
+
+def with_documents(hits: DataFrame, crawl_docs: DataFrame) -> DataFrame:
+    """Hits with their current documents' fields.
+
+    The hits (at most ``questions x k`` rows) are checkpointed first: they are
+    read twice, for their ids and for the join, and would otherwise be
+    searched twice.
+    """
+    hits = hits.checkpoint()
+    return attach_documents(hits, current_for_hits(hits, crawl_docs))
 
 
 def attach_documents(hits: DataFrame, current: DataFrame) -> DataFrame:
@@ -57,20 +68,20 @@ def attach_documents(hits: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
-                 k: int = settings.K, doc_filter: Column | None = None,
+                 k: int = settings.K, doc_filter: Column | None = None, filter_columns: tuple[str, ...] = (),
                  max_words: int = settings.MAX_WORDS, dims: int = settings.DIMS) -> DataFrame:
     """Best ``k`` current documents per valid question by passage similarity.
 
-    ``doc_filter`` is any predicate over the current documents; it applies
-    before top-k, so each question still gets ``k`` documents when the
-    filtered set has them.
+    ``doc_filter`` is any predicate over the current documents, reading the
+    columns named in ``filter_columns``; it applies before top-k, so each
+    question still gets ``k`` documents when the filtered set has them.
     """
-    docs = latest_documents(crawl_docs)
+    docs = latest_documents(crawl_docs, ["id", "body", *filter_columns])
     if doc_filter is not None:
         docs = docs.where(doc_filter)
     hits = exact_top_k(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims),
                        doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
-    return attach_documents(hits, current_for_hits(hits, crawl_docs))
+    return with_documents(hits, crawl_docs)
 
 
 def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
@@ -82,11 +93,11 @@ def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
 def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                  k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
     """Best ``k`` documents per question by title vector; documents without a title never appear."""
-    docs = latest_documents(crawl_docs).where(~is_blank_strict(F.col("title")))
+    docs = latest_documents(crawl_docs, ["id", "title"]).where(~is_blank_strict(F.col("title")))
     corpus = docs.select("id", hash_codes(F.col("title"), dims).alias("codes"))
     hits = exact_top_k(spark, corpus, question_codes(questions, dims), doc_key="id",
                        corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
-    return attach_documents(hits, current_for_hits(hits, crawl_docs))
+    return with_documents(hits, crawl_docs)
 
 
 def parent_collapse(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
@@ -96,7 +107,8 @@ def parent_collapse(spark: SparkSession, questions: DataFrame, crawl_docs: DataF
     ``score`` is the best passage's score, ``best_chunk`` its chunk_no
     (smallest on ties) and ``matched`` the number of passages above 0.
     """
-    pairs = positive_pairs(spark, passage_codes(latest_documents(crawl_docs), max_words=max_words, dims=dims),
+    pairs = positive_pairs(spark, passage_codes(latest_documents(crawl_docs, ["id", "body"]), max_words=max_words,
+                                                dims=dims),
                            question_codes(questions, dims), doc_key="id", chunk_key="chunk_no",
                            corpus_vec=_codes(dims), query_vec=_codes(dims))
     return pairs.select(F.col("q").alias("query_id"), F.col("doc").alias("id"), "score", "best_chunk", "matched")
@@ -114,10 +126,11 @@ def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: D
     With ``with_recall`` also returns a one-row DataFrame with the recall
     against exact search over the same questions.
     """
-    corpus = passage_codes(latest_documents(crawl_docs), dims=dims).checkpoint()
+    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims).checkpoint()
     qs = question_codes(questions, dims)
     hits = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
                      query_vec=_codes(dims), k=k, num_candidates=num_candidates, n_probe=n_probe)
+    hits = hits.checkpoint()
     result = attach_documents(hits, current_for_hits(hits, crawl_docs))
     if not with_recall:
         return result
@@ -133,7 +146,7 @@ def approx_search_recall(spark: SparkSession, questions: DataFrame, crawl_docs:
 
     Both searches read one checkpointed copy of the hashed corpus.
     """
-    corpus = passage_codes(latest_documents(crawl_docs), dims=dims).checkpoint()
+    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims).checkpoint()
     qs = question_codes(questions, dims)
     vec = _codes(dims)
     approx = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k,
