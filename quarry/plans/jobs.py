@@ -22,7 +22,7 @@ from quarry.operators.questions import rejected_questions, usable_questions, val
 from quarry.plans import answer, enrich, search
 from quarry.session import fresh_dir
 from quarry.sources import schema as schemas
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 from quarry.sources.versioned import publish, read_current
 
 log = logging.getLogger(__name__)
@@ -221,7 +221,7 @@ def quality_filtered_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_recall(spark: SparkSession, folder: str) -> DataFrame:
     bench = read_table(spark, folder, "benchmark")
-    docs = read_table(spark, folder, "documents")
+    docs = spread(read_table(spark, folder, "documents"), "doc_id")
     items = bench.select("item_id", F.when(~is_blank_strict(F.col("text")), strict_trim(F.col("text"))).alias("t"))
     planted = contains_any(spark, docs, "doc_id", "text", items, "item_id", "t").select(
         F.col("pattern_id").alias("item_id"), "doc_id")

@@ -19,6 +19,7 @@ from quarry.operators.documents import latest_documents
 from quarry.operators.knn import (VectorColumn, exact_top_k, ivf_top_k, positive_pairs, recall_against_exact,
                                   recall_per_query)
 from quarry.operators.questions import usable_questions, valid_questions
+from quarry.sources.tables import spread
 
 
 def _codes(dims: int) -> VectorColumn:
@@ -160,7 +161,7 @@ def approx_search_recall(spark: SparkSession, questions: DataFrame, crawl_docs:
 
 def shared_documents(documents: DataFrame) -> DataFrame:
     """The shared ``documents`` table in crawl-index shape: id text, body, no title or url."""
-    return documents.select(
+    return spread(documents, "doc_id").select(
         F.col("doc_id").cast("string").alias("id"), F.col("text").alias("body"), "lang", "source", "n_chars")
 
 
@@ -173,7 +174,7 @@ def benchmark_questions(benchmark: DataFrame, dims: int = settings.DIMS) -> Data
 def benchmark_search(spark: SparkSession, benchmark: DataFrame, documents: DataFrame, *,
                      k: int = settings.K, dims: int = settings.DIMS, doc_filter: DataFrame | None = None) -> DataFrame:
     """Best ``k`` shared documents per benchmark item; ``doc_filter`` is a table of allowed doc_ids."""
-    docs = documents.where(F.col("doc_id").isNotNull())
+    docs = spread(documents.where(F.col("doc_id").isNotNull()), "doc_id")
     if doc_filter is not None:
         docs = docs.join(doc_filter, "doc_id", "left_semi")
     corpus = passage_codes(docs, key="doc_id", text="text", dims=dims)
