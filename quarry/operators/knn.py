@@ -142,12 +142,14 @@ def _positive_partition(batches, doc_key, chunk_key, vec, qids, qmat, exclude_se
                                     "matched": matched[di, qi]})
 
 
-def _query_chunks(queries: DataFrame, query_key: str, vec: VectorColumn, max_bytes: int):
-    """Split queries into chunks whose dense matrix fits ``max_bytes``; yield each as numpy."""
+def _chunk_count(queries: DataFrame, vec: VectorColumn, max_bytes: int) -> int:
+    """How many broadcast chunks the queries' dense matrix needs (0 when there are no queries)."""
     n = queries.count()
-    if n == 0:
-        return
-    n_chunks = max(1, math.ceil(n * vec.dims * 8 / max_bytes))
+    return 0 if n == 0 else max(1, math.ceil(n * vec.dims * 8 / max_bytes))
+
+
+def _query_chunks(queries: DataFrame, query_key: str, vec: VectorColumn, n_chunks: int):
+    """Yield the queries as numpy chunks (ids, unit matrix), split by key hash into ``n_chunks``."""
     for i in range(n_chunks):
         part = queries if n_chunks == 1 else queries.where(
             F.pmod(F.xxhash64(F.col(query_key)), F.lit(n_chunks)) == i)
@@ -180,8 +182,12 @@ def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, d
     cols = [doc_key, corpus_vec.name] + ([chunk_key] if chunk_key else [])
     src = corpus.select(*cols)
     schema = _schema(corpus, queries, query_key, doc_key, [])
+    n_chunks = _chunk_count(queries, query_vec, max_broadcast_bytes)
+    if n_chunks > 1:
+        # Every chunk scans the corpus; compute it once, not once per chunk.
+        src = src.checkpoint()
     parts = []
-    for qids, qmat in _query_chunks(queries, query_key, query_vec, max_broadcast_bytes):
+    for qids, qmat in _query_chunks(queries, query_key, query_vec, n_chunks):
         bc = spark.sparkContext.broadcast((qids, qmat))
 
         def run(batches, bc=bc):
@@ -204,8 +210,11 @@ def positive_pairs(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *
     src = corpus.select(doc_key, chunk_key, corpus_vec.name)
     schema = _schema(corpus, queries, query_key, doc_key,
                      [T.StructField("best_chunk", T.LongType()), T.StructField("matched", T.LongType())])
+    n_chunks = _chunk_count(queries, query_vec, max_broadcast_bytes)
+    if n_chunks > 1:
+        src = src.checkpoint()
     parts = []
-    for qids, qmat in _query_chunks(queries, query_key, query_vec, max_broadcast_bytes):
+    for qids, qmat in _query_chunks(queries, query_key, query_vec, n_chunks):
         bc = spark.sparkContext.broadcast((qids, qmat))
 
         def run(batches, bc=bc):

@@ -138,3 +138,14 @@ def test_result_listing_hides_body_unless_debug(spark):
                                  "query_id long, rank int, id string, title string, url string, body string, score float")
     assert search.result_listing(hits).columns == ["query_id", "rank", "id", "title", "url", "score"]
     assert search.result_listing(hits, debug=True).columns[-1] == "body"
+
+
+def test_exact_top_k_same_with_many_query_chunks(spark, sf001):
+    vecs = spark.read.parquet(f"{sf001}/embeddings.parquet").where("size(embedding) = 64")
+    vec = VectorColumn("embedding", 64)
+    one = exact_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+                      k=3, exclude_self=True)
+    # A budget of 20 KiB splits the 500 query vectors into several broadcast chunks.
+    many = exact_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+                       k=3, exclude_self=True, max_broadcast_bytes=20 << 10)
+    assert sorted(one.collect()) == sorted(many.collect())
