@@ -68,3 +68,21 @@ def test_stale_changes_and_batch_report(spark):
     report = {r.batch_no: (r.n_rows, r.rejected, r.updates, r.inserts, r.late)
               for r in upsert.upsert_batch_report(current, changes).collect()}
     assert report == {0: (2, 0, 1, 1, 1), 1: (3, 1, 2, 0, 1)}
+
+
+def test_snapshot_keeps_later_parts_live(spark):
+    from quarry.session import fresh_dir
+    from quarry.sources import versioned
+
+    base = fresh_dir(spark, "t-versioned")
+    for i in range(3):
+        versioned.commit(spark, spark.createDataFrame([(f"k{i % 2}", i)], "k string, v int"), base, f"step-{i}")
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    snap = versioned.compact(spark, base, latest)
+    assert versioned.compact(spark, base, latest) == snap
+    versioned.commit(spark, spark.createDataFrame([("k0", 9)], "k string, v int"), base, "step-3")
+    assert versioned.live_parts(spark, base)[0] == snap and len(versioned.live_parts(spark, base)) == 2
+    assert sorted(tuple(r) for r in latest(versioned.read_parts(spark, base)).collect()) == [("k0", 9), ("k1", 1)]
