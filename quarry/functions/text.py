@@ -34,7 +34,12 @@ _END_PERIOD = (
     r"([\"'\p{Ps}\p{Pi}]*[\p{Lu}\p{Lt}\p{Lo}])"
 )
 # (3) the paragraph separator U+2029.
-_END_PARAGRAPH = r"(\u2029)"
+_END_PARAGRAPH = r"\u2029"
+# All three in one pattern, so the text is scanned once: group 1 is a strong
+# end or U+2029 (cut after it); groups 2 and 3 are a period end and the letter
+# that follows it (cut between them).  An unmatched group adds nothing to the
+# replacement.
+_ENDS = "(" + _END_STRONG[1:-1] + "|" + _END_PARAGRAPH + ")|" + _END_PERIOD
 
 # Tokens: maximal runs of Unicode letters and decimal digits.
 _TOKEN = r"[\p{L}\p{Nd}]+"
@@ -63,9 +68,7 @@ def sentences(c: Column) -> Column:
     empty pieces are dropped.  A newline alone never ends a sentence.  Null or
     blank text gives an empty array.
     """
-    marked = F.regexp_replace(c, _END_STRONG, "$1" + _MARK)
-    marked = F.regexp_replace(marked, _END_PERIOD, "$1" + _MARK + "$2")
-    marked = F.regexp_replace(marked, _END_PARAGRAPH, "$1" + _MARK)
+    marked = F.regexp_replace(c, _ENDS, "$1$2" + _MARK + "$3")
     pieces = F.transform(F.split(marked, _MARK), strict_trim)
     kept = F.filter(pieces, lambda s: s != F.lit(""))
     return F.coalesce(kept, F.array().cast("array<string>"))
