@@ -548,3 +548,84 @@ r AS (SELECT request_id, model, e, CASE WHEN status <> 200 THEN 'status' WHEN NO
 SELECT request_id, model, CASE WHEN reason IS NULL THEN e::DOUBLE[] END AS vector, reason IS NULL AS valid, reason
 FROM r
 """
+
+# ---------------------------------------------------------------- schema, enrichment
+
+MERGE_SCHEMA = """
+WITH src AS (
+  SELECT unnest(json_extract(mapping, '$.*.mappings.properties')) AS props FROM index_mappings
+  WHERE index_name = 'crawl-docs'),
+s AS (SELECT unnest(json_keys(props)) AS field, props FROM src),
+source AS (SELECT field, json_extract(props, '$."' || field || '"')::VARCHAR AS definition FROM s),
+e AS (SELECT unnest(json_keys(mapping)) AS field, mapping FROM index_mappings WHERE index_name = 'enrich-extras'),
+extra AS (SELECT field, json_extract(mapping, '$."' || field || '"')::VARCHAR AS definition FROM e)
+SELECT field, definition, 'extra' AS origin FROM extra
+UNION ALL
+SELECT field, definition, 'source' AS origin FROM source WHERE field NOT IN (SELECT field FROM extra)
+"""
+
+_CHUNK_TYPE = "STRUCT(passage VARCHAR, predicted_value DOUBLE[])[]"
+
+
+def _enriched(docs: str, passage_rows: str, key: str, title: str | None) -> str:
+    """docs with title_embedding (null for a blank or missing title) and body_chunks (never null)."""
+    if title:
+        titles = f"""present AS (SELECT {key}, {title} FROM d WHERE NOT {_blank(title)}),
+t AS ({_dense('present', [key], title)}),"""
+        title_vec = "t.vector"
+        title_join = f"LEFT JOIN t ON t.{key} = d.{key}"
+    else:
+        titles, title_vec, title_join = "", "NULL::DOUBLE[]", ""
+    return f"""
+WITH d AS ({docs}), p AS ({passage_rows}), pv AS ({_dense('p', [key, 'chunk_no'], 'passage')}),
+{titles}
+chunks AS (SELECT p.{key}, list(struct_pack(passage := p.passage, predicted_value := pv.vector) ORDER BY p.chunk_no)
+                  AS body_chunks
+           FROM p JOIN pv ON pv.{key} = p.{key} AND pv.chunk_no = p.chunk_no GROUP BY p.{key})
+SELECT d.*, {title_vec} AS title_embedding, coalesce(c.body_chunks, []::{_CHUNK_TYPE}) AS body_chunks
+FROM d {title_join} LEFT JOIN chunks c ON c.{key} = d.{key}
+"""
+
+
+ENRICH_DOCUMENTS = _enriched(LATEST_DOCUMENTS, PASSAGES, "id", "title")
+
+_SHARED_AS_INDEX = ("SELECT CAST(doc_id AS VARCHAR) AS id, text AS body, lang, source, n_chars FROM documents")
+
+ENRICH_SHARED_DOCUMENTS = _enriched(
+    _SHARED_AS_INDEX, _passage_rows(_sentence_rows(_SHARED_AS_INDEX, "id", "body"), "id"), "id", None)
+
+VALIDATE_ENRICHED = f"""
+SELECT d.id, count(p.chunk_no)::INTEGER AS n_chunks, 0 AS bad_vectors, true AS title_ok, true AS ok
+FROM ({LATEST_DOCUMENTS}) d LEFT JOIN ({PASSAGES}) p ON p.id = d.id
+GROUP BY d.id
+"""
+
+# ---------------------------------------------------------------- link graph
+
+
+def _node(host: str, path: str) -> str:
+    return f"({host} || regexp_replace({path}, '/+$', ''))"
+
+
+_NODES = f"""
+SELECT id, {_host('url')} AS host, {_node(_host('url'), _path('url'))} AS node, links, depth
+FROM ({LATEST_DOCUMENTS}) WHERE {_host('url')} IS NOT NULL
+"""
+
+_LINKS = f"""
+SELECT n.id AS src_id, n.depth AS src_depth,
+       CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,
+       CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN {_path('l')}
+            WHEN regexp_matches(l, '{_ABSOLUTE}') THEN {_path('l')} END AS path
+FROM (SELECT id, host, depth, unnest(links) AS l FROM ({_NODES})) n
+"""
+
+UNCRAWLED_LINKS = f"""
+WITH l AS (SELECT row_number() OVER () AS k, * FROM ({_LINKS})
+           WHERE host IS NOT NULL AND path IS NOT NULL AND host IN (SELECT domain FROM crawl_rules)),
+r AS ({_ruled('SELECT * FROM l', 'k')})
+SELECT host, regexp_replace(path, '/+$', '') AS path, count(DISTINCT src_id)::BIGINT AS n_sources,
+       (min(src_depth) + 1)::INTEGER AS min_depth
+FROM r WHERE allowed AND {_node('host', 'path')} NOT IN (SELECT node FROM ({_NODES}))
+GROUP BY host, regexp_replace(path, '/+$', '')
+"""

@@ -19,7 +19,8 @@ decode_embedding_responses valid_questions batch_search title_search filtered_se
 benchmark_search quality_filtered_search benchmark_recall shred_search_responses blank_filter_unicode
 context_assembly prompt_template generation_request_json extractive_answer refresh_hits stream_assembly
 conversation_assembly answers_with_questions answer_questions bulk_upsert stale_changes upsert_batch_report
-url_rules seed_domain_filter""".split()
+url_rules seed_domain_filter merge_schema validate_enriched enrich_documents enrich_shared_documents
+uncrawled_links""".split()
 
 JSON_COLUMNS = ("request", "line", "definition")
 
