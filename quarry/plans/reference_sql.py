@@ -629,3 +629,24 @@ SELECT host, regexp_replace(path, '/+$', '') AS path, count(DISTINCT src_id)::BI
 FROM r WHERE allowed AND {_node('host', 'path')} NOT IN (SELECT node FROM ({_NODES}))
 GROUP BY host, regexp_replace(path, '/+$', '')
 """
+
+CRAWL_REACHABILITY = f"""
+WITH RECURSIVE nodes AS ({_NODES}),
+links AS (
+  SELECT row_number() OVER () AS k, n.node AS src, n.host AS src_host,
+         CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,
+         CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN {_path('l')}
+              WHEN regexp_matches(l, '{_ABSOLUTE}') THEN {_path('l')} END AS path
+  FROM (SELECT node, host, unnest(links) AS l FROM nodes) n),
+same_host AS (SELECT * FROM links WHERE host IS NOT NULL AND path IS NOT NULL AND host = src_host),
+edges AS (SELECT DISTINCT src, {_node('host', 'path')} AS dst FROM ({_ruled('SELECT * FROM same_host', 'k')})
+          WHERE allowed AND {_node('host', 'path')} IN (SELECT node FROM nodes)),
+seeds AS (SELECT domain, coalesce(max_crawl_depth, 3) AS max_depth, unnest(seed_urls) AS seed FROM seed_domains),
+walk(domain, url, depth, max_depth) AS (
+  SELECT DISTINCT domain, {_node(_host('seed'), _path('seed'))}, 0, max_depth FROM seeds
+  WHERE {_node(_host('seed'), _path('seed'))} IN (SELECT node FROM nodes)
+  UNION
+  SELECT w.domain, e.dst, w.depth + 1, w.max_depth FROM walk w JOIN edges e ON e.src = w.url
+  WHERE w.depth < w.max_depth)
+SELECT domain, url, min(depth)::INTEGER AS depth FROM walk GROUP BY domain, url
+"""

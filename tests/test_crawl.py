@@ -79,3 +79,32 @@ def test_reachability_and_frontier(spark):
     frontier = docs.withColumn("links", docs["links"])
     got = {(r.host, r.path): (r.n_sources, r.min_depth) for r in crawl.uncrawled_links(frontier, _rules(spark)).collect()}
     assert got == {}
+
+
+def test_reachability_equals_reference_sql_with_seeds_from_the_index(spark, sf001):
+    """Seeds taken from real index urls (the stored seeds point at no document), walk compared with DuckDB."""
+    from pyspark.sql import functions as F
+
+    from compare import difference, duck
+    from quarry.plans import jobs, reference_sql
+    from quarry.session import fresh_dir
+
+    folder = fresh_dir(spark, "t-crawl-tables")
+    docs = spark.read.parquet(f"{sf001}/crawl_docs.parquet")
+    rules = spark.read.parquet(f"{sf001}/crawl_rules.parquet")
+    docs.write.parquet(f"{folder}/crawl_docs.parquet")
+    rules.write.parquet(f"{folder}/crawl_rules.parquet")
+    seeds = (spark.read.parquet(f"{sf001}/seed_domains.parquet").alias("s")
+             .join(docs.where(F.col("url_path").startswith("/proposals") | F.col("url_path").startswith("/docs")
+                              | F.col("url_path").startswith("/news")).alias("d"),
+                   F.col("d.url_host") == F.regexp_extract("s.domain", "://([^/:]+)", 1), "left")
+             .groupBy("s.domain", "s.max_crawl_depth")
+             .agg(F.coalesce(F.slice(F.array_sort(F.collect_set("d.url")), 1, 5), F.array()).alias("seed_urls"))
+             .select("domain", "seed_urls", "max_crawl_depth"))
+    seeds.write.parquet(f"{folder}/seed_domains.parquet")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    got = jobs.crawl_reachability(spark, folder)
+    assert got.count() > 0
+    same, only_spark, only_duck = difference(got, duck(folder), reference_sql.CRAWL_REACHABILITY)
+    assert same and only_spark == [] and only_duck == []
