@@ -108,3 +108,25 @@ def test_reachability_equals_reference_sql_with_seeds_from_the_index(spark, sf00
     assert got.count() > 0
     same, only_spark, only_duck = difference(got, duck(folder), reference_sql.CRAWL_REACHABILITY)
     assert same and only_spark == [] and only_duck == []
+
+
+def _python_page_text(html_text, name):
+    import html
+    import re
+
+    doc = re.sub(r"(?s)<!--.*?-->", "", html_text)
+    doc = re.sub(r"(?is)<script\b[^>]*>.*?</script\s*>", "", doc)
+    doc = re.sub(r"(?is)<style\b[^>]*>.*?</style\s*>", "", doc)
+    m = re.search(rf"(?is)<{name}\b[^>]*>(.*?)</{name}\s*>", doc)
+    if m is None:
+        return None
+    return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", m.group(1))).split())
+
+
+def test_pages_to_documents_matches_plain_python(spark, sf001):
+    from quarry.plans import jobs
+
+    pages = spark.read.parquet(f"{sf001}/crawl_pages.parquet").where("html is not null").collect()
+    expected = {p.page_id: (_python_page_text(p.html, "title"), _python_page_text(p.html, "article")) for p in pages}
+    got = {r.page_id: (r.title, r.body) for r in jobs.pages_to_documents(spark, sf001).collect()}
+    assert got == expected
