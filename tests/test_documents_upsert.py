@@ -86,3 +86,14 @@ def test_snapshot_keeps_later_parts_live(spark):
     versioned.commit(spark, spark.createDataFrame([("k0", 9)], "k string, v int"), base, "step-3")
     assert versioned.live_parts(spark, base)[0] == snap and len(versioned.live_parts(spark, base)) == 2
     assert sorted(tuple(r) for r in latest(versioned.read_parts(spark, base)).collect()) == [("k0", 9), ("k1", 1)]
+
+
+def test_stale_changes_same_for_any_block_width(spark, sf001):
+    from quarry.plans import jobs
+
+    current = documents.latest_documents(spark.read.parquet(f"{sf001}/crawl_docs.parquet"), ["id", "last_crawled_at"])
+    changes = spark.read.parquet(f"{sf001}/doc_changes.parquet")
+    wide = sorted(upsert.stale_changes(current, changes).collect())
+    # Blocks of 3 change ids put most ids' changes into several blocks.
+    narrow = sorted(upsert.stale_changes(current, changes, block_width=3).collect())
+    assert wide == narrow == sorted(jobs.stale_changes(spark, sf001).collect())
