@@ -4,6 +4,7 @@ import datetime as dt
 
 from quarry.operators import crawl
 
+# Pages, urls, rules and links below are made up for the tests.
 RULES = [("proposals.example.org", 1, "allow", "begins", "/proposals"),
          ("proposals.example.org", 2, "deny", "regex", ".*"),
          ("proposals.example.org", 2, "deny", "regex", ".*"),

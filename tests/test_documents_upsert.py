@@ -10,6 +10,8 @@ T0 = dt.datetime(2026, 1, 1)
 T1 = dt.datetime(2026, 2, 1)
 SCHEMA = "id string, title string, body string, last_crawled_at timestamp"
 
+# Documents and changes below are made up for the tests.
+
 
 def test_latest_documents_rules(spark):
     rows = [("a", "t", "old", T0), ("a", "t", "new", T1), ("a", "t", "new", T1),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from quarry.functions.text import is_blank_strict, is_blank_unicode, strict_trim
 from quarry.operators import chunking
 
+# Texts below are made up for the tests.
+
 
 def split(spark, texts):
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, body string")
