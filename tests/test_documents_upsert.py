@@ -99,3 +99,14 @@ def test_stale_changes_same_for_any_block_width(spark, sf001):
     # Blocks of 3 change ids put most ids' changes into several blocks.
     narrow = sorted(upsert.stale_changes(current, changes, block_width=3).collect())
     assert wide == narrow == sorted(jobs.stale_changes(spark, sf001).collect())
+
+
+def test_spread_only_splits_inputs_coarser_than_the_cluster(spark):
+    from quarry.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one, "id").rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread(one, "id").collect()) == list(range(100))
+    many = spark.range(100).repartition(cores + 3)
+    assert spread(many, "id").rdd.getNumPartitions() == cores + 3
