@@ -650,3 +650,15 @@ walk(domain, url, depth, max_depth) AS (
   WHERE w.depth < w.max_depth)
 SELECT domain, url, min(depth)::INTEGER AS depth FROM walk GROUP BY domain, url
 """
+
+# The fetch the crawl index keeps per url (id, url, host, fetched_at); title and
+# body need HTML entity decoding, which DuckDB lacks, and are tested apart.
+INGEST_CRAWL_KEPT_FETCHES = f"""
+WITH p AS (SELECT page_id, url, fetched_at, {_host('url')} AS host, {_path('url')} AS path FROM crawl_pages
+           WHERE status = 200 AND html IS NOT NULL),
+seeded AS (SELECT * FROM p WHERE host IN (SELECT {_host('domain')} FROM seed_domains)),
+r AS ({_ruled('SELECT * FROM seeded', 'page_id')})
+SELECT CAST(page_id AS VARCHAR) AS id, url, host, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM r WHERE allowed)
+WHERE rn = 1
+"""

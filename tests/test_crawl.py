@@ -131,3 +131,18 @@ def test_pages_to_documents_matches_plain_python(spark, sf001):
     expected = {p.page_id: (_python_page_text(p.html, "title"), _python_page_text(p.html, "article")) for p in pages}
     got = {r.page_id: (r.title, r.body) for r in jobs.pages_to_documents(spark, sf001).collect()}
     assert got == expected
+
+
+def test_ingest_keeps_the_fetches_the_reference_sql_keeps(spark, data_dir):
+    import os
+
+    from compare import difference, duck
+    from quarry.plans import jobs, reference_sql
+
+    for name in ("sf0.001", "sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        if not os.path.isdir(folder):
+            continue
+        kept = jobs.ingest_crawl(spark, folder).drop("title", "body")
+        same, only_spark, only_duck = difference(kept, duck(folder), reference_sql.INGEST_CRAWL_KEPT_FETCHES)
+        assert same and only_spark == [] and only_duck == [], name
