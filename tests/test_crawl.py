@@ -124,13 +124,20 @@ def _python_page_text(html_text, name):
     return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", m.group(1))).split())
 
 
-def test_pages_to_documents_matches_plain_python(spark, sf001):
+def test_pages_to_documents_matches_plain_python(spark, data_dir):
+    import os
+
     from quarry.plans import jobs
 
-    pages = spark.read.parquet(f"{sf001}/crawl_pages.parquet").where("html is not null").collect()
-    expected = {p.page_id: (_python_page_text(p.html, "title"), _python_page_text(p.html, "article")) for p in pages}
-    got = {r.page_id: (r.title, r.body) for r in jobs.pages_to_documents(spark, sf001).collect()}
-    assert got == expected
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        if not os.path.isdir(folder):
+            continue
+        pages = spark.read.parquet(f"{folder}/crawl_pages.parquet").where("html is not null").collect()
+        expected = {p.page_id: (_python_page_text(p.html, "title"), _python_page_text(p.html, "article"))
+                    for p in pages}
+        got = {r.page_id: (r.title, r.body) for r in jobs.pages_to_documents(spark, folder).collect()}
+        assert got == expected, name
 
 
 def test_ingest_keeps_the_fetches_the_reference_sql_keeps(spark, data_dir):
