@@ -10,11 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.decontamination import decontaminated
 from quarry.llm.mixing import mixed_documents
+from quarry.llm.near_dedup import without_near_duplicates
+from quarry.llm.quality import good_documents
 from quarry.llm.sharding import sharded
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 
+def grade(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that read like those labelled toxic or poor."""
+    return good_documents(docs, read_table(spark, folder, "labels"))
+
+
+def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group that shares 80% of its runs of five words."""
+    return without_near_duplicates(docs)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     return decontaminated(docs, read_table(spark, folder, "benchmark"))
@@ -30,7 +42,7 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return sharded(docs, 24)
 
 
-STAGES = [("decontaminate", decontaminate), ("mix", mix), ("shard", shard)]
+STAGES = [("grade", grade), ("deduplicate", deduplicate), ("decontaminate", decontaminate), ("mix", mix), ("shard", shard)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

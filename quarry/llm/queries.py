@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import benchmark_hits
 from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.licences import licence_notices
 from quarry.llm.mixing import mixed
+from quarry.llm.near_dedup import near_duplicates
+from quarry.llm.quality import fit, graded, grades
 from quarry.llm.sharding import sharded
 from quarry.sources.tables import read_table
 
@@ -38,3 +41,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"))
     return sharded(docs, 24).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                                     F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of shared documents that are alike in at least 80% of their word pairs."""
+    return near_duplicates(read_table(spark, folder, "documents"), length=2)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade (0 toxic, 1 poor, 2 good) of each shared document, and whether a quality filter keeps it."""
+    docs = read_table(spark, folder, "documents")
+    model = fit(docs, grades(read_table(spark, folder, "labels")), n_grades=3)
+    return graded(docs, model, top=2).withColumn("kept", F.col("p_top") >= 0.5)
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in each shared document: places of the four basic phrases, and all labels."""
+    basic = ("gnu general public license", "apache license", "cc by", "mit license")
+    hits = licence_notices(read_table(spark, folder, "documents"))
+    labels = lambda array: F.array_join(F.array_sort(F.array_distinct(array["label"])), ",")
+    return (hits.withColumn("basic", F.filter("hits", lambda h: h["phrase"].isin(*basic)))
+            .withColumn("at", F.array_distinct(F.transform("basic", lambda h: F.struct(h["word"].alias("word"), h["phrase"].alias("phrase")))))
+            .select("doc_id", "n_words", F.size("at").cast("long").alias("n_base"),
+                    F.array_min("at.word").alias("first_word"), F.array_max("at.word").alias("last_word"),
+                    labels(F.col("basic")).alias("base_labels"), labels(F.col("hits")).alias("labels"),
+                    F.coalesce(F.array_max("hits.score"), F.lit(0.0)).alias("score")))
