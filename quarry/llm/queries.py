@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.context_tree import text_scores
 from quarry.llm.decontamination import benchmark_hits
 from quarry.llm.exact_dedup import exact_duplicates
 from quarry.llm.licences import licence_notices
 from quarry.llm.mixing import mixed
 from quarry.llm.near_dedup import near_duplicates
+from quarry.llm.passages import without_repeated_passages
 from quarry.llm.quality import fit, graded, grades
 from quarry.llm.sharding import sharded
 from quarry.sources.tables import read_table
@@ -66,3 +68,17 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
                     F.array_min("at.word").alias("first_word"), F.array_max("at.word").alias("last_word"),
                     labels(F.col("basic")).alias("base_labels"), labels(F.col("hits")).alias("labels"),
                     F.coalesce(F.array_max("hits.score"), F.lit(0.0)).alias("score")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each shared document without passages of 13 words that an earlier one holds."""
+    kept = without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each shared document to models of nine tenths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    scores = text_scores(read_table(spark, folder, "documents"), learn)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         F.col("word_score").alias("base_score"), "score")
