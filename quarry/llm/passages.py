@@ -7,99 +7,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import STEP, WHITE, Words, grams, mixed, pieces, words
+from quarry.llm.repeats import PATHS_DDL, packed, paths, repeated
+from quarry.llm.tokens import WHITE, pieces, words
 
-#: Words of the core that names a path; the smallest hash among a window's runs of this length.
+#: Words of a window's core.
 CORE = 5
 #: Bytes of text for each bucket of cores; a bucket is compared in one task.
 BUCKET = 2 << 20
-#: Bytes of a window's own hash that go with its core.
-CODE = 5
-
-
-def paths(found: Words, window: int) -> tuple[np.ndarray, ...]:
-    """All windows of ``window`` words, with neighbours that share a core compacted into one path.
-
-    Returns each path's core, first window, number of windows and place of the
-    core in its first window, and the hashes of all windows in order.
-    """
-    n = max(0, len(found.hash) - window + 1)
-    cores = grams(found.hash, CORE)
-    best, at = cores[:n].copy(), np.arange(n)
-    for k in range(1, window - CORE + 1):
-        less = np.flatnonzero(cores[k : k + n] < best)
-        best[less], at[less] = cores[less + k], less + k
-    ends = np.repeat(found.rows[1:], np.diff(found.rows))[:n]
-    whole = np.flatnonzero(np.arange(n) + window <= ends)
-    best, at = best[whole], at[whole]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(whole) else whole
-    return best[first], whole[first], np.diff(np.append(first, len(whole))), at[first] - whole[first], grams(found.hash, window)[whole]
 
 
 def _paths(window: int, buckets: int):
-    width = 2**64 // buckets + 1
-
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             for piece in pieces(batch.column("text"), 4 << 20):
                 found = words(piece, WHITE, fold=False)
-                core, start, count, place, codes = paths(found, window)
-                if not len(core):
-                    continue
+                core, start, count, codes = paths(found.hash, found.rows, window, CORE)
                 row = np.searchsorted(found.rows, start, "right") - 1
-                doc, start = ids[piece.first + row], (start - found.rows[row]).astype(np.int32)
-                begin = np.cumsum(count) - count
-                # Of equal paths in this piece, those of the first document speak for all: the others are known to repeat.
-                same = mixed(core + place.astype(np.uint64)) + np.add.reduceat(mixed(codes + np.uint64(1)), begin)
-                order = np.lexsort((doc, same))
-                leads = np.append(True, same[order][1:] != same[order][:-1])
-                known = np.zeros(len(core), bool)
-                known[order] = doc[order] > doc[order][np.flatnonzero(leads)[np.cumsum(leads) - 1]]
-                bucket = np.where(known, np.arange(len(core)) % buckets, (core // np.uint64(width)).astype(np.int64))
-                order = np.lexsort((known, bucket))
-                edges = np.flatnonzero(np.append(True, bucket[order][1:] != bucket[order][:-1]))
-                codes = np.ascontiguousarray(codes).view(np.uint8).reshape(-1, 8)[:, :CODE]
-                out = {"bucket": [], "open": [], "paths": [], "codes": []}
-                for chosen in np.split(order, edges[1:]):
-                    asked = chosen[~known[chosen]]
-                    at = np.repeat(begin[asked] - (np.cumsum(count[asked]) - count[asked]), count[asked]) + np.arange(count[asked].sum())
-                    out["bucket"].append(int(bucket[chosen[0]]))
-                    out["open"].append(len(asked))
-                    out["paths"].append(b"".join((doc[chosen].tobytes(), start[chosen].tobytes(), count[chosen].astype(np.uint8).tobytes(),
-                                                  place[asked].astype(np.uint8).tobytes(), core[asked].tobytes())))
-                    out["codes"].append(codes[at].tobytes())
-                yield pa.RecordBatch.from_pydict(out, pa.schema([("bucket", pa.int32()), ("open", pa.int32()), ("paths", pa.binary()), ("codes", pa.binary())]))
+                if len(core):
+                    yield packed(core, ids[piece.first + row], start - found.rows[row], count, codes, buckets)
     return run
 
 
 def _repeated(window: int):
     def run(table: pa.Table) -> pa.Table:
-        parts = []
-        for asked, packed, codes in zip(*(table.column(c).to_pylist() for c in ("open", "paths", "codes")), strict=True):
-            n = (len(packed) - 9 * asked) // 13
-            cut = np.cumsum([8 * n, 4 * n, n, asked])
-            doc, start, count, place, core = (np.frombuffer(packed[a:b], t) for a, b, t in zip(
-                [0, *cut], [*cut, len(packed)], (np.int64, np.int32, np.uint8, np.uint8, np.uint64), strict=True))
-            parts.append((doc[:asked], start[:asked], count[:asked], place, core, np.frombuffer(codes, np.uint8), doc[asked:], start[asked:], count[asked:]))
-        doc, start, count, place, core, codes, known_doc, known_start, known_count = map(np.concatenate, zip(*parts, strict=True))
-        count = count.astype(np.int64)
-        path = np.repeat(np.arange(len(core)), count)
-        step = np.arange(len(path)) - np.repeat(np.cumsum(count) - count, count)
-        code = np.zeros((len(path), 8), np.uint8)
-        code[:, :CODE] = codes.reshape(-1, CODE)
-        edge = mixed(core[path] + (place[path] - step).astype(np.uint64) * STEP) ^ code.view(np.uint64).ravel()
-        order = np.lexsort((doc[path], edge))
-        leads = np.append(True, edge[order][1:] != edge[order][:-1])[: len(order)]
-        hit = np.zeros(len(path), bool)
-        by_doc = doc[path][order]
-        hit[order] = by_doc > by_doc[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
-        at = np.flatnonzero(hit)
-        joined = (np.diff(at) == 1) & (np.diff(path[at]) == 0)
-        first, last = at[np.append(True, ~joined)[: len(at)]], at[np.append(~joined, True)[: len(at)]]
-        return pa.table({"id": np.concatenate([doc[path[first]], known_doc]),
-                         "first": np.concatenate([start[path[first]] + step[first], known_start]).astype(np.int32),
-                         "last": np.concatenate([start[path[last]] + step[last] + window, known_start + known_count.astype(np.int32) - 1 + window]).astype(np.int32)})
+        return pa.table(dict(zip(("id", "first", "last"), repeated(table, window, within=False), strict=True)))
     return run
 
 
@@ -144,8 +76,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET + 1
-    spans = (texts.where("doc_id is not null").mapInArrow(_paths(window, buckets), "bucket int, open int, paths binary, codes binary")
-             .groupBy("bucket").applyInArrow(_repeated(window), "id long, first int, last int")
+    spans = (texts.where("doc_id is not null").mapInArrow(_paths(window, buckets), PATHS_DDL)
+             .groupBy("bucket").applyInArrow(_repeated(window), "id long, first long, last long")
              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans")))
     return (texts.join(spans, texts["doc_id"] == spans["id"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_kept, f"doc_id {texts.schema[0].dataType.simpleString()}, n_words long, n_removed long, text string"))

@@ -14,6 +14,7 @@ from quarry.llm.near_dedup import near_duplicates
 from quarry.llm.passages import without_repeated_passages
 from quarry.llm.quality import fit, graded, grades
 from quarry.llm.sharding import sharded
+from quarry.llm.strings import without_repeated_strings
 from quarry.sources.tables import read_table
 
 
@@ -82,3 +83,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = text_scores(read_table(spark, folder, "documents"), learn)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          F.col("word_score").alias("base_score"), "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each shared document without strings of 100 bytes that stand earlier in the corpus."""
+    kept = without_repeated_strings(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

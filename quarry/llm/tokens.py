@@ -93,7 +93,21 @@ def words(piece: Piece, between: np.ndarray, fold: bool) -> Words:
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of each ``n`` consecutive word hashes (or bytes' codes), by the place of the first."""
-    out = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
-    for k in range(n if len(out) else 0):
-        out = out * STEP + hashes[k : k + len(out)]
-    return mixed(out)
+    out, done, part, size, step = np.zeros(len(hashes), np.uint64), 0, hashes, 1, STEP
+    while size <= n <= len(hashes):  # put together from runs of 1, 2, 4, ...
+        if n & size:
+            m = len(hashes) - done - size + 1
+            out = out[:m] * step + part[done : done + m]
+            done += size
+        part = part[:-size] * step + part[size:]
+        size, step = 2 * size, np.uint64(int(step) ** 2 % 2**64)
+    return mixed(out) if n <= len(hashes) else out[:0]
+
+
+def sliding_min(values: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of each ``n`` consecutive values, by the place of the first."""
+    least, size = values, 1
+    while 2 * size <= n:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    m = max(0, len(values) - n + 1)
+    return np.minimum(least[:m], least[n - size : n - size + m])
