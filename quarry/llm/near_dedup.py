@@ -23,6 +23,8 @@ MANTISSA = 10
 COLLISION = 0.17 / 2**MANTISSA
 #: A pair is left out before its sets are compared if its estimate is this far (5 standard deviations) too low.
 MARGIN = 0.16
+#: Shingles on each side of a block in which documents are compared with many others.
+BLOCK = 1_000_000
 
 _BOUNDS = np.arange(REGISTERS + 1, dtype=np.uint64) * np.uint64(2**64 // REGISTERS)
 _BOUNDS[-1] = 2**64 - 1
@@ -110,6 +112,29 @@ def _alike(percent: int):
     return alike
 
 
+def _linked(percent: int):
+    """One link from each asking document to each component, other than its own, that it is alike to."""
+    def run(asking: pa.Table, others: pa.Table) -> pa.Table:
+        a, b = [], []
+        if len(asking) and len(others):
+            sets = [np.frombuffer(s, np.uint64) for s in others.column("shingles").to_pylist()]
+            size, every = np.array([len(s) for s in sets]), np.concatenate(sets)
+            order = np.argsort(every, kind="stable")
+            every, holder = every[order], np.repeat(np.arange(len(sets)), size)[order]
+            ids, roots = others.column("id").to_pylist(), np.array(others.column("root").to_pylist())
+            for own, root, shingles in zip(*(asking.column(c).to_pylist() for c in ("id", "root", "shingles")), strict=True):
+                shingles = np.frombuffer(shingles, np.uint64)
+                first, last = np.searchsorted(every, shingles), np.searchsorted(every, shingles, "right")
+                n = last - first
+                common = np.bincount(holder[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+                alike = np.flatnonzero((100 * common >= percent * (len(shingles) + size - common)) & (roots != root))
+                for k in alike[np.unique(roots[alike], return_index=True)[1]]:
+                    a.append(own)
+                    b.append(ids[k])
+        return pa.table([pa.array(a, others.schema.field("id").type), pa.array(b, others.schema.field("id").type)], ["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -118,11 +143,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     (smallest doc_id reachable over links) and ``kept`` (it is that one).
 
     1. Documents with equal sets become one, whatever their number.
-    2. The rest meet where a band of their sketches is equal.  In each such
-       bucket everyone is first compared with one member only, which joins most
-       of a large group of copies without pairing them all.
-    3. Then only pairs from different components are left to compare: everyone
-       outside a bucket's largest component with its other members.
+    2. The rest meet where a band of their sketches is equal.  Each such bucket
+       has a centre, the member that meets most others, and everyone else is
+       compared with it alone.  This joins nearly all of a large group of copies
+       without pairing them.
+    3. A link that is still missing has an end outside its centre's component.
+       Those few are compared, in blocks, with all others that met the centre.
 
     Every link is confirmed on the whole sets.  A text without words, or null,
     has an empty set and links with nothing.  Rows that share a doc_id and text
@@ -152,29 +178,27 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
                 .where(_alike(percent)("shingles_a", "shingles_b")).select("a", "b"))
 
-    links = None
-    for chosen in ("first", "largest", "rest"):
-        rooted = shared.withColumn("root", F.col("id"))
-        if links is not None:
-            rooted = (shared.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-                      .withColumn("root", F.coalesce("root", "id")))
-        if chosen == "first":
-            leaders = rooted.groupBy("band").agg(F.min("id").alias("b"))
-            pairs = rooted.join(leaders, "band").where("id != b").select(F.col("id").alias("a"), "b")
-        else:
-            rooted = checkpointed(rooted)
-            by_root = rooted.groupBy("band", "root").agg(F.count("*").alias("n"), F.max("id").alias("last"))
-            largest = (by_root.groupBy("band").agg(F.max(F.struct("n", "root", "last")).alias("most"), F.count("*").alias("roots"))
-                       .where("roots > 1").select("band", F.col("most.root").alias("main"), F.col("most.last").alias("last")))
-            outside = rooted.join(largest, "band").where("root != main")
-            if chosen == "largest":
-                pairs = outside.select(F.col("id").alias("a"), F.col("last").alias("b"))
-            else:
-                others = rooted.select("band", F.col("id").alias("b"), F.col("root").alias("root_b"))
-                pairs = (outside.select("band", F.col("id").alias("a"), "root", "main").join(others, "band")
-                         .where("root != root_b and (root_b = main or a < b)").select("a", "b"))
-        found = checkpointed(confirmed(pairs))
-        links = found if links is None else links.union(found)
+    sizes = shared.groupBy("band").agg(F.count("*").alias("n"))
+    met_by = shared.join(sizes, "band").groupBy("id").agg(F.sum("n").alias("met"))
+    centres = shared.join(met_by, "id").groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
+    around = checkpointed(shared.join(centres, "band").select("id", "centre").distinct())
+    links = checkpointed(confirmed(around.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))))
+
+    rooted = (around.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+              .join(classes.select("id", "n_shingles"), "id"))
+    main = F.max(F.when(F.col("id") == F.col("centre"), F.col("root")))
+    groups = rooted.groupBy("centre").agg(main.alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n_shingles").alias("all"))
+    rooted = checkpointed(rooted.join(groups.where("low != high"), "centre").withColumn("outside", ~F.col("root").eqNullSafe(F.col("main"))))
+    outside = rooted.where("outside").groupBy("centre").agg(F.sum("n_shingles").alias("some"))
+    cut = lambda total: F.floor(F.col(total) / BLOCK) + 1
+    rooted = (rooted.join(outside, "centre").withColumn("own", F.xxhash64("id")).withColumn("rows", cut("some")).withColumn("columns", cut("all"))
+              .join(sets, "id"))
+    block = ["centre", "row", "column"]
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = rooted.where("outside").select("centre", F.pmod("own", "rows").alias("row"), every("columns").alias("column"), "id", "root", "shingles")
+    others = rooted.select("centre", every("rows").alias("row"), F.pmod("own", "columns").alias("column"), "id", "root", "shingles").toDF(*asking.columns)
+    kind = id_type[0].dataType.simpleString()
+    links = links.union(asking.groupBy(*block).cogroup(others.groupBy(*block)).applyInArrow(_linked(percent), f"a {kind}, b {kind}"))
     roots = components(links).withColumnRenamed("node", "id")
     grouped = (classes.select(*same, "id").join(roots, "id", "left")
                .select(*same, F.coalesce("root", "id").alias("component_id")))
