@@ -16,9 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
-_STYLE = r"(?is)<style\b[^>]*>.*?</style\s*>"
+# One pattern, so that whichever begins first counts: "<!--" inside a script opens no comment.
+_ACTIVE = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 _TAG = r"<[^>]*>"
 
 
@@ -28,7 +27,7 @@ def _element(name: str) -> str:
 
 def strip_active(doc: Column) -> Column:
     """HTML without comments, scripts and styles."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(doc, _COMMENT, ""), _SCRIPT, ""), _STYLE, "")
+    return F.regexp_replace(doc, _ACTIVE, "")
 
 
 def first_element(doc: Column, name: str) -> Column:

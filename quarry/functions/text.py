@@ -21,8 +21,10 @@ _UNICODE_BLANK = r"^[\t-\r\x1C-\x1F\p{Z}&&[^\u00A0\u2007\u202F]]*\z"
 # ASCII whitespace that separates words: space, tab, LF, VT, FF, CR.
 _WORD_SEP = r"[ \t\n\x0B\f\r]+"
 
-# Sentence ends.  U+001E marks a cut; it is then split on and never kept.
-_MARK = "\u001e"
+# Sentence ends.  A cut is marked by U+001E and "m"; a U+001E of the text itself reads
+# U+001E and "e" meanwhile, so it stays in its sentence.
+_ESCAPE = "\u001e"
+_MARK = _ESCAPE + "m"
 # (1) ! ? and the fullwidth ！？。, any run of . ! ? quotes and closing
 #     brackets right after them, then any whitespace: always a cut.
 _END_STRONG = r"([!?。！？][.!?。！？．\"'\p{Pe}\p{Pf}]*[\t\n\f\r\p{Zs}]*)"
@@ -68,8 +70,8 @@ def sentences(c: Column) -> Column:
     empty pieces are dropped.  A newline alone never ends a sentence.  Null or
     blank text gives an empty array.
     """
-    marked = F.regexp_replace(c, _ENDS, "$1$2" + _MARK + "$3")
-    pieces = F.transform(F.split(marked, _MARK), strict_trim)
+    marked = F.regexp_replace(F.replace(c, F.lit(_ESCAPE), F.lit(_ESCAPE + "e")), _ENDS, "$1$2" + _MARK + "$3")
+    pieces = F.transform(F.split(marked, _MARK), lambda s: strict_trim(F.replace(s, F.lit(_ESCAPE + "e"), F.lit(_ESCAPE))))
     kept = F.filter(pieces, lambda s: s != F.lit(""))
     return F.coalesce(kept, F.array().cast("array<string>"))
 

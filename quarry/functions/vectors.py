@@ -27,13 +27,12 @@ from quarry.functions.text import tokens
 
 def hash_codes(text: Column, dims: int = settings.DIMS) -> Column:
     """``array<int>`` of signed bucket codes, one per token occurrence."""
-    def code(tok: Column) -> Column:
-        h = F.md5(tok)
+    def code(h: Column) -> Column:
         bucket = F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint"), F.lit(dims))
         negative = F.when(F.substring(h, 9, 1) < F.lit("8"), F.lit(0)).otherwise(F.lit(1))
         return (bucket * 2 + negative).cast("int")
 
-    return F.transform(tokens(text), code)
+    return F.transform(F.transform(tokens(text), F.md5), code)
 
 
 def code_bucket(code: Column) -> Column:
@@ -64,6 +63,16 @@ def normalise_rows(m: np.ndarray) -> np.ndarray:
     return m / safe[:, None]
 
 
+def codes_similarity(a: Column, b: Column, dims: int = settings.DIMS) -> Column:
+    """Cosine similarity of two texts' hash codes, rounded like search scores."""
+
+    @F.pandas_udf(T.DoubleType())
+    def similarity(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(np.round(np.einsum("ij,ij->i", codes_to_matrix(x, dims), codes_to_matrix(y, dims)), settings.SCORE_DECIMALS))
+
+    return similarity(a, b)
+
+
 def dense_vector(codes: Column, dims: int = settings.DIMS) -> Column:
     """Dense ``array<double>`` of length ``dims`` from hash codes."""
 
