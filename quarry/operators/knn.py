@@ -1,24 +1,18 @@
 """Nearest-neighbour search of a table of queries against a table of vectors.
 
-Exact search
-    The corpus is never shuffled.  Queries are split into chunks whose dense
-    matrix is at most ``max_broadcast_bytes`` (checked by counting them first);
-    each chunk is broadcast and every corpus partition scores its rows against
-    it with one matrix product per block inside ``mapInPandas``.  A partition
-    keeps only a running top-k per query, after collapsing passages to their
-    document (a document scores as its best row), so at most
-    ``queries x k`` rows per partition reach the single small shuffle that
-    merges partitions.  Local top-k is exact: a document in the global top-k
-    is in the top-k of the partition holding its best row.
-
-Approximate search (inverted lists)
-    Corpus vectors are clustered with MLlib k-means (cosine, trained on a
-    bounded sample) into lists of about ``num_candidates`` rows; every row is
-    assigned to its nearest list and each query probes its ``n_probe``
-    nearest lists.  Lists and probes are
-    co-grouped by list id, lists larger than ``max_group_rows`` are split into
-    sub-groups (the probes are copied to each), and each group scores its
-    candidates exactly and keeps a local top-k.
+Both tables are cut into blocks of a few thousand rows, each packed into one
+row, and every block of queries meets every block of the corpus.  Spark sends
+a small table of query blocks to where the corpus lies and splits the work
+over both sides where neither is small; no vector passes through the driver.
+A document scores as its best row.  Each block keeps its best documents per
+query, a task merges those of its blocks, and one small shuffle merges tasks.
+
+The approximate search looks closely at few rows.  In each block, vectors are
+first compared with every number rounded to four bits; the ``num_candidates``
+nearest rows per query are the shortlist, and only their documents are scored,
+over all their rows.  Every score it returns is thus
+the exact one, and as every block has a shortlist of its own, recall does not
+fall as the corpus grows.
 
 Scores are cosine similarities (0 when either vector is zero), rounded to
 ``settings.SCORE_DECIMALS`` before ranking; ties go to the smaller document
@@ -27,23 +21,22 @@ key.
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import settings
 from quarry.functions.vectors import codes_to_matrix, normalise_rows
+from quarry.session import checkpointed
 
-log = logging.getLogger(__name__)
-
-# Upper bound on (rows x queries) scored in one numpy block.
-_BLOCK_CELLS = 4_000_000
+# Rows packed into one block, and candidates a task gathers before it merges them.
+_BLOCK_ROWS = 2_000
+_MERGE_ROWS = 500_000
 
 
 class VectorColumn:
@@ -77,156 +70,157 @@ def _topk_mask(d: np.ndarray, k: int) -> np.ndarray:
     return (gt | (eq & (np.cumsum(eq, axis=0) <= need))) & valid
 
 
-def _segments(keys: np.ndarray, chunks: np.ndarray):
-    """Order rows by (key, chunk); return order, unique keys, segment starts."""
-    uniq, inv = np.unique(keys, return_inverse=True)
-    order = np.lexsort((chunks, inv))
-    inv_sorted = inv[order]
-    starts = np.flatnonzero(np.r_[True, inv_sorted[1:] != inv_sorted[:-1]])
-    return order, uniq, starts
-
+def _packed(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of at least ``rows`` rows as one row each; neighbouring rows of one key stay together."""
+    def block(table: pa.Table) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
 
-def _merge_topk(running: pd.DataFrame | None, cand: pd.DataFrame, k: int) -> pd.DataFrame:
-    both = cand if running is None else pd.concat([running, cand], ignore_index=True)
-    best = both.groupby(["q", "doc"], sort=False, as_index=False)["score"].max()
-    best = best.sort_values(["q", "score", "doc"], ascending=[True, False, True], kind="mergesort")
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        if len(rest) <= rows:
+            continue
+        keys = rest.column(0).to_pandas().to_numpy()
+        cuts, last = np.flatnonzero(keys[1:] != keys[:-1]) + 1, 0
+        for at in cuts:
+            if at - last >= rows:
+                yield block(rest.slice(last, at - last))
+                last = at
+        rest = rest.slice(last)
+    if rest is not None and len(rest):
+        yield block(rest)
+
+
+def _blocks(rows: DataFrame, columns: list[str], vector: str, name: str) -> DataFrame:
+    """``rows`` packed and kept in the shared folder, so that they are worked out once whatever they meet."""
+    packed = rows.select(*columns, vector).where(F.col(vector).isNotNull()).mapInArrow(lambda it: _packed(it, _BLOCK_ROWS), "block binary")
+    return checkpointed(packed).withColumnRenamed("block", name)
+
+
+def _unpacked(block: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(block).read_pandas()
+
+
+def _by_document(docs: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ordered by document and chunk, the distinct documents, and where each begins."""
+    distinct, at = np.unique(docs, return_inverse=True)
+    order = np.lexsort((chunks, at))
+    return order, distinct, np.flatnonzero(np.append(True, np.diff(at[order]) > 0))
+
+
+def _met(corpus: DataFrame, queries: DataFrame, doc_key: str, chunk_key: str | None, query_key: str,
+         corpus_vec: VectorColumn, query_vec: VectorColumn, find, extra: list[T.StructField], merge=None) -> DataFrame:
+    """``find(docs, chunks, corpus matrix, queries, query matrix)`` for every two blocks: q, doc, score and ``extra``."""
+    chunk = [chunk_key] if chunk_key else []
+    pairs = _blocks(corpus, [doc_key, *chunk], corpus_vec.name, "corpus").crossJoin(
+        _blocks(queries, [query_key], query_vec.name, "queries"))
+    schema = T.StructType([T.StructField("q", queries.schema[query_key].dataType), T.StructField("doc", corpus.schema[doc_key].dataType),
+                           T.StructField("score", T.DoubleType()), *extra])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, found = None, []
+        for batch in batches:
+            for left, right in zip(batch["corpus"], batch["queries"], strict=True):
+                if left is not last:
+                    rows, last = _unpacked(left), left
+                    order, docs, starts = _by_document(rows[doc_key].to_numpy(), rows[chunk_key].to_numpy() if chunk_key else np.arange(len(rows)))
+                    rows = rows.iloc[order]
+                    matrix = corpus_vec.matrix(rows[corpus_vec.name])
+                    chunks = rows[chunk_key].to_numpy() if chunk_key else np.zeros(len(rows), np.int64)
+                asked = _unpacked(right)
+                found.append(find(docs, starts, chunks, matrix, asked[query_key].to_numpy(), query_vec.matrix(asked[query_vec.name])))
+                if merge is None or sum(map(len, found)) > _MERGE_ROWS:
+                    found = [pd.concat(found) if merge is None else merge(pd.concat(found))]
+                if merge is None:
+                    yield from (f for f in found if len(f))
+                    found = []
+        if found and sum(map(len, found)):
+            yield merge(pd.concat(found))
+
+    return pairs.mapInPandas(run, schema)
+
+
+def _coarse(matrix: np.ndarray) -> np.ndarray:
+    """Each row with its numbers rounded to 15 steps between plus and minus its largest."""
+    step = np.abs(matrix).max(axis=1, keepdims=True).astype(np.float32) / 7
+    return np.rint(matrix / np.where(step > 0, step, 1)).astype(np.float32) * step
+
+
+def _top(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    best = found.sort_values(["q", "score", "doc"], ascending=[True, False, True], kind="mergesort").drop_duplicates(["q", "doc"])
     return best.groupby("q", sort=False).head(k)
 
 
-def _score_blocks(pdf: pd.DataFrame, doc_key: str, chunk_key: str | None, vec: VectorColumn,
-                  qids: np.ndarray, qmat: np.ndarray, exclude_self: bool):
-    """Yield (rows, docs, chunks, rounded scores) per block of a batch."""
-    pdf = pdf[pdf[vec.name].notna()]
-    if pdf.empty:
-        return
-    mat = vec.matrix(pdf[vec.name])
-    docs = pdf[doc_key].to_numpy()
-    chunks = pdf[chunk_key].to_numpy() if chunk_key else np.zeros(len(pdf), dtype=np.int64)
-    step = max(1, _BLOCK_CELLS // max(1, len(qids)))
-    for lo in range(0, len(pdf), step):
-        hi = min(len(pdf), lo + step)
-        s = _round(mat[lo:hi] @ qmat.T)
-        if exclude_self:
-            s[docs[lo:hi, None] == qids[None, :]] = -np.inf
-        yield docs[lo:hi], chunks[lo:hi], s
-
-
-def _topk_partition(batches: Iterator[pd.DataFrame], doc_key, chunk_key, vec, qids, qmat, k, exclude_self):
-    running = None
-    for pdf in batches:
-        for docs, chunks, s in _score_blocks(pdf, doc_key, chunk_key, vec, qids, qmat, exclude_self):
-            order, uniq, starts = _segments(docs, chunks)
-            d = np.maximum.reduceat(s[order], starts, axis=0)
-            di, qi = np.nonzero(_topk_mask(d, k))
-            cand = pd.DataFrame({"q": qids[qi], "doc": uniq[di], "score": d[di, qi]})
-            running = _merge_topk(running, cand, k)
-    if running is not None and not running.empty:
-        yield running
-
-
-def _positive_partition(batches, doc_key, chunk_key, vec, qids, qmat, exclude_self):
-    for pdf in batches:
-        for docs, chunks, s in _score_blocks(pdf, doc_key, chunk_key, vec, qids, qmat, exclude_self):
-            order, uniq, starts = _segments(docs, chunks)
-            ss = s[order]
-            cs = chunks[order]
-            d = np.maximum.reduceat(ss, starts, axis=0)
-            seg = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ss)]))
-            rows = np.arange(len(ss))[:, None]
-            first = np.minimum.reduceat(np.where(ss == d[seg], rows, len(ss)), starts, axis=0)
-            matched = np.add.reduceat((ss > 0).astype(np.int64), starts, axis=0)
-            di, qi = np.nonzero(d > 0)
-            if len(di):
-                yield pd.DataFrame({"q": qids[qi], "doc": uniq[di], "score": d[di, qi],
-                                    "best_chunk": cs[first[di, qi]].astype(np.int64),
-                                    "matched": matched[di, qi]})
-
-
-def _chunk_count(queries: DataFrame, vec: VectorColumn, max_bytes: int) -> int:
-    """How many broadcast chunks the queries' dense matrix needs (0 when there are no queries)."""
-    n = queries.count()
-    return 0 if n == 0 else max(1, math.ceil(n * vec.dims * 8 / max_bytes))
-
-
-def _query_chunks(queries: DataFrame, query_key: str, vec: VectorColumn, n_chunks: int):
-    """Yield the queries as numpy chunks (ids, unit matrix), split by key hash into ``n_chunks``."""
-    for i in range(n_chunks):
-        part = queries if n_chunks == 1 else queries.where(
-            F.pmod(F.xxhash64(F.col(query_key)), F.lit(n_chunks)) == i)
-        pdf = part.select(query_key, vec.name).where(F.col(vec.name).isNotNull()).toPandas()
-        if not pdf.empty:
-            yield pdf[query_key].to_numpy(), vec.matrix(pdf[vec.name])
-
-
-def _schema(corpus: DataFrame, queries: DataFrame, query_key: str, doc_key: str, extra: list[T.StructField]):
-    return T.StructType([
-        T.StructField("q", queries.schema[query_key].dataType),
-        T.StructField("doc", corpus.schema[doc_key].dataType),
-        T.StructField("score", T.DoubleType()),
-        *extra,
-    ])
-
-
 def _rank(cands: DataFrame, k: int) -> DataFrame:
-    """Merge partition-local candidates and keep the k best per query."""
-    best = cands.repartition("q").groupBy("q", "doc").agg(F.max("score").alias("score"))
+    """Merge the tasks' candidates and keep the k best per query."""
+    best = cands.groupBy("q", "doc").agg(F.max("score").alias("score"))
     w = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("doc"))
     return best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
                 corpus_vec: VectorColumn, query_vec: VectorColumn, chunk_key: str | None = None,
-                query_key: str = "query_id", k: int = settings.K, exclude_self: bool = False,
-                max_broadcast_bytes: int = 64 << 20) -> DataFrame:
+                query_key: str = "query_id", k: int = settings.K, exclude_self: bool = False) -> DataFrame:
     """Exact top-k documents per query: columns ``q, doc, score, rank``."""
-    cols = [doc_key, corpus_vec.name] + ([chunk_key] if chunk_key else [])
-    src = corpus.select(*cols)
-    schema = _schema(corpus, queries, query_key, doc_key, [])
-    n_chunks = _chunk_count(queries, query_vec, max_broadcast_bytes)
-    if n_chunks > 1:
-        # Every chunk scans the corpus; compute it once, not once per chunk.
-        src = src.checkpoint()
-    parts = []
-    for qids, qmat in _query_chunks(queries, query_key, query_vec, n_chunks):
-        bc = spark.sparkContext.broadcast((qids, qmat))
-
-        def run(batches, bc=bc):
-            ids, mat = bc.value
-            return _topk_partition(batches, doc_key, chunk_key, corpus_vec, ids, mat, k, exclude_self)
-
-        parts.append(src.mapInPandas(run, schema))
-    if not parts:
-        return spark.createDataFrame([], schema.add("rank", T.IntegerType()))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    return _rank(cands, k)
+    def find(docs, starts, chunks, matrix, asked, asked_matrix):
+        scores = np.maximum.reduceat(_round(matrix @ asked_matrix.T), starts, axis=0)
+        if exclude_self:
+            scores[docs[:, None] == asked[None, :]] = -np.inf
+        doc, query = np.nonzero(_topk_mask(scores, k))
+        return pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": scores[doc, query]})
+
+    return _rank(_met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find, [], lambda f: _top(f, k)), k)
+
+
+def shortlist_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
+                    corpus_vec: VectorColumn, query_vec: VectorColumn, chunk_key: str | None = None,
+                    query_key: str = "query_id", k: int = settings.K, exclude_self: bool = False,
+                    num_candidates: int = settings.NUM_CANDIDATES) -> DataFrame:
+    """Approximate top-k documents per query, with exact scores: ``q, doc, score, rank``."""
+    if chunk_key:  # all rows of a document in one block, so that its score is whole
+        corpus = corpus.repartition(doc_key).sortWithinPartitions(doc_key)
+
+    def find(docs, starts, chunks, matrix, asked, asked_matrix):
+        near = _coarse(matrix) @ asked_matrix.astype(np.float32).T
+        ends, document = np.append(starts[1:], len(matrix)), np.repeat(np.arange(len(docs)), np.diff(np.append(starts, len(matrix))))
+        if exclude_self:
+            near[docs[document][:, None] == asked[None, :]] = -np.inf
+        n = min(num_candidates, len(near))
+        rows = np.argpartition(-near, n - 1, axis=0)[:n]
+        pairs = np.unique(document[rows] * len(asked) + np.arange(len(asked)))
+        doc, query = np.divmod(pairs, len(asked))
+        sizes = (ends - starts)[doc]
+        row = np.repeat(starts[doc] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores, asking = np.empty(len(row)), np.repeat(query, sizes)
+        for a in range(0, len(row), 50_000):
+            scores[a : a + 50_000] = np.einsum("ij,ij->i", matrix[row[a : a + 50_000]], asked_matrix[asking[a : a + 50_000]])
+        found = pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": np.maximum.reduceat(_round(scores), np.cumsum(sizes) - sizes)})
+        return _top(found[found["q"] != found["doc"]] if exclude_self else found, k)
+
+    return _rank(_met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find, [], lambda f: _top(f, k)), k)
 
 
 def positive_pairs(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
                    chunk_key: str, corpus_vec: VectorColumn, query_vec: VectorColumn,
-                   query_key: str = "query_id", max_broadcast_bytes: int = 64 << 20) -> DataFrame:
+                   query_key: str = "query_id") -> DataFrame:
     """Every (query, document) whose best row scores above 0: ``q, doc, score, best_chunk, matched``."""
-    src = corpus.select(doc_key, chunk_key, corpus_vec.name)
-    schema = _schema(corpus, queries, query_key, doc_key,
-                     [T.StructField("best_chunk", T.LongType()), T.StructField("matched", T.LongType())])
-    n_chunks = _chunk_count(queries, query_vec, max_broadcast_bytes)
-    if n_chunks > 1:
-        src = src.checkpoint()
-    parts = []
-    for qids, qmat in _query_chunks(queries, query_key, query_vec, n_chunks):
-        bc = spark.sparkContext.broadcast((qids, qmat))
-
-        def run(batches, bc=bc):
-            ids, mat = bc.value
-            return _positive_partition(batches, doc_key, chunk_key, corpus_vec, ids, mat, False)
-
-        parts.append(src.mapInPandas(run, schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
+    def find(docs, starts, chunks, matrix, asked, asked_matrix):
+        scores = _round(matrix @ asked_matrix.T)
+        best = np.maximum.reduceat(scores, starts, axis=0)
+        document = np.repeat(np.arange(len(docs)), np.diff(np.append(starts, len(matrix))))
+        rows = np.arange(len(scores))[:, None]
+        first = np.minimum.reduceat(np.where(scores == best[document], rows, len(scores)), starts, axis=0)
+        matched = np.add.reduceat((scores > 0).astype(np.int64), starts, axis=0)
+        doc, query = np.nonzero(best > 0)
+        return pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": best[doc, query],
+                             "best_chunk": chunks[first[doc, query]].astype(np.int64), "matched": matched[doc, query]})
+
+    cands = _met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find,
+                 [T.StructField("best_chunk", T.LongType()), T.StructField("matched", T.LongType())])
     best = cands.groupBy("q", "doc").agg(
         F.max(F.struct(F.col("score"), (-F.col("best_chunk")).alias("nc"))).alias("b"),
         F.sum("matched").alias("matched"))
@@ -234,127 +228,6 @@ def positive_pairs(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *
                        (-F.col("b.nc")).cast("int").alias("best_chunk"), F.col("matched").cast("int").alias("matched"))
 
 
-# ---------------------------------------------------------------- approximate
-
-def _dense_column(df: DataFrame, vec: VectorColumn) -> DataFrame:
-    """Add ``_features`` (an MLlib vector) for k-means."""
-    from pyspark.ml.functions import array_to_vector
-
-    from quarry.functions.vectors import dense_vector
-
-    src = dense_vector(F.col(vec.name), vec.dims) if vec.codes else F.col(vec.name).cast("array<double>")
-    return df.withColumn("_features", array_to_vector(src))
-
-
-def _assign_lists(batches, vec: VectorColumn, key: str, bc_centres, n_probe: int, keep: list[str]):
-    """Rows with ``list_id`` of their ``n_probe`` nearest centroids (one row per probe).
-
-    A zero vector has no direction; it lands in list 0, where it still scores
-    0 against any query that probes that list.
-    """
-    c = bc_centres.value
-    for pdf in batches:
-        pdf = pdf[pdf[vec.name].notna()]
-        if pdf.empty:
-            continue
-        s = vec.matrix(pdf[vec.name]) @ c.T
-        if n_probe == 1:
-            best = np.argmax(s, axis=1)[:, None]
-        else:
-            best = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
-        idx = np.repeat(np.arange(len(pdf)), best.shape[1])
-        out = {col: pdf[col].to_numpy()[idx] for col in keep}
-        out["list_id"] = best.reshape(-1).astype(np.int32)
-        yield pd.DataFrame(out)
-
-
-def train_centroids(rows: DataFrame, vec: VectorColumn, n_lists: int, *, train_rows: int, seed: int,
-                    max_iter: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids from MLlib k-means (cosine) on a bounded sample, and the sample's rows per list.
-
-    Zero vectors carry no direction and are left out of training.  The
-    sample is at most about ``train_rows`` rows however large the corpus is.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import vector_to_array
-
-    n = rows.count()
-    sample = rows if n <= train_rows else rows.sample(fraction=train_rows / n, seed=seed)
-    feats = _dense_column(sample.select(vec.name), vec)
-    feats = feats.where(F.aggregate(vector_to_array("_features"), F.lit(0.0), lambda a, x: a + x * x) > 0)
-    feats = feats.persist()
-    try:
-        k = max(1, min(n_lists, feats.count()))
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine", initMode="random",
-                       featuresCol="_features", predictionCol="list_id").fit(feats)
-        centres = normalise_rows(np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]))
-        counts = model.summary.clusterSizes
-        share = np.asarray(counts, dtype=np.float64) / max(1, sum(counts))
-    finally:
-        feats.unpersist()
-    return centres, share
-
-
-def ivf_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
-              corpus_vec: VectorColumn, query_vec: VectorColumn, chunk_key: str | None = None,
-              query_key: str = "query_id", k: int = settings.K,
-              num_candidates: int = settings.NUM_CANDIDATES, n_probe: int = 16, exclude_self: bool = False,
-              max_lists: int = 4096, max_group_rows: int = 50_000, train_rows: int = 50_000,
-              seed: int = 17) -> DataFrame:
-    """Approximate top-k documents per query through inverted lists: ``q, doc, score, rank``.
-
-    The corpus is read three times whatever its size: a count, a bounded
-    training sample, and the single scoring pass that assigns every row to
-    its list and co-groups lists with the queries probing them.  Centroids
-    (at most ``max_lists x dims`` doubles) are broadcast.  List sizes are
-    estimated from the sample; a list expected to exceed ``max_group_rows``
-    is split into sub-groups by row hash, and its probes are copied to each.
-    """
-    cols = [doc_key, corpus_vec.name] + ([chunk_key] if chunk_key else [])
-    rows = corpus.select(*cols).where(F.col(corpus_vec.name).isNotNull())
-    n = rows.count()
-    empty = _schema(corpus, queries, query_key, doc_key, []).add("rank", T.IntegerType())
-    if n == 0:
-        return spark.createDataFrame([], empty)
-    n_lists = max(1, min(max_lists, n // max(1, num_candidates)))
-    centres, share = train_centroids(rows, corpus_vec, n_lists, train_rows=train_rows, seed=seed)
-    n_probe = min(n_probe, len(centres))
-    bc_centres = spark.sparkContext.broadcast(centres)
-
-    # Sub-groups per list from its expected size (with head-room for sampling error).
-    n_sub = np.maximum(1, np.ceil(1.5 * share * n / max_group_rows)).astype(int)
-    subs = spark.createDataFrame([(i, int(v)) for i, v in enumerate(n_sub)], "list_id int, n_sub int")
-
-    list_schema = T.StructType([corpus.schema[c] for c in cols] + [T.StructField("list_id", T.IntegerType())])
-    assigned = (rows.mapInPandas(lambda it: _assign_lists(it, corpus_vec, doc_key, bc_centres, 1, cols), list_schema)
-                .join(F.broadcast(subs), "list_id")
-                .withColumn("sub", F.pmod(F.xxhash64(F.col(doc_key)), F.col("n_sub")).cast("int"))
-                .drop("n_sub"))
-
-    qcols = [query_key, query_vec.name]
-    probe_schema = T.StructType([queries.schema[c] for c in qcols] + [T.StructField("list_id", T.IntegerType())])
-    probes = (queries.select(*qcols)
-              .mapInPandas(lambda it: _assign_lists(it, query_vec, query_key, bc_centres, n_probe, qcols),
-                           probe_schema)
-              .join(F.broadcast(subs), "list_id")
-              .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1))).drop("n_sub"))
-
-    out_schema = _schema(corpus, queries, query_key, doc_key, [])
-
-    def score_group(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"q": [], "doc": [], "score": []})
-        qids = right[query_key].to_numpy()
-        qmat = query_vec.matrix(right[query_vec.name])
-        res = list(_topk_partition(iter([left]), doc_key, chunk_key, corpus_vec, qids, qmat, k, exclude_self))
-        return res[0] if res else pd.DataFrame({"q": [], "doc": [], "score": []})
-
-    cands = (assigned.groupBy("list_id", "sub")
-             .cogroup(probes.groupBy("list_id", "sub"))
-             .applyInPandas(score_group, out_schema))
-    return _rank(cands, k)
-
-
 def recall_per_query(approx: DataFrame, exact: DataFrame) -> DataFrame:
     """Per query with exact hits: ``q, exact, matched, recall`` (matched = |approx ∩ exact|)."""
     hits = exact.select("q", "doc").join(approx.select("q", "doc", F.lit(1).alias("hit")), ["q", "doc"], "left")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from quarry import settings
 from quarry.functions.text import is_blank_strict, strict_trim
-from quarry.functions.vectors import hash_codes
+from quarry.functions.vectors import codes_similarity, hash_codes
 from quarry.operators.chunking import passages
 from quarry.operators.documents import latest_documents
-from quarry.operators.knn import (VectorColumn, exact_top_k, ivf_top_k, positive_pairs, recall_against_exact,
+from quarry.operators.knn import (VectorColumn, exact_top_k, shortlist_top_k, positive_pairs, recall_against_exact,
                                   recall_per_query)
 from quarry.operators.questions import usable_questions, valid_questions
+from quarry.session import checkpointed
 from quarry.sources.tables import spread
 
 
@@ -56,7 +57,7 @@ def with_documents(hits: DataFrame, crawl_docs: DataFrame) -> DataFrame:
     read twice, for their ids and for the join, and would otherwise be
     searched twice.
     """
-    hits = hits.checkpoint()
+    hits = checkpointed(hits)
     return attach_documents(hits, current_for_hits(hits, crawl_docs))
 
 
@@ -68,27 +69,49 @@ def attach_documents(hits: DataFrame, current: DataFrame) -> DataFrame:
                     F.col("score").cast("float").alias("score")))
 
 
-def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
-                 k: int = settings.K, doc_filter: Column | None = None, filter_columns: tuple[str, ...] = (),
-                 max_words: int = settings.MAX_WORDS, dims: int = settings.DIMS) -> DataFrame:
-    """Best ``k`` current documents per valid question by passage similarity.
+def search_hits(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
+                k: int = settings.K, doc_filter: Column | None = None, filter_columns: tuple[str, ...] = (),
+                max_words: int = settings.MAX_WORDS, dims: int = settings.DIMS) -> DataFrame:
+    """(q, doc, score, rank): the best ``k`` current documents per valid question by passage similarity."""
+    docs = latest_documents(crawl_docs, ["id", "body", *filter_columns])
+    if doc_filter is not None:
+        docs = docs.where(doc_filter)
+    return exact_top_k(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims),
+                       doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
+
+
+def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, **options) -> DataFrame:
+    """The hits of :func:`search_hits` with their documents' fields.
 
     ``doc_filter`` is any predicate over the current documents, reading the
     columns named in ``filter_columns``; it applies before top-k, so each
     question still gets ``k`` documents when the filtered set has them.
     """
-    docs = latest_documents(crawl_docs, ["id", "body", *filter_columns])
-    if doc_filter is not None:
-        docs = docs.where(doc_filter)
-    hits = exact_top_k(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims),
-                       doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
-    return with_documents(hits, crawl_docs)
+    return with_documents(search_hits(spark, questions, crawl_docs, **options), crawl_docs)
+
+
+def hit_passages(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
+                 k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
+    """For each hit, the passage that made its document match and how many of its passages match at all.
+
+    Only the documents hit are cut into passages again.
+    """
+    hits = checkpointed(search_hits(spark, questions, crawl_docs, k=k, dims=dims))
+    rows = passages(current_for_hits(hits, crawl_docs)).select(
+        F.col("id").alias("doc"), "chunk_no", "passage", hash_codes(F.col("passage"), dims).alias("codes"))
+    asked = question_codes(questions, dims).select(F.col("query_id").alias("q"), F.col("codes").alias("asked"))
+    scored = (hits.join(rows, "doc").join(asked, "q")
+              .withColumn("passage_score", codes_similarity(F.col("codes"), F.col("asked"), dims)))
+    best = F.min(F.struct((-F.col("passage_score")).alias("s"), "chunk_no", "passage"))
+    return (scored.groupBy(F.col("q").alias("query_id"), "rank", F.col("doc").alias("id"), "score")
+            .agg(best.alias("best"), F.count(F.when(F.col("passage_score") > 0, 1)).cast("int").alias("matched"))
+            .select("query_id", "rank", "id", F.col("best.chunk_no").cast("int").alias("best_chunk"), "best.passage",
+                    F.col("score").cast("float").alias("score"), "matched"))
 
 
 def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
     """Search results for display: question, rank, title, url and score; the body only with ``debug``."""
-    cols = ["query_id", "rank", "id", "title", "url", "score"] + (["body"] if debug else [])
-    return hits.select(*cols)
+    return hits.select("query_id", "rank", "title", "url", "score", *(["body"] if debug else []))
 
 
 def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
@@ -117,21 +140,18 @@ def parent_collapse(spark: SparkSession, questions: DataFrame, crawl_docs: DataF
 
 def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                         k: int = settings.K, num_candidates: int = settings.NUM_CANDIDATES,
-                        n_probe: int = 16, dims: int = settings.DIMS,
+                        dims: int = settings.DIMS,
                         with_recall: bool = False):
-    """Batch search through inverted lists instead of an exhaustive scan.
+    """Batch search that scores only a shortlist of documents per question in full.
 
-    The hashed passage corpus is checkpointed once (compact codes, in the
-    cluster's checkpoint folder): building the lists reads it several times,
-    and a lost executor then re-reads it instead of re-chunking the index.
     With ``with_recall`` also returns a one-row DataFrame with the recall
     against exact search over the same questions.
     """
-    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims).checkpoint()
+    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims)
     qs = question_codes(questions, dims)
-    hits = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
-                     query_vec=_codes(dims), k=k, num_candidates=num_candidates, n_probe=n_probe)
-    hits = hits.checkpoint()
+    hits = shortlist_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims),
+                     query_vec=_codes(dims), k=k, num_candidates=num_candidates)
+    hits = checkpointed(hits)
     result = attach_documents(hits, current_for_hits(hits, crawl_docs))
     if not with_recall:
         return result
@@ -142,16 +162,13 @@ def approx_batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: D
 
 def approx_search_recall(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                          k: int = settings.K, num_candidates: int = settings.NUM_CANDIDATES,
-                         n_probe: int = 16, dims: int = settings.DIMS) -> DataFrame:
-    """Per valid question: exact hits, how many the shortlist search also returns, and the recall.
-
-    Both searches read one checkpointed copy of the hashed corpus.
-    """
-    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims).checkpoint()
+                         dims: int = settings.DIMS) -> DataFrame:
+    """Per valid question: exact hits, how many the shortlist search also returns, and the recall."""
+    corpus = passage_codes(latest_documents(crawl_docs, ["id", "body"]), dims=dims)
     qs = question_codes(questions, dims)
     vec = _codes(dims)
-    approx = ivf_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k,
-                       num_candidates=num_candidates, n_probe=n_probe)
+    approx = shortlist_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k,
+                       num_candidates=num_candidates)
     exact = exact_top_k(spark, corpus, qs, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec, k=k)
     return recall_per_query(approx, exact).select(
         F.col("q").alias("query_id"), "exact", "matched", F.col("recall").cast("double").alias("recall"))
@@ -192,13 +209,12 @@ def good_documents(labels: DataFrame) -> DataFrame:
 
 
 def knn_vectors(spark: SparkSession, vectors: DataFrame, *, key: str, column: str, dims: int,
-                k: int = settings.K, approximate: bool = False, num_candidates: int = settings.NUM_CANDIDATES,
-                n_probe: int = 16) -> DataFrame:
-    """k most similar other vectors per vector of a table (exact or through inverted lists)."""
+                k: int = settings.K, approximate: bool = False, num_candidates: int = settings.NUM_CANDIDATES) -> DataFrame:
+    """k most similar other vectors per vector of a table (exact or through a shortlist)."""
     vec = VectorColumn(column, dims)
     if approximate:
-        hits = ivf_top_k(spark, vectors, vectors, doc_key=key, query_key=key, corpus_vec=vec, query_vec=vec, k=k,
-                         num_candidates=num_candidates, n_probe=n_probe, exclude_self=True)
+        hits = shortlist_top_k(spark, vectors, vectors, doc_key=key, query_key=key, corpus_vec=vec, query_vec=vec, k=k,
+                         num_candidates=num_candidates, exclude_self=True)
     else:
         hits = exact_top_k(spark, vectors, vectors, doc_key=key, query_key=key, corpus_vec=vec, query_vec=vec,
                            k=k, exclude_self=True)

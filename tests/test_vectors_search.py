@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import hash_vector
 from quarry.operators import embedding
-from quarry.operators.knn import VectorColumn, exact_top_k, ivf_top_k, recall_against_exact
-from quarry.plans import search
+from quarry.operators.knn import VectorColumn, exact_top_k, shortlist_top_k, recall_against_exact
+from quarry.plans import jobs, search
 
 TOKEN = regex.compile(r"[\p{L}\p{Nd}]+")
 
@@ -105,17 +105,48 @@ def test_batch_search_matches_brute_force(spark, sf0001):
         assert np.allclose([s for *_, s in ranked], [s for _, s in expected], atol=1e-6)
 
 
-def test_approximate_search_recall(spark, sf001):
-    vecs = spark.read.parquet(f"{sf001}/embeddings.parquet").where(F.size("embedding") == 64)
+def test_approximate_search_recall(spark, data_dir):
+    """Only a twentieth of each block is scored in full."""
+    vecs = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").where(F.size("embedding") == 64).repartition(1)
     vec = VectorColumn("embedding", 64)
-    exact = exact_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+    few = vecs.where("vec_id % 10 = 0")
+    exact = exact_top_k(spark, vecs, few, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
                         exclude_self=True)
-    approx = ivf_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
-                       exclude_self=True)
-    assert recall_against_exact(approx, exact).first()["recall"] >= 0.9
+    approx = shortlist_top_k(spark, vecs, few, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+                             exclude_self=True)
+    recall = recall_against_exact(approx, exact).first()["recall"]
+    assert 0.9 <= recall
     rows = approx.collect()
-    assert all(r.q != r.doc for r in rows)
-    assert max(r.rank for r in rows) <= 3
+    assert all(r.q != r.doc for r in rows) and {r.rank for r in rows} == {1, 2, 3}
+    true = {(r.q, r.doc): r.score for r in exact.collect()}
+    assert all(abs(true.get((r.q, r.doc), r.score) - r.score) < 1e-6 for r in rows)
+
+
+def test_approximate_search_with_one_question_and_many_passages(spark):
+    # Made-up codes; each document has five rows, in any order.
+    rows = [(f"d{k % 40}", k // 40, [(k * j) % 32 for j in range(1, 9)]) for k in range(200)]
+    corpus = spark.createDataFrame(rows, "id string, chunk_no int, codes array<int>").repartition(7)
+    vec = VectorColumn("codes", 16, codes=True)
+    for ids in ([], [3], [3, 4, 5]):
+        asked = spark.createDataFrame([(i, [i, 2 * i, 9]) for i in ids], "query_id long, codes array<int>")
+        args = dict(doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec)
+        approx = shortlist_top_k(spark, corpus, asked, num_candidates=20, **args).collect()
+        exact = {(r.q, r.doc): r.score for r in exact_top_k(spark, corpus, asked, k=40, **args).collect()}
+        assert sorted((r.q, r.rank) for r in approx) == [(i, rank) for i in ids for rank in (1, 2, 3)]
+        assert all(exact[r.q, r.doc] == r.score for r in approx)
+
+
+def test_hit_passages_explain_every_hit(spark, sf0001):
+    found = {(r.query_id, r.rank): r for r in jobs.hit_passages(spark, sf0001).collect()}
+    hits = jobs.batch_search(spark, sf0001).collect()
+    assert len(found) == len(hits)
+    texts = {(r.id, r.chunk_no): r.passage for r in jobs.passages(spark, sf0001).collect()}
+    asked = {r.query_id: python_embed(r.question) for r in jobs.valid_questions(spark, sf0001).where("valid").collect()}
+    for h in hits:
+        r = found[h.query_id, h.rank]
+        scores = [round(float(np.dot(asked[h.query_id], python_embed(texts[h.id, k]))), 6) for k in range(sum(i == h.id for i, _ in texts))]
+        assert (r.id, r.score) == (h.id, h.score) and r.passage == texts[h.id, r.best_chunk]
+        assert abs(max(scores) - scores[r.best_chunk]) < 2e-6 and r.matched == sum(s > 0 for s in scores)
 
 
 def test_approximate_search_survives_zero_vectors(spark):
@@ -125,7 +156,7 @@ def test_approximate_search_survives_zero_vectors(spark):
     vec = VectorColumn("codes", 16, codes=True)
     exact = exact_top_k(spark, corpus, corpus, doc_key="vec_id", query_key="vec_id", corpus_vec=vec,
                         query_vec=vec, k=3, exclude_self=True)
-    approx = ivf_top_k(spark, corpus, corpus, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
+    approx = shortlist_top_k(spark, corpus, corpus, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
                        k=3, num_candidates=20, exclude_self=True)
     got = approx.collect()
     assert len({(r.q, r.doc) for r in got}) == len(got)
@@ -136,16 +167,13 @@ def test_approximate_search_survives_zero_vectors(spark):
 def test_result_listing_hides_body_unless_debug(spark):
     hits = spark.createDataFrame([(1, 1, "a", "T", "u", "B", 0.5)],
                                  "query_id long, rank int, id string, title string, url string, body string, score float")
-    assert search.result_listing(hits).columns == ["query_id", "rank", "id", "title", "url", "score"]
+    assert search.result_listing(hits).columns == ["query_id", "rank", "title", "url", "score"]
     assert search.result_listing(hits, debug=True).columns[-1] == "body"
 
 
-def test_exact_top_k_same_with_many_query_chunks(spark, sf001):
+def test_exact_top_k_same_in_any_layout(spark, sf001):
     vecs = spark.read.parquet(f"{sf001}/embeddings.parquet").where("size(embedding) = 64")
-    vec = VectorColumn("embedding", 64)
-    one = exact_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
-                      k=3, exclude_self=True)
-    # A budget of 20 KiB splits the 500 query vectors into several broadcast chunks.
-    many = exact_top_k(spark, vecs, vecs, doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec,
-                       k=3, exclude_self=True, max_broadcast_bytes=20 << 10)
+    args = dict(doc_key="vec_id", query_key="vec_id", corpus_vec=VectorColumn("embedding", 64), query_vec=VectorColumn("embedding", 64))
+    one = exact_top_k(spark, vecs.repartition(1), vecs.repartition(1), exclude_self=True, **args)
+    many = exact_top_k(spark, vecs.repartition(9), vecs.repartition(5), exclude_self=True, **args)
     assert sorted(one.collect()) == sorted(many.collect())
