@@ -3,52 +3,39 @@ page-to-document reduction, and the link graph a crawl would walk."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import urls
 from quarry.functions.html import first_element, html_text, strip_active
 from quarry.operators.documents import latest_by_key
+from quarry.session import checkpointed
 
 DEFAULT_MAX_DEPTH = 3
 
 
-def rules_by_domain(crawl_rules: DataFrame) -> DataFrame:
-    """(domain, rules): each domain's rules as one array in rule_no order.
-
-    Copies of a (domain, rule_no) row count once.  The table is configuration
-    sized; joins against it are planned as broadcasts by Spark's size
-    threshold, so pages are never shuffled to apply rules.
-    """
-    rules = crawl_rules.dropDuplicates(["domain", "rule_no"])
-    return rules.groupBy("domain").agg(
-        F.array_sort(F.collect_list(F.struct("rule_no", "policy", "type", "pattern"))).alias("rules"))
-
-
-def _first_match(rules: Column, p: Column) -> Column:
-    def hit(r: Column) -> Column:
-        begins = (r["type"] == "begins") & p.startswith(r["pattern"])
-        regex = (r["type"] == "regex") & F.rlike(p, F.concat(F.lit("^(?:"), r["pattern"], F.lit(r")\z")))
-        return F.coalesce(begins | regex, F.lit(False))
-
-    return F.get(F.filter(rules, hit), 0)
-
-
 def apply_rules(rows: DataFrame, host: str, path: str, crawl_rules: DataFrame) -> DataFrame:
     """Add ``allowed`` and ``rule_no`` to rows with ``host`` and ``path`` columns.
 
     The first rule of the host matching the path decides; no match or no
-    rules allows; a row without a host is never allowed.
+    rules allows; a row without a host is never allowed.  Copies of a
+    (domain, rule_no) row count once.
+
+    The rules are hand-written configuration.  They are read into one chain of
+    conditions, so that every pattern is compiled once and pages never move.
     """
-    rules = rules_by_domain(crawl_rules)
-    joined = rows.join(rules, rows[host] == rules["domain"], "left")
-    first = _first_match(F.col("rules"), F.col(path))
-    return joined.withColumn("_r", first).select(
-        *rows.columns,
-        F.when(F.col(host).isNull(), F.lit(False))
-         .when(F.col("_r").isNull(), F.lit(True))
-         .otherwise(F.col("_r.policy") == "allow").alias("allowed"),
-        F.when(F.col(host).isNotNull(), F.col("_r.rule_no")).alias("rule_no"))
+    rules = (crawl_rules.where("domain is not null and pattern is not null").dropDuplicates(["domain", "rule_no"])
+             .orderBy("domain", "rule_no").collect())
+    first = F.lit(None).cast("struct<allow:boolean,rule_no:int>")
+    for r in reversed(rules):
+        p = F.col(path)
+        hit = p.startswith(r["pattern"]) if r["type"] == "begins" else p.rlike(f"^(?:{r['pattern']})\\z")
+        if r["type"] in ("begins", "regex"):
+            verdict = F.struct(F.lit(r["policy"] == "allow").alias("allow"), F.lit(r["rule_no"]).cast("int").alias("rule_no"))
+            first = F.when((F.col(host) == r["domain"]) & hit, verdict).otherwise(first)
+    return rows.withColumn("_r", first).select(
+        *rows.columns, (F.col(host).isNotNull() & F.coalesce(F.col("_r.allow"), F.lit(True))).alias("allowed"),
+        F.col("_r.rule_no").alias("rule_no"))
 
 
 def url_rules(pages: DataFrame, crawl_rules: DataFrame) -> DataFrame:
@@ -132,8 +119,8 @@ def crawl_reachability(spark: SparkSession, current: DataFrame, seed_domains: Da
     node_set = nodes.select("node").distinct()
     links = graph_links(nodes).where(F.col("host") == F.col("src_host"))
     allowed = apply_rules(links, "host", "path", crawl_rules).where(F.col("allowed"))
-    edges = allowed.select("src", "dst").join(node_set.withColumnRenamed("node", "dst"), "dst", "left_semi").distinct()
-    edges = edges.checkpoint()
+    edges = allowed.select("src", "dst").distinct().join(node_set.withColumnRenamed("node", "dst"), "dst", "left_semi")
+    edges = checkpointed(edges)
 
     domains = seed_domains.select(
         "domain", F.coalesce(F.col("max_crawl_depth"), F.lit(DEFAULT_MAX_DEPTH)).alias("max_depth"), "seed_urls")
@@ -141,16 +128,18 @@ def crawl_reachability(spark: SparkSession, current: DataFrame, seed_domains: Da
         "domain", "max_depth",
         F.concat(urls.host(F.col("seed")), urls.node_path(urls.path(F.col("seed")))).alias("url"))
     reached = seeds.join(node_set.withColumnRenamed("node", "url"), "url", "left_semi").select(
-        "domain", "url", F.lit(0).alias("depth"), "max_depth").distinct().checkpoint()
+        "domain", "url", F.lit(0).alias("depth"), "max_depth").distinct()
+    reached = checkpointed(reached)
     levels = domains.agg(F.max("max_depth")).first()[0] or 0
     frontier = reached
     for d in range(1, levels + 1):
         step = (frontier.where(F.col("max_depth") >= d)
                 .join(edges, frontier["url"] == edges["src"])
                 .select("domain", F.col("dst").alias("url"), F.lit(d).alias("depth"), "max_depth").distinct())
-        new = step.join(reached, ["domain", "url"], "left_anti").checkpoint()
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new
+        frontier = checkpointed(step.join(reached, ["domain", "url"], "left_anti"))
+        if frontier.isEmpty():
+            break
+        reached = reached.unionByName(frontier)
     return reached.select("domain", "url", F.col("depth").cast("int").alias("depth"))
 
 

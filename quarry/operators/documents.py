@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank_strict
+from quarry.operators.running import with_running_total
 
 
 def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -58,18 +59,12 @@ def scan_page(crawl_docs: DataFrame, offset: int = 0, size: int = 10) -> DataFra
     """One page of the crawl index in a repeatable order.
 
     Rows with an id, repeats included, ordered by id, last_crawled_at and body
-    (null first); ``pos`` is the 0-based position.  Spark plans the
-    ``offset + size`` prefix as a per-partition top-n followed by a merge, so
-    no full sort is materialised.
+    (null first); ``pos`` is the 0-based position.  Rows are range-partitioned
+    and counted per partition, so a page far down costs no more than the first.
     """
-    order = [F.col("id").asc(), F.col("last_crawled_at").asc_nulls_first(), F.col("body").asc_nulls_first(),
-             F.col("url").asc_nulls_first()]
-    rows = crawl_docs.where(F.col("id").isNotNull()).select("id", "url", "last_crawled_at", "body")
-    top = rows.orderBy(*order).limit(offset + size)
-    w = Window.orderBy(*order)
-    return (top.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint"))
-            .where(F.col("pos") >= offset)
-            .select("pos", "id", "url", "last_crawled_at"))
+    rows = crawl_docs.where(F.col("id").isNotNull()).select("id", "last_crawled_at", "body", "url", F.lit(1).alias("_one"))
+    placed = with_running_total(rows, ["id", "last_crawled_at", "body", "url"], "_one", "pos")
+    return placed.where(F.col("pos").between(offset, offset + size - 1)).select("pos", "id", "url", "last_crawled_at")
 
 
 def blank_bodies(docs: DataFrame) -> DataFrame:

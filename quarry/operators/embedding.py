@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry import settings
@@ -55,14 +55,19 @@ def question_vectors(questions: DataFrame, dims: int = settings.DIMS) -> DataFra
     return questions.select("query_id", hash_vector(F.col("question"), dims).alias("vector"))
 
 
+def right_shape(v: Column, dims: int) -> Column:
+    """Whether a vector has ``dims`` elements, none of them null or NaN."""
+    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x))
+    return v.isNotNull() & (F.size(v) == dims) & ~F.coalesce(bad, F.lit(False))
+
+
 def vector_dims_check(vectors: DataFrame, key: str, column: str, dims: int) -> DataFrame:
     """Shape check: ``dims_found`` and ``ok`` (right length, no null or NaN element)."""
     v = F.col(column)
-    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x))
     return vectors.select(
         key,
         F.when(v.isNotNull(), F.size(v)).cast("int").alias("dims_found"),
-        (v.isNotNull() & (F.size(v) == dims) & ~F.coalesce(bad, F.lit(False))).alias("ok"),
+        right_shape(v, dims).alias("ok"),
     )
 
 

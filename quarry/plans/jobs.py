@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from quarry.functions.text import is_blank_strict, strict_trim
 from quarry.functions.vectors import hash_vector
 from quarry.operators import chunking, crawl, documents, embedding, generation, responses, upsert
-from quarry.operators.knn import recall_against_exact
+from quarry.operators.knn import recall_against_exact, recall_per_query
 from quarry.operators.matching import contains_any
 from quarry.operators.questions import rejected_questions, usable_questions, valid_questions as check_questions
 from quarry.plans import answer, enrich, search
-from quarry.session import fresh_dir
+from quarry.session import checkpointed, fresh_dir
 from quarry.sources import schema as schemas
 from quarry.sources.tables import read_table, spread
 from quarry.sources.versioned import publish, read_current
@@ -163,6 +163,14 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.batch_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
 
 
+def result_listing(spark: SparkSession, folder: str, debug: bool = False) -> DataFrame:
+    return search.result_listing(batch_search(spark, folder), debug)
+
+
+def hit_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return search.hit_passages(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
+
+
 def title_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.title_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
 
@@ -189,26 +197,34 @@ def approx_search_recall(spark: SparkSession, folder: str) -> DataFrame:
                                        read_table(spark, folder, "crawl_docs"))
 
 
+def _whole_vectors(spark: SparkSession, folder: str, dims: int) -> DataFrame:
+    return read_table(spark, folder, "embeddings").where(embedding.right_shape(F.col("embedding"), dims))
+
+
 def knn_dense(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
-    vectors = read_table(spark, folder, "embeddings")
-    ok = embedding.vector_dims_check(vectors, "vec_id", "embedding", dims).where("ok").select("vec_id")
-    return search.knn_vectors(spark, vectors.join(ok, "vec_id", "left_semi"), key="vec_id", column="embedding",
-                              dims=dims)
+    return search.knn_vectors(spark, _whole_vectors(spark, folder, dims), key="vec_id", column="embedding", dims=dims)
+
+
+def _approximate_and_exact(spark: SparkSession, folder: str, dims: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Approximate neighbours, and both results as (q, doc) pairs for their comparison."""
+    vectors = _whole_vectors(spark, folder, dims)
+    approx = checkpointed(search.knn_vectors(spark, vectors, key="vec_id", column="embedding", dims=dims, approximate=True))
+    exact = search.knn_vectors(spark, vectors, key="vec_id", column="embedding", dims=dims)
+    pairs = [x.select(F.col("vec_id").alias("q"), F.col("neighbour_id").alias("doc")) for x in (approx, exact)]
+    return approx, *pairs
 
 
 def knn_approx(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
-    vectors = read_table(spark, folder, "embeddings")
-    ok = embedding.vector_dims_check(vectors, "vec_id", "embedding", dims).where("ok").select("vec_id")
-    good = vectors.join(ok, "vec_id", "left_semi")
-    approx = search.knn_vectors(spark, good, key="vec_id", column="embedding", dims=dims, approximate=True)
-    exact = search.knn_vectors(spark, good, key="vec_id", column="embedding", dims=dims)
-    recall = recall_against_exact(
-        approx.select(F.col("vec_id").alias("q"), F.col("neighbour_id").alias("doc")),
-        exact.select(F.col("vec_id").alias("q"), F.col("neighbour_id").alias("doc")))
-    _side_output(spark, recall, "knn-recall")
+    approx, found, exact = _approximate_and_exact(spark, folder, dims)
+    _side_output(spark, recall_against_exact(found, exact), "knn-recall")
     return approx
 
 
+def knn_approx_recall(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
+    _, found, exact = _approximate_and_exact(spark, folder, dims)
+    return recall_per_query(found, exact).select(F.col("q").alias("vec_id"), "exact", F.col("matched").alias("found"), "recall")
+
+
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.benchmark_search(spark, read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
 
@@ -243,6 +259,12 @@ def shred_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.shred_search_responses(raw)
 
 
+def strict_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    hits, in_error = responses.strict_search_hits(read_table(spark, folder, "search_responses"))
+    _side_output(spark, in_error, "responses-in-error")
+    return hits
+
+
 def blank_filter_unicode(spark: SparkSession, folder: str) -> DataFrame:
     return responses.blank_filter_unicode(responses.shred_search_responses(read_table(spark, folder, "search_responses")))
 
@@ -293,6 +315,13 @@ def conversation_assembly(spark: SparkSession, folder: str) -> DataFrame:
     return answers
 
 
+def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    questions = read_table(spark, folder, "questions")
+    usable = usable_questions(check_questions(questions)).select("query_id", "question").join(
+        questions.select("query_id", "asked_at"), "query_id")
+    return generation.unanswered_questions(usable, read_table(spark, folder, "gen_lines"))
+
+
 def answers_with_questions(spark: SparkSession, folder: str) -> DataFrame:
     return generation.answers_with_questions(generation.stream_assembly(read_table(spark, folder, "gen_lines")),
                                              read_table(spark, folder, "questions"))
@@ -336,9 +365,9 @@ def validate_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ndjson_bulk_payload(spark: SparkSession, folder: str) -> DataFrame:
-    lines = enrich.ndjson_lines(_enriched_table(spark, folder))
-    enrich.write_ndjson(lines, fresh_dir(spark, "bulk-payload"))
-    return lines
+    enriched = _enriched_table(spark, folder)
+    enrich.write_ndjson(enriched, fresh_dir(spark, "bulk-payload"))
+    return enrich.ndjson_lines(enriched)
 
 
 def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,12 +381,16 @@ def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upserts
 
-def bulk_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step: str = "bulk-upsert") -> DataFrame:
+    """Apply all document changes; the result becomes the new version of the table folder ``index``.
+
+    ``step`` names this run: running it again changes nothing.
+    """
     changes = read_table(spark, folder, "doc_changes")
     _side_output(spark, upsert.rejected_changes(changes), "change-rejects")
     merged = upsert.bulk_upsert(_current(spark, folder, ["id", "title", "url", "body", "last_crawled_at"]), changes)
-    base = fresh_dir(spark, "crawl-index")
-    publish(spark, merged, base, step="bulk-upsert")
+    base = index or fresh_dir(spark, "crawl-index")
+    publish(spark, merged, base, step=step)
     return read_current(spark, base)
 
 
@@ -393,7 +426,8 @@ def ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_reachability(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.crawl_reachability(spark, _current(spark, folder, ["id", "url", "links", "depth"]),
+    stored = read_table(spark, folder, "site_pages").select(F.col("page_no").cast("string").alias("id"), "url", "links", F.lit(0).alias("depth"))
+    return crawl.crawl_reachability(spark, _current(spark, folder, ["id", "url", "links", "depth"]).unionByName(stored),
                                     read_table(spark, folder, "seed_domains"),
                                     read_table(spark, folder, "crawl_rules"))
 
@@ -402,3 +436,14 @@ def uncrawled_links(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.uncrawled_links(_current(spark, folder, ["id", "url", "links", "depth"]),
                                  read_table(spark, folder, "crawl_rules"))
 
+
+def crawl_to_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl the seed sites over stored pages, index and enrich what is reached, and answer every question from it."""
+    index, enriched, answers = (fresh_dir(spark, name) for name in ("site-index", "site-enriched", "site-answers"))
+    answer.crawled_documents(spark, read_table(spark, folder, "site_pages"), read_table(spark, folder, "seed_domains"),
+                             read_table(spark, folder, "crawl_rules")).write.parquet(index)
+    docs, questions = spark.read.parquet(index), read_table(spark, folder, "questions")
+    enrich.enrich(docs).write.parquet(enriched)
+    _side_output(spark, rejected_questions(check_questions(questions)), "question-rejects")
+    answer.answers_with_sources(spark, questions, docs).write.parquet(answers)
+    return spark.read.parquet(answers)

@@ -612,6 +612,11 @@ SELECT id, {_host('url')} AS host, {_node(_host('url'), _path('url'))} AS node,
 FROM ({LATEST_DOCUMENTS}) WHERE {_host('url')} IS NOT NULL
 """
 
+_SITE_NODES = f"""
+SELECT CAST(page_no AS VARCHAR) AS id, {_host('url')} AS host, {_node(_host('url'), _path('url'))} AS node, links, 0 AS depth
+FROM site_pages WHERE {_host('url')} IS NOT NULL
+"""
+
 _LINKS = f"""
 SELECT n.id AS src_id, n.depth AS src_depth,
        CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,
@@ -631,7 +636,7 @@ GROUP BY host, regexp_replace(path, '/+$', '')
 """
 
 CRAWL_REACHABILITY = f"""
-WITH RECURSIVE nodes AS ({_NODES}),
+WITH RECURSIVE nodes AS ({_NODES} UNION ALL BY NAME {_SITE_NODES}),
 links AS (
   SELECT row_number() OVER () AS k, n.node AS src, n.host AS src_host,
          CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,

@@ -51,6 +51,12 @@ def test_pages_to_documents(spark):
     assert got == {1: ("Café & more", "One <b> twoé. Three four."), 2: (None, None)}
 
 
+def test_comment_marks_inside_scripts_are_no_comments(spark):
+    page = '<title>t</title><script>a = "<!--"</script><article>kept</article><!-- <script> --><p>x</p><!-- </script> -->'
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert [(r.title, r.body) for r in crawl.pages_to_documents(pages).collect()] == [("t", "kept")]
+
+
 def test_ingest_keeps_latest_allowed_fetch(spark):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     pages = spark.createDataFrame([
@@ -94,6 +100,7 @@ def test_reachability_equals_reference_sql_with_seeds_from_the_index(spark, sf00
     docs = spark.read.parquet(f"{sf001}/crawl_docs.parquet")
     rules = spark.read.parquet(f"{sf001}/crawl_rules.parquet")
     docs.write.parquet(f"{folder}/crawl_docs.parquet")
+    spark.read.parquet(f"{sf001}/site_pages.parquet").write.parquet(f"{folder}/site_pages.parquet")
     rules.write.parquet(f"{folder}/crawl_rules.parquet")
     seeds = (spark.read.parquet(f"{sf001}/seed_domains.parquet").alias("s")
              .join(docs.where(F.col("url_path").startswith("/proposals") | F.col("url_path").startswith("/docs")
@@ -115,9 +122,13 @@ def _python_page_text(html_text, name):
     import html
     import re
 
-    doc = re.sub(r"(?s)<!--.*?-->", "", html_text)
-    doc = re.sub(r"(?is)<script\b[^>]*>.*?</script\s*>", "", doc)
-    doc = re.sub(r"(?is)<style\b[^>]*>.*?</style\s*>", "", doc)
+    ends = {"<!--": r"-->", "<script": r"(?i)</script\s*>", "<style": r"(?i)</style\s*>"}
+    doc, at = "", 0
+    while begin := re.compile(r"(?i)<!--|<script\b|<style\b").search(html_text, at):
+        end = re.compile(ends[begin.group().lower()]).search(html_text, begin.end())
+        doc += html_text[at : begin.start() if end else begin.end()]
+        at = end.end() if end else begin.end()
+    doc += html_text[at:]
     m = re.search(rf"(?is)<{name}\b[^>]*>(.*?)</{name}\s*>", doc)
     if m is None:
         return None
