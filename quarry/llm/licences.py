@@ -88,7 +88,7 @@ def _scanned(templates: tuple[Template, ...], idf: dict[int, float]):
                         here = at - place + k
                         inside = (here >= rows[row]) & (here < rows[row + 1])
                         agreed += weight[k] * (inside & (text[np.where(inside, here, 0)] == word))
-                    hits += zip(row + piece.first, [number] * len(at), at - rows[row], agreed / weight.sum(), strict=True)
+                    hits += zip(row + piece.first, [number] * len(at), at - rows[row], np.minimum(agreed / weight.sum(), 1), strict=True)
             by_row = [[] for _ in range(len(batch))]
             for row, number, at, score in sorted(hits):
                 by_row[row].append({"label": templates[number].label, "phrase": templates[number].phrase, "word": int(at), "score": float(score)})

@@ -28,8 +28,9 @@ def source_targets(sizes: DataFrame, share: float, repeats: int, weights: tuple[
     ranked = sources.withColumn("cut_at", F.col("most") / F.col("weight"))
     ahead = Window.orderBy("cut_at", "source_key").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
-    level = ((F.sum("source_size").over(whole) * share - F.coalesce(F.sum("most").over(ahead), F.lit(0.0)))
-             / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(ahead), F.lit(0.0))))
+    level = F.try_divide(
+        F.sum("source_size").over(whole) * share - F.coalesce(F.sum("most").over(ahead), F.lit(0.0)),
+        (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(ahead), F.lit(0.0))))
     ranked = ranked.withColumn("level", level)
     uncut = F.when(F.col("level") <= F.col("cut_at"), F.struct("cut_at", "source_key", "level"))
     return (ranked.withColumn("level", F.min(uncut).over(whole)["level"])
@@ -63,7 +64,7 @@ def mixed(docs: DataFrame, share: float = 1.5, repeats: int = 2, seed: int = 0)
     targets = source_targets(sizes, share, repeats)
     queued = with_running_total(sizes, ["shuffle", "doc_id", "size"], "size", "ahead", by="source_key")
     queued = checkpointed(queued.join(targets, "source_key"))
-    finish = [(F.lit(k) * F.col("source_size") + F.col("ahead") + F.col("size")) / F.col("target") for k in range(repeats)]
+    finish = [F.try_divide(F.lit(k) * F.col("source_size") + F.col("ahead") + F.col("size"), F.col("target")) for k in range(repeats)]
     timed = queued.where("size > 0 and target > 0").select("size", "doc_id", F.explode(F.array(*finish)).alias("finish"))
     budget = targets.agg(F.sum("target").alias("budget"))
     cut = (with_running_total(timed, ["finish", "doc_id", "size"], "size", "before").join(F.broadcast(budget))  # one row
