@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import PUNCTUATION, STEP, mixed, pieces, words
+from quarry.llm.tokens import BYTE, FOLD, PUNCTUATION, STEP, Words, mixed, pieces, words
 
 #: Features are hashed into this many weights.
 WEIGHTS = 1 << 18
 #: Rated documents used for fitting, at most: a random choice that fits one task.
-SAMPLE = 20_000
+SAMPLE = 10_000
+#: Bytes that make up the beginning of a word.
+HEADS = (4, 6)
 
 
 class Model(NamedTuple):
@@ -25,20 +27,31 @@ class Model(NamedTuple):
     cuts: np.ndarray
 
 
+def _heads(data: np.ndarray, found: Words, n: int) -> np.ndarray:
+    """A hash of the first ``n`` bytes of each word, or of a shorter word."""
+    out = np.full(len(found.start), n, np.uint64)
+    for k in range(n):
+        at = found.start + k
+        out = np.where(at < found.end, out * STEP + BYTE[FOLD[data[np.minimum(at, len(data) - 1)]]], out)
+    return mixed(out)
+
+
 def features(texts: pa.Array):
     """The hashed features of each text.
 
-    A word, the characters between two words, and a word said twice in a row
-    each give one feature for every doubling of their count in the text.
+    A word, how it begins (so that inflected forms share a feature), the
+    characters between two words, and a word said twice in a row each give one
+    feature for every doubling of their count in the text.
     """
     for piece in pieces(texts):
         found = words(piece, PUNCTUATION, fold=True)
         gaps = words(piece, ~PUNCTUATION, fold=False)
+        heads = [_heads(piece.data, found, n) for n in HEADS]
         twice = found.hash[1:] == found.hash[:-1]
         for k in range(len(found.rows) - 1):
             a, b = found.rows[k : k + 2]
             kinds, counts = np.unique(np.concatenate([
-                found.hash[a:b], mixed(gaps.hash[gaps.rows[k] : gaps.rows[k + 1]] + STEP),
+                found.hash[a:b], *(h[a:b] for h in heads), mixed(gaps.hash[gaps.rows[k] : gaps.rows[k + 1]] + STEP),
                 np.full(int(twice[a : max(a, b - 1)].sum()), STEP)]), return_counts=True)
             doublings = np.log2(counts).astype(np.uint64)
             yield np.concatenate([mixed(kinds[doublings >= n] + np.uint64(n)) for n in range(int(doublings.max(initial=0)) + 1)]) % np.uint64(WEIGHTS)
@@ -48,32 +61,42 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fitted(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 150, rate: float = 0.05, decay: float = 1e-6) -> Model:
-    """Maximum likelihood by gradient descent with per-weight steps (Adam)."""
-    at = np.concatenate(rows).astype(np.int64)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    shares = np.cumsum(np.bincount(grades, minlength=n_grades)[:-1] + 1) / (len(grades) + n_grades)
-    cuts = np.log(shares / (1 - shares))
-    gaps = np.log(np.maximum(np.diff(cuts), 1e-3))  # in logs, so that thresholds stay in order
-    values = np.concatenate([np.zeros(WEIGHTS), cuts[:1], gaps])
-    speed, size = np.zeros_like(values), np.zeros_like(values)
-    known = np.arange(len(grades))
-    for step in range(1, steps + 1):
-        cuts = values[WEIGHTS] + np.concatenate([[0], np.cumsum(np.exp(values[WEIGHTS + 1 :]))])
-        score = np.bincount(row, values[at], len(rows))
-        below = np.column_stack([np.zeros(len(rows)), _sigmoid(cuts - score[:, None]), np.ones(len(rows))])
-        slope = below * (1 - below)
-        upper, lower = slope[known, grades + 1], slope[known, grades]
-        p = np.maximum(below[known, grades + 1] - below[known, grades], 1e-12)
-        by_score = (upper - lower) / p
-        by_cut = np.array([(np.where(grades == k, upper, 0) / p - np.where(grades == k + 1, lower, 0) / p).sum() for k in range(n_grades - 1)])
-        slopes = np.concatenate([np.bincount(at, by_score[row], WEIGHTS), [-by_cut.sum()],
-                                 [-by_cut[k + 1 :].sum() * np.exp(values[WEIGHTS + 1 + k]) for k in range(n_grades - 2)]]) / len(rows)
-        slopes[:WEIGHTS] += decay * values[:WEIGHTS]
-        speed = 0.9 * speed + 0.1 * slopes
-        size = 0.99 * size + 0.01 * slopes**2
-        values -= rate * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
-    return Model(values[:WEIGHTS].astype(np.float32), values[WEIGHTS] + np.concatenate([[0], np.cumsum(np.exp(values[WEIGHTS + 1 :]))]))
+def fitted(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 100, decay: float = 1e-4) -> Model:
+    """Penalised maximum likelihood by accelerated gradient descent.
+
+    Features are scaled by how far the mean grade of texts that have them is
+    from the mean of all, in standard errors.  Words that a few texts have by
+    chance then hardly count, and far fewer ratings are needed.
+    """
+    n, known = len(rows), np.arange(len(rows))
+    at, row = np.concatenate(rows).astype(np.int64), np.repeat(known, [len(r) for r in rows])
+    spread = (grades - grades.mean()) / max(grades.std(), 1e-9)
+    scale = np.abs(np.bincount(at, spread[row], WEIGHTS)) / np.sqrt(np.maximum(np.bincount(at, minlength=WEIGHTS), 1))
+    scale /= max(np.sqrt((scale[at] ** 2).sum() / n), 1e-9)
+    scores = lambda w: np.bincount(row, (w * scale)[at], n)
+    back = lambda u: np.bincount(at, u[row], WEIGHTS) * scale
+
+    steepest, size = np.random.default_rng(0).standard_normal(WEIGHTS), 1.0
+    for _ in range(8):  # the largest curvature sets the step
+        steepest = back(scores(steepest))
+        size = max(float(np.linalg.norm(steepest)), 1e-9)
+        steepest /= size
+    step = 1 / (size / n / 2 + decay)
+
+    shares = np.cumsum(np.bincount(grades, minlength=n_grades)[:-1] + 1) / (n + n_grades)
+    weights, cuts, pace = np.zeros(WEIGHTS), np.log(shares / (1 - shares)), 1.0
+    ahead, cuts_ahead = weights, cuts
+    for _ in range(steps):
+        below = np.column_stack([np.zeros(n), _sigmoid(cuts_ahead - scores(ahead)[:, None]), np.ones(n)])
+        slope, p = below * (1 - below), np.maximum(below[known, grades + 1] - below[known, grades], 1e-12)
+        upper, lower = slope[known, grades + 1] / p, slope[known, grades] / p
+        new = ahead - step * (back(upper - lower) / n + decay * ahead)
+        rise = np.array([np.where(grades == k, upper, 0).mean() - np.where(grades == k + 1, lower, 0).mean() for k in range(n_grades - 1)])
+        new_cuts, new_pace = np.sort(cuts_ahead + rise), (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        onward = (pace - 1) / new_pace
+        ahead, cuts_ahead = new + onward * (new - weights), np.sort(new_cuts + onward * (new_cuts - cuts))
+        weights, cuts, pace = new, new_cuts, new_pace
+    return Model((weights * scale).astype(np.float32), cuts)
 
 
 def fit(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = SAMPLE) -> Model:
