@@ -47,65 +47,80 @@ def _passages(spark, folder):
 # ---------------------------------------------------------------- documents and chunks
 
 def latest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every crawled document."""
     return _current(spark, folder)
 
 
 def scan_page(spark: SparkSession, folder: str, offset: int = 0, size: int = 10) -> DataFrame:
+    """One page of the crawl index in a repeatable order."""
     return documents.scan_page(read_table(spark, folder, "crawl_docs"), offset, size)
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current body as sentences, in order."""
     return chunking.split_sentences(_current(spark, folder, ["id", "body"])).select(
         "id", F.col("sentence_no").cast("int"), "sentence")
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every sentence, as the passage limit counts them."""
     return chunking.word_counts(split_sentences(spark, folder))
 
 
 def passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bodies packed into passages of at most 300 words."""
     return _passages(spark, folder)
 
 
 def nested_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's passages as one ordered list."""
     return chunking.nested_chunks(_current(spark, folder, ["id", "body"]))
 
 
 def passage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages and words per current document."""
     return chunking.passage_counts(_current(spark, folder, ["id", "url", "body"]))
 
 
 def oversize_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages over the limit because one sentence is."""
     return chunking.oversize_passages(_current(spark, folder, ["id", "url", "body"]))
 
 
 def blank_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each current document has a title and a body."""
     return documents.blank_bodies(_current(spark, folder, ["id", "title", "body"]))
 
 
 def host_passage_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, passages and words per host, to size enrichment work."""
     return chunking.host_passage_stats(_current(spark, folder, ["url_host", "body"]))
 
 
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many passages repeat, and so need embedding once only."""
     return chunking.distinct_passages(_passages(spark, folder))
 
 
 def enrich_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals that the enrichment job reports."""
     return enrich.enrich_progress(read_table(spark, folder, "crawl_docs"))
 
 
 # ---------------------------------------------------------------- schema
 
 def read_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl index schema as rows."""
     return schemas.read_schema(spark, read_table(spark, folder, "crawl_docs"))
 
 
 def merge_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The index mapping with the fields that enrichment adds."""
     return schemas.merge_schema(read_table(spark, folder, "index_mappings"))
 
 
 def create_enriched_target(spark: SparkSession, folder: str) -> DataFrame:
+    """An empty enriched table; refuses to touch one that exists."""
     target = fresh_dir(spark, "enriched-target")
     return schemas.create_enriched_target(spark, read_table(spark, folder, "crawl_docs").schema, target)
 
@@ -113,39 +128,47 @@ def create_enriched_target(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- embeddings
 
 def hash_embed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage encoded by the built-in encoder, as sparse rows."""
     return embedding.hash_embed(_passages(spark, folder), ["id", "chunk_no"], "passage")
 
 
 def title_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector for each title that is not blank."""
     return embedding.title_embedding(_current(spark, folder, ["id", "title"]))
 
 
 def passage_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector for each passage; equal passages are encoded once."""
     return embedding.passage_embedding(_passages(spark, folder)).select("id", "chunk_no", "vector")
 
 
 def passage_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per passage with its document's fields and its vector."""
     rows = chunking.passages(_current(spark, folder, ["id", "title", "url", "body"]), keep=("title", "url"))
     return rows.select("id", "chunk_no", "title", "url", "passage",
                        hash_vector(F.col("passage")).alias("vector"))
 
 
 def question_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector for each valid question."""
     qs = usable_questions(check_questions(read_table(spark, folder, "questions")))
     return embedding.question_vectors(qs)
 
 
 def vector_dims_check(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
+    """Which shared vectors have the right shape; others are also written apart."""
     checked = embedding.vector_dims_check(read_table(spark, folder, "embeddings"), "vec_id", "embedding", dims)
     _side_output(spark, checked.where(~F.col("ok")), "vector-rejects")
     return checked
 
 
 def embedding_request_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The request that an embedding model gets for each passage."""
     return embedding.embedding_request_json(_passages(spark, folder))
 
 
 def decode_embedding_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors from recorded model responses, with a reason for each reject."""
     decoded = embedding.decode_embedding_responses(read_table(spark, folder, "embed_responses"))
     _side_output(spark, decoded.where(~F.col("valid")), "embedding-rejects")
     return decoded
@@ -154,38 +177,46 @@ def decode_embedding_responses(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- questions and search
 
 def valid_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions trimmed and checked; unusable ones are also written apart."""
     checked = check_questions(read_table(spark, folder, "questions"))
     _side_output(spark, rejected_questions(checked), "question-rejects")
     return checked
 
 
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 3 current documents for every valid question."""
     return search.batch_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
 
 
 def result_listing(spark: SparkSession, folder: str, debug: bool = False) -> DataFrame:
+    """Search results as a user sees them; bodies only with ``debug``."""
     return search.result_listing(batch_search(spark, folder), debug)
 
 
 def hit_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passage that made each hit match."""
     return search.hit_passages(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
 
 
 def title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 3 documents for every valid question by title."""
     return search.title_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
 
 
 def filtered_search(spark: SparkSession, folder: str, host: str = "proposals.example.org") -> DataFrame:
+    """The batch search within one host."""
     return search.batch_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"),
                                doc_filter=F.col("url_host") == host, filter_columns=("url_host",))
 
 
 def parent_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question and document that match at all, with the best passage."""
     return search.parent_collapse(spark, read_table(spark, folder, "questions"),
                                   read_table(spark, folder, "crawl_docs"))
 
 
 def approx_batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch search by shortlist; its recall is written apart."""
     hits, recall = search.approx_batch_search(spark, read_table(spark, folder, "questions"),
                                               read_table(spark, folder, "crawl_docs"), with_recall=True)
     _side_output(spark, recall, "approx-search-recall")
@@ -193,6 +224,7 @@ def approx_batch_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_search_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question, how many exact hits the shortlist search finds."""
     return search.approx_search_recall(spark, read_table(spark, folder, "questions"),
                                        read_table(spark, folder, "crawl_docs"))
 
@@ -202,6 +234,7 @@ def _whole_vectors(spark: SparkSession, folder: str, dims: int) -> DataFrame:
 
 
 def knn_dense(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
+    """The 3 most similar other vectors of each shared vector."""
     return search.knn_vectors(spark, _whole_vectors(spark, folder, dims), key="vec_id", column="embedding", dims=dims)
 
 
@@ -215,27 +248,32 @@ def _approximate_and_exact(spark: SparkSession, folder: str, dims: int) -> tuple
 
 
 def knn_approx(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
+    """The same by shortlist; its recall is written apart."""
     approx, found, exact = _approximate_and_exact(spark, folder, dims)
     _side_output(spark, recall_against_exact(found, exact), "knn-recall")
     return approx
 
 
 def knn_approx_recall(spark: SparkSession, folder: str, dims: int = 64) -> DataFrame:
+    """Per vector, how many of its nearest neighbours the shortlist search finds."""
     _, found, exact = _approximate_and_exact(spark, folder, dims)
     return recall_per_query(found, exact).select(F.col("q").alias("vec_id"), "exact", F.col("matched").alias("found"), "recall")
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 3 shared documents for each benchmark item."""
     return search.benchmark_search(spark, read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
 
 
 def quality_filtered_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark search among good documents only."""
     good = search.good_documents(read_table(spark, folder, "labels"))
     return search.benchmark_search(spark, read_table(spark, folder, "benchmark"),
                                    read_table(spark, folder, "documents"), doc_filter=good)
 
 
 def benchmark_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether search finds the documents that hold a benchmark item."""
     bench = read_table(spark, folder, "benchmark")
     docs = spread(read_table(spark, folder, "documents"), "doc_id")
     items = bench.select("item_id", F.when(~is_blank_strict(F.col("text")), strict_trim(F.col("text"))).alias("t"))
@@ -254,22 +292,26 @@ def benchmark_recall(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- responses and answers
 
 def shred_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved search responses as hit rows; broken ones are written apart."""
     raw = read_table(spark, folder, "search_responses")
     _side_output(spark, responses.quarantined_responses(raw), "response-quarantine")
     return responses.shred_search_responses(raw)
 
 
 def strict_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit rows of those saved responses whose hits all have a title and a url."""
     hits, in_error = responses.strict_search_hits(read_table(spark, folder, "search_responses"))
     _side_output(spark, in_error, "responses-in-error")
     return hits
 
 
 def blank_filter_unicode(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hit bodies are blank and so left out of a context."""
     return responses.blank_filter_unicode(responses.shred_search_responses(read_table(spark, folder, "search_responses")))
 
 
 def context_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved response's bodies joined into a context."""
     return responses.context_assembly(read_table(spark, folder, "search_responses"))
 
 
@@ -279,14 +321,17 @@ def _prompts(spark, folder):
 
 
 def prompt_template(spark: SparkSession, folder: str) -> DataFrame:
+    """The grounded prompt of each saved response."""
     return _prompts(spark, folder)
 
 
 def generation_request_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The request that a generating model gets for each prompt."""
     return _prompts(spark, folder).select("response_id", generation.generation_request(F.col("prompt")).alias("request"))
 
 
 def extractive_answer(spark: SparkSession, folder: str) -> DataFrame:
+    """The built-in answer to each saved response."""
     ctx = context_assembly(spark, folder)
     qs = usable_questions(check_questions(read_table(spark, folder, "questions")))
     joined = ctx.join(qs, "query_id")
@@ -295,6 +340,7 @@ def extractive_answer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved hits with their documents' current fields."""
     hits = responses.shred_search_responses(read_table(spark, folder, "search_responses"))
     raw = read_table(spark, folder, "crawl_docs")
     ids = hits.select("id").distinct()
@@ -303,12 +349,14 @@ def refresh_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers put together from recorded model output."""
     answers, quarantined = generation.stream_assembly(read_table(spark, folder, "gen_lines"), with_quarantine=True)
     _side_output(spark, quarantined, "stream-quarantine")
     return answers
 
 
 def conversation_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations put together from their turns."""
     answers, quarantined = generation.conversation_assembly(read_table(spark, folder, "conversations"),
                                                             with_quarantine=True)
     _side_output(spark, quarantined, "conversation-quarantine")
@@ -316,6 +364,7 @@ def conversation_assembly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid questions without a complete recorded answer, to be run again."""
     questions = read_table(spark, folder, "questions")
     usable = usable_questions(check_questions(questions)).select("query_id", "question").join(
         questions.select("query_id", "asked_at"), "query_id")
@@ -323,11 +372,13 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answers_with_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded answers beside their questions."""
     return generation.answers_with_questions(generation.stream_assembly(read_table(spark, folder, "gen_lines")),
                                              read_table(spark, folder, "questions"))
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Context, prompt and answer for every valid question, written as a table."""
     answers, rejected = answer.answer_questions(spark, read_table(spark, folder, "questions"),
                                                 read_table(spark, folder, "crawl_docs"))
     _side_output(spark, rejected, "answer-rejects")
@@ -347,15 +398,16 @@ def _enriched_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_documents(spark: SparkSession, folder: str) -> DataFrame:
-    merged = schemas.merge_schema(read_table(spark, folder, "index_mappings"))
-    fields = {r[0] for r in merged.select("field").collect()}
-    missing = {"title_embedding", "body_chunks"} - fields
-    if missing:
-        raise ValueError(f"merged mapping lacks {sorted(missing)}")
+    """The enriched document table, after a check of its target against the merged mapping."""
+    merged = {r[0] for r in schemas.merge_schema(read_table(spark, folder, "index_mappings")).select("field").collect()}
+    columns = {f.name for f in schemas.enriched_schema(read_table(spark, folder, "crawl_docs").schema).fields}
+    if merged != columns:
+        raise ValueError(f"the merged mapping and the enriched table differ in {sorted(merged ^ columns)}")
     return _enriched_table(spark, folder)
 
 
 def validate_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """A check of every enriched document."""
     checked = enrich.validate_enriched(_enriched_table(spark, folder))
     path = fresh_dir(spark, "validated")
     checked.write.parquet(path)
@@ -365,12 +417,14 @@ def validate_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ndjson_bulk_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table as lines for a bulk index request."""
     enriched = _enriched_table(spark, folder)
     enrich.write_ndjson(enriched, fresh_dir(spark, "bulk-payload"))
     return enrich.ndjson_lines(enriched)
 
 
 def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment job over the shared documents."""
     docs = search.shared_documents(read_table(spark, folder, "documents"))
     out = enrich.enrich(docs.withColumn("title", F.lit(None).cast("string")))
     out = out.select("id", "body", "lang", "source", "n_chars", "title_embedding", "body_chunks")
@@ -395,10 +449,12 @@ def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step
 
 
 def stale_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that arrive after a newer version is known."""
     return upsert.stale_changes(_current(spark, folder, ["id", "last_crawled_at"]), read_table(spark, folder, "doc_changes"))
 
 
 def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates, inserts and rejects per batch of changes."""
     return upsert.upsert_batch_report(_current(spark, folder, ["id", "last_crawled_at"]),
                                       read_table(spark, folder, "doc_changes"))
 
@@ -406,18 +462,22 @@ def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- crawl
 
 def url_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fetched pages the crawl rules allow."""
     return crawl.url_rules(read_table(spark, folder, "crawl_pages"), read_table(spark, folder, "crawl_rules"))
 
 
 def seed_domain_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched pages of the configured domains."""
     return crawl.seed_domain_filter(read_table(spark, folder, "crawl_pages"), read_table(spark, folder, "seed_domains"))
 
 
 def pages_to_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and plain text of every fetched page."""
     return crawl.pages_to_documents(read_table(spark, folder, "crawl_pages"))
 
 
 def ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched pages as crawl-index documents, written as a table."""
     docs = crawl.ingest_crawl(read_table(spark, folder, "crawl_pages"), read_table(spark, folder, "crawl_rules"),
                               read_table(spark, folder, "seed_domains"))
     target = fresh_dir(spark, "ingested")
@@ -426,6 +486,7 @@ def ingest_crawl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that a crawl from the seed urls reaches, over indexed and stored pages."""
     stored = read_table(spark, folder, "site_pages").select(F.col("page_no").cast("string").alias("id"), "url", "links", F.lit(0).alias("depth"))
     return crawl.crawl_reachability(spark, _current(spark, folder, ["id", "url", "links", "depth"]).unionByName(stored),
                                     read_table(spark, folder, "seed_domains"),
@@ -433,6 +494,7 @@ def crawl_reachability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uncrawled_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed links that lead to no document yet."""
     return crawl.uncrawled_links(_current(spark, folder, ["id", "url", "links", "depth"]),
                                  read_table(spark, folder, "crawl_rules"))
 
