@@ -16,6 +16,8 @@ from quarry.llm.tokens import grams, mixed, sliding_min
 
 #: Bytes of a window's own hash that go with its core.
 CODE = 5
+#: Windows of a bucket that are compared at a time.
+TOGETHER = 1_000_000
 PATHS = pa.schema([("bucket", pa.int64()), ("asked", pa.int32()), ("paths", pa.binary()), ("codes", pa.binary())])
 PATHS_DDL = "bucket long, asked int, paths binary, codes binary"
 
@@ -30,8 +32,9 @@ def paths(hashes: np.ndarray, rows: np.ndarray, window: int, core: int) -> tuple
     return least[first], whole[first], np.diff(np.append(first, len(whole))), grams(hashes, window)[whole]
 
 
-def buckets_of(core: np.ndarray, buckets: int) -> np.ndarray:
-    return (core // np.uint64(2**64 // buckets + 1)).astype(np.int64)
+def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Even shares of the range of hashes, in its order."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def by_bucket(bucket: np.ndarray) -> Iterator[np.ndarray]:
@@ -87,17 +90,23 @@ def repeated(table: pa.Table, window: int, within: bool) -> tuple[np.ndarray, np
         codes.append(np.frombuffer(code, np.uint8))
     core, codes = np.concatenate(cores), np.concatenate(codes).reshape(-1, CODE)
     (doc, start, count), known = (map(np.concatenate, zip(*x, strict=True)) for x in (asked_paths, known_paths))
-    path = np.repeat(np.arange(len(core)), count)
-    place = start[path] + np.arange(len(path)) - np.repeat(np.cumsum(count) - count, count)
-    doc = doc[path]
-    code = np.zeros((len(path), 8), np.uint8)
-    code[:, :CODE] = codes
-    rows, first = firsts(mixed(core)[path] ^ code.view(np.uint64).ravel(), doc, place)
-    hit = np.zeros(len(path), bool)
-    hit[rows] = (doc[rows] > doc[first]) | (within & (rows != first))
-    at = np.flatnonzero(hit)
-    apart = np.append(True, (np.diff(at) > 1) | (np.diff(path[at]) > 0))[: len(at) + 1] if len(at) else np.zeros(0, bool)
-    begin, end = at[apart], at[np.append(apart[1:], True)[: len(at)]]
+    ends, hit = np.cumsum(count), np.zeros(len(codes), bool)
+    parts = len(codes) // TOGETHER + 1
+    share = (codes[:, 0].astype(np.uint16) << 8 | codes[:, 1]) % parts
+    for part in range(parts):  # equal windows have equal codes, so parts can be compared one by one
+        chosen = np.flatnonzero(share == part)
+        path = np.searchsorted(ends, chosen, "right")
+        place = start[path] + chosen - (ends - count)[path]
+        code = np.zeros((len(chosen), 8), np.uint8)
+        code[:, :CODE] = codes[chosen]
+        rows, first = firsts(mixed(core)[path] ^ code.view(np.uint64).ravel(), doc[path], place)
+        hit[chosen[rows]] = (doc[path[rows]] > doc[path[first]]) | (within & (rows != first))
+    starts = np.zeros(len(codes) + 1, bool)
+    starts[ends - count] = True
+    begin = np.flatnonzero(hit & (starts[:-1] | ~np.append(False, hit[:-1])))
+    end = np.flatnonzero(hit & (starts[1:] | ~np.append(hit[1:], False)))
+    path = np.searchsorted(ends, begin, "right")
+    begin, end = (start[path] + at - (ends - count)[path] for at in (begin, end))
     known_doc, known_start, known_count = known
-    return (np.concatenate([doc[begin], known_doc]), np.concatenate([place[begin], known_start]),
-            np.concatenate([place[end], known_start + known_count - 1]) + window)
+    return (np.concatenate([doc[path], known_doc]), np.concatenate([begin, known_start]),
+            np.concatenate([end, known_start + known_count - 1]) + window)

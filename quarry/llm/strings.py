@@ -14,7 +14,7 @@ from quarry.session import checkpointed
 #: Bytes of a window's core.
 CORE = 20
 #: Bytes of text for each bucket of cores, and for each block of documents that is looked through together.
-BUCKET, BLOCK = 2 << 20, 32 << 20
+BUCKET, BLOCK = 2 << 20, 16 << 20
 #: A span of a document: its number, first byte and end.
 SPAN = np.dtype([("id", np.int64), ("first", np.int32), ("last", np.int32)])
 
@@ -54,6 +54,10 @@ def _spans(table: pa.Table, column: str) -> np.ndarray:
     return spans[np.argsort(spans, order=["id", "first"])]
 
 
+#: Bytes of text worked on at once.
+PIECE = 1 << 19
+
+
 def _string_paths(piece: Piece, window: int) -> tuple[np.ndarray, ...]:
     core, start, count, codes = paths(BYTE[piece.data], piece.offsets, window, CORE)
     row = np.searchsorted(piece.offsets, start, "right") - 1
@@ -76,7 +80,7 @@ def _outlines(window: int, buckets: int):
     def run(batches):
         for batch in batches:
             ids, known = _ids(batch), batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
-            for piece in pieces(batch.column("text")):
+            for piece in pieces(batch.column("text"), PIECE):
                 core, row, start, count, codes = _string_paths(piece, window)
                 row += piece.first
                 if not known[row].any():
@@ -132,7 +136,7 @@ def _opened(window: int, buckets: int):
         for batch in _unpacked(docs) if len(spans) else ():
             batch = batch.filter(pa.array(np.isin(_ids(batch), spans["id"])))
             ids = _ids(batch)
-            for piece in pieces(batch.column("text")):
+            for piece in pieces(batch.column("text"), PIECE):
                 core, row, start, count, codes = _string_paths(piece, window)
                 doc = ids[piece.first + row]
                 use = np.isin(mixed(doc.astype(np.uint64)) + start.astype(np.uint64), wanted)

@@ -1,6 +1,9 @@
 from made_up import documents, empty, table, tokens
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.llm import repeats
 from quarry.llm.passages import without_repeated_passages
 from quarry.llm.strings import without_repeated_strings
 
@@ -45,3 +48,16 @@ def test_rows_without_id_and_empty_tables(spark):
     assert sorted(r.n_removed for r in without_repeated_passages(docs).collect()) == [0, 0, 0, 40, 40]
     assert sorted(len(r.kept) for r in without_repeated_strings(docs).where("doc_id is null or doc_id = 1").collect()) == [len(text)] * 3
     assert without_repeated_passages(empty(spark)).count() == without_repeated_strings(empty(spark)).count() == 0
+
+
+def test_large_buckets_are_compared_in_parts(monkeypatch):
+    r = np.random.default_rng(4)
+    texts = np.concatenate([r.integers(0, 3, 400), np.tile(r.integers(0, 9, 40), 10)]).astype(np.uint64)
+    rows = np.arange(0, len(texts) + 1, 50)
+    core, start, count, codes = repeats.paths(texts, rows, window=9, core=3)
+    doc = np.searchsorted(rows, start, "right") - 1
+    table = pa.Table.from_batches([repeats.packed(core, doc, start - rows[doc], count, codes, 1)])
+    whole = [sorted(zip(*(x.tolist() for x in repeats.repeated(table, 9, within)), strict=True)) for within in (False, True)]
+    monkeypatch.setattr(repeats, "TOGETHER", 20)
+    parts = [sorted(zip(*(x.tolist() for x in repeats.repeated(table, 9, within)), strict=True)) for within in (False, True)]
+    assert parts == whole and len(whole[0]) > 5
