@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.blocks import GATHERED, gathered, unpacked
 from quarry.llm.repeats import PATHS_DDL, by_bucket, buckets_of, firsts, packed, paths, repeated
 from quarry.llm.tokens import BYTE, Piece, mixed, pieces
 from quarry.session import checkpointed
@@ -23,30 +24,9 @@ def _blocks(ids: np.ndarray, blocks: int) -> np.ndarray:
     return (mixed(ids.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
 
 
-def _ids(table: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Document numbers; a missing one reads as 0, and ``known`` tells it apart."""
-    return table.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False) if isinstance(table, pa.RecordBatch) else table.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy()
-
-
-def _gathered(blocks: int):
-    """Documents packed by block: large runs of text compress far better on their way than single texts."""
-    def run(batches):
-        for batch in batches:
-            out = {"block": [], "docs": []}
-            block = _blocks(_ids(batch), blocks)
-            for rows in by_bucket(block):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
-                    writer.write_batch(batch.take(pa.array(rows)))
-                out["block"].append(int(block[rows[0]]))
-                out["docs"].append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_pydict(out, pa.schema([("block", pa.int64()), ("docs", pa.binary())]))
-    return run
-
-
-def _unpacked(table: pa.Table):
-    for docs in table.column("docs"):
-        yield from pa.ipc.open_stream(docs.as_buffer())
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    """Document numbers; a missing one reads as 0."""
+    return batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
 
 
 def _spans(table: pa.Table, column: str) -> np.ndarray:
@@ -133,7 +113,7 @@ def _opened(window: int, buckets: int):
         spans = _spans(found, "open")
         wanted = mixed(spans["id"].astype(np.uint64)) + spans["first"].astype(np.uint64)
         out = []
-        for batch in _unpacked(docs) if len(spans) else ():
+        for batch in unpacked(docs) if len(spans) else ():
             batch = batch.filter(pa.array(np.isin(_ids(batch), spans["id"])))
             ids = _ids(batch)
             for piece in pieces(batch.column("text"), PIECE):
@@ -162,7 +142,7 @@ def _compared(window: int, blocks: int):
 def _kept(docs: pa.Table, found: pa.Table) -> pa.Table:
     spans = _spans(found, "known")
     out = {"doc_id": [], "n_bytes": [], "spans": [], "kept": []}
-    for batch in _unpacked(docs):
+    for batch in unpacked(docs):
         ids, known = _ids(batch), batch.column("doc_id").is_valid().to_pylist()
         begin, end = np.searchsorted(spans["id"], ids), np.searchsorted(spans["id"], ids, "right")
         for doc_id, text, has_id, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), known, begin, end, strict=True):
@@ -203,11 +183,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, blocks = size // BUCKET + 1, size // BLOCK + 1
-    gathered = texts.mapInArrow(_gathered(blocks), "block long, docs binary").groupBy("block")
+    by_block = texts.mapInArrow(gathered(lambda batch: _blocks(_ids(batch), blocks)), GATHERED).groupBy("block")
     found = checkpointed(texts.mapInArrow(_outlines(window, buckets), "bucket long, paths binary")
                          .groupBy("bucket").applyInArrow(_sorted_out(window, blocks), "block long, known binary, open binary"))
-    more = (gathered.cogroup(found.select("block", "open").groupBy("block")).applyInArrow(_opened(window, buckets), PATHS_DDL)
+    more = (by_block.cogroup(found.select("block", "open").groupBy("block")).applyInArrow(_opened(window, buckets), PATHS_DDL)
             .groupBy("bucket").applyInArrow(_compared(window, blocks), "block long, known binary"))
     spans = found.select("block", "known").union(more).toDF("block", "known")
-    return gathered.cogroup(spans.groupBy("block")).applyInArrow(
+    return by_block.cogroup(spans.groupBy("block")).applyInArrow(
         _kept, "doc_id long, n_bytes long, spans array<struct<first: int, last: int>>, kept binary")
