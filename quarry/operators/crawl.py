@@ -31,8 +31,8 @@ def apply_rules(rows: DataFrame, host: str, path: str, crawl_rules: DataFrame) -
         p = F.col(path)
         hit = p.startswith(r["pattern"]) if r["type"] == "begins" else p.rlike(f"^(?:{r['pattern']})\\z")
         if r["type"] in ("begins", "regex"):
-            verdict = F.struct(F.lit(r["policy"] == "allow").alias("allow"), F.lit(r["rule_no"]).cast("int").alias("rule_no"))
-            first = F.when((F.col(host) == r["domain"]) & hit, verdict).otherwise(first)
+            decision = F.struct(F.lit(r["policy"] == "allow").alias("allow"), F.lit(r["rule_no"]).cast("int").alias("rule_no"))
+            first = F.when((F.col(host) == r["domain"]) & hit, decision).otherwise(first)
     return rows.withColumn("_r", first).select(
         *rows.columns, (F.col(host).isNotNull() & F.coalesce(F.col("_r.allow"), F.lit(True))).alias("allowed"),
         F.col("_r.rule_no").alias("rule_no"))
