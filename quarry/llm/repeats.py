@@ -14,8 +14,6 @@ import pyarrow as pa
 
 from quarry.llm.tokens import grams, mixed, sliding_min
 
-#: Bytes of a window's own hash that go with its core.
-CODE = 5
 #: Windows of a bucket that are compared at a time.
 TOGETHER = 1_000_000
 PATHS = pa.schema([("bucket", pa.int64()), ("asked", pa.int32()), ("paths", pa.binary()), ("codes", pa.binary())])
@@ -61,7 +59,6 @@ def packed(core: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarr
     rows, first = firsts(mixed(core) + np.add.reduceat(mixed(codes + np.uint64(1)), begin), doc)
     known = np.zeros(len(core), bool)
     known[rows] = doc[rows] > doc[first]
-    codes = np.ascontiguousarray(codes).view(np.uint8).reshape(-1, 8)[:, :CODE]
     out = {name: [] for name in PATHS.names}
     bucket = np.where(known, np.arange(len(core)) % buckets, buckets_of(core, buckets))
     for chosen in by_bucket(bucket):
@@ -69,7 +66,7 @@ def packed(core: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarr
         n = count[asked]
         out["bucket"].append(int(bucket[chosen[0]]))
         out["asked"].append(len(asked))
-        out["paths"].append(b"".join((core[asked].tobytes(), doc[chosen].tobytes(), start[chosen].astype(np.int32).tobytes(), count[chosen].astype(np.int32).tobytes())))
+        out["paths"].append(b"".join((doc[chosen].tobytes(), start[chosen].astype(np.int32).tobytes(), count[chosen].astype(np.int32).tobytes())))
         out["codes"].append(codes[np.repeat(begin[asked] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
     return pa.RecordBatch.from_pydict(out, PATHS)
 
@@ -78,28 +75,27 @@ def repeated(table: pa.Table, window: int, within: bool) -> tuple[np.ndarray, np
     """Document, first and last place (exclusive) of what repeats in a bucket's paths.
 
     A window repeats if an equal one stands in a document with a smaller number
-    or, with ``within``, further ahead in the same one.
+    or, with ``within``, further ahead in the same one.  Windows are equal if
+    all 64 bits of their hashes are: even 80 million different ones around one
+    core have a chance of 1 in 5,000 that any two of them are taken for equal.
     """
-    cores, codes, asked_paths, known_paths = [], [], [], []
+    codes, asked_paths, known_paths = [], [], []
     for asked, data, code in zip(*(table.column(c).to_pylist() for c in PATHS.names[1:]), strict=True):
-        n = (len(data) - 8 * asked) // 16
-        cores.append(np.frombuffer(data, np.uint64, asked))
-        part = [np.frombuffer(data, kind, n, 8 * asked + at * n).astype(np.int64) for kind, at in ((np.int64, 0), (np.int32, 8), (np.int32, 12))]
+        n = len(data) // 16
+        part = [np.frombuffer(data, kind, n, at * n).astype(np.int64) for kind, at in ((np.int64, 0), (np.int32, 8), (np.int32, 12))]
         asked_paths.append([x[:asked] for x in part])
         known_paths.append([x[asked:] for x in part])
-        codes.append(np.frombuffer(code, np.uint8))
-    core, codes = np.concatenate(cores), np.concatenate(codes).reshape(-1, CODE)
+        codes.append(np.frombuffer(code, np.uint64))
+    codes = np.concatenate(codes)
     (doc, start, count), known = (map(np.concatenate, zip(*x, strict=True)) for x in (asked_paths, known_paths))
     ends, hit = np.cumsum(count), np.zeros(len(codes), bool)
     parts = len(codes) // TOGETHER + 1
-    share = (codes[:, 0].astype(np.uint16) << 8 | codes[:, 1]) % parts
+    share = codes % np.uint64(parts)
     for part in range(parts):  # equal windows have equal codes, so parts can be compared one by one
         chosen = np.flatnonzero(share == part)
         path = np.searchsorted(ends, chosen, "right")
         place = start[path] + chosen - (ends - count)[path]
-        code = np.zeros((len(chosen), 8), np.uint8)
-        code[:, :CODE] = codes[chosen]
-        rows, first = firsts(mixed(core)[path] ^ code.view(np.uint64).ravel(), doc[path], place)
+        rows, first = firsts(codes[chosen], doc[path], place)
         hit[chosen[rows]] = (doc[path[rows]] > doc[path[first]]) | (within & (rows != first))
     starts = np.zeros(len(codes) + 1, bool)
     starts[ends - count] = True

@@ -61,3 +61,12 @@ def test_large_buckets_are_compared_in_parts(monkeypatch):
     monkeypatch.setattr(repeats, "TOGETHER", 20)
     parts = [sorted(zip(*(x.tolist() for x in repeats.repeated(table, 9, within)), strict=True)) for within in (False, True)]
     assert parts == whole and len(whole[0]) > 5
+
+
+@pytest.mark.parametrize("bit", [0, 20, 39, 40, 50, 63])
+def test_windows_whose_hashes_differ_in_one_bit_are_different(bit):
+    core, one = np.full(3, 5, np.uint64), np.ones(3, np.int64)
+    codes = np.array([77, 77 ^ 1 << bit, 77], np.uint64)
+    batches = [repeats.packed(core[k:k + 1], np.array([k]), one[:1], one[:1], codes[k:k + 1], 1) for k in range(3)]
+    doc, first, last = repeats.repeated(pa.Table.from_batches(batches), 9, within=False)
+    assert (doc.tolist(), first.tolist(), last.tolist()) == ([2], [1], [10])
