@@ -11,6 +11,8 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A list of terms is sent whole to every task only up to this many terms; longer ones are joined by shuffling.
 BROADCAST_TERMS = 500_000
+#: More words than any text has.
+FAR = 1 << 30
 
 
 def words(text: Column) -> Column:
@@ -23,6 +25,15 @@ def _few(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
 
+def _shortest(places: Column, n: Column) -> Column:
+    """Words in the shortest stretch with all terms 0 to n - 1, by their places (at, k) in order; FAR or more if there is none."""
+    def step(state: Column, place: Column) -> Column:
+        last = F.transform(state["last"], lambda at, k: F.when(k == place["k"], place["at"]).otherwise(at))
+        return F.struct(last.alias("last"), F.least(state["least"], place["at"] + 1 - F.array_min(last)).alias("least"))
+    start = F.struct(F.array_repeat(F.lit(-FAR), n).alias("last"), F.lit(FAR).alias("least"))
+    return F.aggregate(places, start, step, lambda state: state["least"])
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: int = 30) -> DataFrame:
     """Where items of ``benchmark`` (item_id, text) stand in ``docs`` (doc_id, text).
 
@@ -30,7 +41,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, near
     (words inside an exact occurrence of ``window`` consecutive item words, or
     of a whole shorter item), ``items`` (sorted item_ids, as strings, with such
     an occurrence) and ``near_items`` (those whose three rarest words stand
-    within ``near`` words, in any order).
+    together, in any order, in a stretch at most ``near`` words longer than the
+    shortest one in the item).  Rarest are those of the item's words that occur
+    in ``docs`` least often, but do occur; an item with fewer than three of them
+    is near nothing, unless it has no other words.
 
     The corpus is read for how often each benchmark word occurs, and then for
     the positions of the rarest ones: the two rarest words of each window, and
@@ -59,11 +73,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, near
         ranked.select("item_no", F.explode(rarest).alias("w"))
         .where(F.col("w.by_count")[0]["count"] > 0)  # else one of its words occurs nowhere
         .select("item_no", "w.start", F.transform(F.slice("w.by_count", 1, 2), lambda t: t["offset"]).alias("rarest")))
-    item_rarest = ranked.select("item_no", F.slice(F.array_sort(F.array_distinct(F.transform(
-        "terms", lambda t: F.struct(t["count"].alias("count"), t["term"].alias("term"))))), 1, 3).alias("three"))
+    item_rarest = checkpointed(
+        ranked.withColumn("n", F.least(F.size(F.array_distinct("terms.term")), F.lit(3)))
+        .withColumn("three", F.slice(F.array_sort(F.array_distinct(F.transform(
+            F.filter("terms", lambda t: t["count"] > 0), lambda t: F.struct(t["count"].alias("count"), t["term"].alias("term"))))), 1, 3)["term"])
+        .where(F.size("three") == F.col("n"))
+        .withColumn("places", F.transform("terms", lambda t: F.struct(t["offset"].alias("at"), (F.array_position("three", t["term"]) - 1).alias("k"))))
+        .select("item_no", "n", (_shortest(F.col("places"), F.col("n")) + near).alias("reach"), F.posexplode("three").alias("k", "term")))
 
     used = (windows.select("item_no", F.explode("rarest").alias("offset")).distinct().join(item_terms, ["item_no", "offset"]))
-    wanted = used.select("term").union(item_rarest.select(F.explode("three.term"))).distinct()
+    wanted = used.select("term").union(item_rarest.select("term")).distinct()
     postings = checkpointed(spoken.join(_few(wanted), "term"))
 
     aligned = (postings.join(_few(used), "term")
@@ -73,11 +92,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, near
               .groupBy("doc", "item_no", "begin").agg(F.collect_set("start").alias("starts"))
               .join(_few(items), "item_no").select("doc", "item_id", "item", "begin", "starts"))
 
-    three = item_rarest.select("item_no", F.size("three").alias("n"), F.explode("three.term").alias("term"))
-    close = F.exists("at", lambda a: F.size(F.array_distinct(F.transform(F.filter(
-        "at", lambda b: (b["pos"] >= a["pos"]) & (b["pos"] < a["pos"] + near)), lambda b: b["term"]))) == F.col("n"))
-    neighbours = (postings.join(_few(three), "term").groupBy("doc", "item_no", "n")
-                  .agg(F.collect_list(F.struct("pos", "term")).alias("at")).where(close)
+    neighbours = (postings.join(_few(item_rarest), "term").groupBy("doc", "item_no", "n", "reach")
+                  .agg(F.array_sort(F.collect_list(F.struct(F.col("pos").alias("at"), "k"))).alias("places"))
+                  .where(_shortest(F.col("places"), F.col("n")) <= F.col("reach"))
                   .join(_few(items), "item_no").select("doc", F.col("item_id").alias("near_id")))
 
     found = (places.unionByName(neighbours, allowMissingColumns=True).groupBy("doc")

@@ -42,6 +42,15 @@ def test_finds_rare_words_close_together(spark):
     assert [(r.n_hit, r.near_items) for r in found] == [(0, ["7"]), (0, []), (0, []), (0, [])]
 
 
+def test_rare_words_may_stand_as_far_apart_as_in_the_item(spark):
+    fill = "the " * 40
+    items = [(1, f"alpha {fill} beta {fill} gamma"), (2, "delta unheard epsilon unsaid zeta"), (3, "the unheard unsaid")]
+    texts = [items[0][1], f"alpha {fill} beta {fill} x y gamma", f"alpha {fill} beta {fill} {fill} gamma", "delta epsilon other zeta", "delta epsilon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [r.near_items for r in found] == [["1"], ["1"], [], ["2"], []]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_hits(empty(spark), none).count() == 0
