@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already holds, by a compacted graph of word k-mers."""
+"""Removing passages that an earlier document already holds, found by the cores of their windows."""
 
 from __future__ import annotations
 
@@ -60,10 +60,9 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     part of ``window`` words in a row that also stand in an earlier document as
     it was before any removal.
 
-    Each window is an edge of a graph between its first and last words.
-    Neighbouring edges named by the same core (the run of five words with the
-    smallest hash) form an unbranched path and travel as one row, to the bucket
-    of their core, where all paths through it meet.  Equal paths within a piece
+    Neighbouring windows with the same core (the run of five words with the
+    smallest hash) form a path and travel as one row, to the bucket of their
+    core, where all paths through it meet.  Equal paths within a piece
     of input are combined first, so a passage that a third of all documents
     share reaches its bucket once per piece.  The coordinates that come back are
     joined with the texts.
