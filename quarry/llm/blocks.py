@@ -31,3 +31,15 @@ def gathered(block_of: Callable[[pa.RecordBatch], np.ndarray]):
 def unpacked(table: pa.Table) -> Iterator[pa.RecordBatch]:
     for docs in table.column("docs"):
         yield from pa.ipc.open_stream(docs.as_buffer())
+
+
+def packed(table: pa.Table | pa.RecordBatch) -> bytes:
+    """A table as one value, so that it travels and meets others as one row."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write(table)
+    return sink.getvalue().to_pybytes()
+
+
+def opened(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()

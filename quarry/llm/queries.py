@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from quarry.llm.context_tree import text_scores
 from quarry.llm.decontamination import benchmark_hits
 from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.hard_negatives import hard_negatives
+from quarry.llm.lexical_search import ranked_documents
 from quarry.llm.licences import licence_notices
 from quarry.llm.mixing import mixed
 from quarry.llm.near_dedup import near_duplicates
 from quarry.llm.passages import without_repeated_passages
+from quarry.llm.personal_data import personal_data
 from quarry.llm.quality import fit, graded, grades
 from quarry.llm.sharding import sharded
 from quarry.llm.strings import without_repeated_strings
@@ -91,3 +94,27 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each shared document: numbers of the four basic kinds, and all spans as kind:start:end."""
+    basic = ("email", "ip", "card", "phone")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *map(count, basic), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten shared documents that match the words of each benchmark item best."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth shared vector, in steps of 1/256; every seventh vector counts for the next label."""
+    vectors = read_table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return hard_negatives(vectors.where(finite).select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
