@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from quarry.llm.repeats import by_bucket
 
@@ -43,3 +44,11 @@ def packed(table: pa.Table | pa.RecordBatch) -> bytes:
 
 def opened(block: bytes) -> pa.Table:
     return pa.ipc.open_stream(block).read_all()
+
+
+def in_blocks(rows: DataFrame, n: int, name: str) -> DataFrame:
+    """``rows`` packed into about ``n`` rows, however many partitions they lie in."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if waiting := list(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([packed(pa.Table.from_batches(waiting))], pa.binary())], [name])
+    return rows.coalesce(n).mapInArrow(run, f"{name} binary")

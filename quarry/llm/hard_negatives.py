@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import opened, packed
+from quarry.llm.blocks import in_blocks, opened, packed
 from quarry.session import checkpointed
 
 #: Rows of one tree, of one of its leaves, and anchors that search it together.
@@ -116,12 +116,6 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from blocks(pa.Table.from_batches(waiting))
 
 
-def _anchor_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), ANCHORS):
-            yield pa.RecordBatch.from_arrays([pa.array([packed(batch.slice(first, ANCHORS))], pa.binary())], ["anchors"])
-
-
 def _searched(k: int, same_label: bool):
     """The best rows of this task for each window of each anchor, of the anchor's label or of all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +150,8 @@ def _searched(k: int, same_label: bool):
 
 def _ranked(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
     """``anchor_id``, ``key`` (of the window), ``vec_id``, ``score`` and ``rank`` of the best ``k`` rows."""
-    blocks = checkpointed(anchors.select("vec_id", "label", "vector", "windows").mapInArrow(_anchor_blocks, "anchors binary"))
+    anchors = checkpointed(anchors.select("vec_id", "label", "vector", "windows"))
+    blocks = checkpointed(in_blocks(anchors, anchors.count() // ANCHORS + 1, "anchors"))
     found = trees.crossJoin(blocks).mapInArrow(_searched(k, same_label), "anchor_id long, key long, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quarry.llm.blocks import opened, packed
+from quarry.llm.blocks import in_blocks, opened, packed
 from quarry.llm.tokens import PUNCTUATION, Piece, pieces, words
 from quarry.session import checkpointed
 
 #: A branch of this many documents is not split further; nor is one whose documents share this many terms.
 LEAF, DEPTH = 64, 24
-#: Bytes of text in one tree, and items that search it together.
-PACK, ITEMS = 8 << 20, 2_000
+#: Bytes of text in one tree, and terms of the items that search it together.
+PACK, TOGETHER = 8 << 20, 200_000
 #: Different terms that a task counts before it passes them on.
 COUNTED = 4_000_000
 
@@ -206,12 +206,6 @@ def _searched(docs_with_terms: int, all_terms: int, k: int, id_type: pa.DataType
     return run
 
 
-def _item_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), ITEMS):
-            yield pa.RecordBatch.from_arrays([pa.array([packed(batch.slice(first, ITEMS))], pa.binary())], ["items"])
-
-
 def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` documents that score highest for each item: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
@@ -244,7 +238,9 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     weight = F.floor(1000 * F.log(F.lit(2.0 * n + 2) / (2 * F.col("docs") + 1))).cast("long")
     weighted = (wanted.join(counts.select("term", weight.alias("weight")), "term").groupBy("item")
                 .agg(F.collect_list(F.struct("term", (F.col("weight") * F.col("times")).alias("weight"))).alias("terms")))
-    blocks = checkpointed(weighted.mapInArrow(_item_blocks, "items binary"))
+    weighted = checkpointed(weighted)
+    size = weighted.agg(F.sum(F.size("terms"))).first()[0] or 0
+    blocks = checkpointed(in_blocks(weighted, size // TOGETHER + 1, "items"))
     packs = docs.select("doc_id", "text").mapInArrow(_packs, "docs binary")
     key = docs.select("doc_id").schema
     found = packs.crossJoin(blocks).mapInArrow(_searched(n, max(1, total), k, to_arrow_type(key[0].dataType)),

@@ -17,6 +17,8 @@ from quarry.session import checkpointed
 
 #: A sketch has BANDS * ROWS registers.  Two sets that are 0.8 alike share no band once in 300,000 pairs.
 BANDS, ROWS = 32, 5
+#: Sets up to this size leave most registers empty and would be missed more often; they meet at their rarest shingles, without misses.
+SMALL = 64
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
 #: Chance that two different minima of sets of like size leave the same register.
@@ -59,18 +61,28 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _features(length: int):
+#: Documents with equal sets are equal in these.
+SAME = ["n_shingles", "one", "two"]
+
+
+def _digest(shingles: np.ndarray) -> tuple[int, int, int]:
+    one, two = (int(mixed(x).sum(dtype=np.uint64).view(np.int64)) if len(x) else 0 for x in (shingles + STEP, shingles ^ STEP))
+    return len(shingles), one, two
+
+
+def _features(length: int, percent: int):
     def run(batches):
         for batch in batches:
-            n, one, two, registers = [], [], [], []
+            n, one, two, registers, small = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), length):
-                n.append(len(s))
-                one.append(int(mixed(s + STEP).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
-                two.append(int(mixed(s ^ STEP).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
-                registers.append(sketch(s).tobytes() if len(s) else None)
+                for column, value in zip((n, one, two), _digest(s), strict=True):
+                    column.append(value)
+                registers.append(sketch(s).tobytes() if len(s) > SMALL else None)
+                small.append(s.view(np.int64) if percent * len(s) <= 100 * SMALL else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(registers, pa.binary())],
-                ["doc_id", "n_shingles", "one", "two", "sketch"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
+                 pa.array(registers, pa.binary()), pa.array(small, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", *SAME, "sketch", "small"])
     return run
 
 
@@ -87,16 +99,26 @@ def _bands(batches):
 def _sets(length: int):
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), length)], pa.binary())], ["id", "shingles"])
+            found = [(*_digest(s), s.tobytes()) for s in shingle_sets(batch.column("text"), length)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found, strict=True)], [*SAME, "shingles"])
     return run
 
 
+def _rare(small: DataFrame, percent: int) -> DataFrame:
+    """``band`` and ``id`` of the rarest shingles of small sets: so many that any set alike to one holds one of them."""
+    every = small.select("id", "n_shingles", F.explode("small").alias("band"))
+    ranked = every.join(every.groupBy("band").count(), "band").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "band"))).alias("rare"), F.first("n_shingles").alias("n"))
+    return ranked.select(F.explode(F.slice("rare", 1, F.col("n") - F.floor((F.col("n") * percent + 99) / 100).cast("int") + 1)["band"]).alias("band"), "id")
+
+
 @F.pandas_udf(DoubleType())
 def estimated(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two sets by their sketches, less what equal registers of different minima add."""
-    x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (a, b))
-    return pd.Series(((x == y).mean(axis=1) - COLLISION) / (1 - COLLISION))
+    """Jaccard similarity of two sets by their sketches, less what equal registers of different minima add; 1 if one has no sketch."""
+    out, known = np.ones(len(a)), (a.notna() & b.notna()).to_numpy()
+    x, y = (np.frombuffer(b"".join(s[known]), np.uint16).reshape(-1, REGISTERS) for s in (a, b))
+    out[known] = ((x == y).mean(axis=1) - COLLISION) / (1 - COLLISION)
+    return pd.Series(out)
 
 
 def _alike(percent: int):
@@ -122,12 +144,20 @@ def _linked(percent: int):
             order = np.argsort(every, kind="stable")
             every, holder = every[order], np.repeat(np.arange(len(sets)), size)[order]
             ids, roots = others.column("id").to_pylist(), np.array(others.column("root").to_pylist())
+            held, place = np.concatenate([[0], np.cumsum(size)]), np.concatenate(sets)
             for own, root, shingles in zip(*(asking.column(c).to_pylist() for c in ("id", "root", "shingles")), strict=True):
                 shingles = np.frombuffer(shingles, np.uint64)
                 first, last = np.searchsorted(every, shingles), np.searchsorted(every, shingles, "right")
-                n = last - first
-                common = np.bincount(holder[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
-                alike = np.flatnonzero((100 * common >= percent * (len(shingles) + size - common)) & (roots != root))
+                # Whatever is alike to this one holds one of its rarest shingles, so only their holders are looked at.
+                rare = np.argsort(last - first, kind="stable")[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+                near = np.unique(np.concatenate([holder[i:j] for i, j in zip(first[rare], last[rare], strict=True)]))
+                near = near[(roots[near] != root) & (100 * np.minimum(size[near], len(shingles)) >= percent * np.maximum(size[near], len(shingles)))]
+                if not len(near):
+                    continue
+                n = size[near]
+                theirs = place[np.repeat(held[near] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                common = np.add.reduceat(shingles[np.minimum(np.searchsorted(shingles, theirs), len(shingles) - 1)] == theirs, np.cumsum(n) - n, dtype=np.int64)
+                alike = near[100 * common >= percent * (len(shingles) + n - common)]
                 for k in alike[np.unique(roots[alike], return_index=True)[1]]:
                     a.append(own)
                     b.append(ids[k])
@@ -152,21 +182,29 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
     Every link is confirmed on the whole sets.  A text without words, or null,
     has an empty set and links with nothing.  Rows that share a doc_id and text
-    get equal results; other columns are not read; an empty table gives an
-    empty result.
+    get equal results; rows that share only a doc_id are told apart.  A row
+    without doc_id links like any other but never leads a group; a group of
+    only such rows has a null ``component_id`` and keeps them all.  Other
+    columns are not read; an empty table gives an empty result.
     """
-    features = checkpointed(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _features(length), docs.select("doc_id").schema.add("n_shingles", "long").add("one", "long").add("two", "long").add("sketch", "binary")))
-    same = ["n_shingles", "one", "two"]
-    classes = checkpointed(features.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
-                           .select(*same, F.col("first.doc_id").alias("id"), "first.sketch"))
-    id_type = classes.select("id").schema
-    bands = classes.select("id", "sketch").mapInArrow(_bands, f"band long, id {id_type[0].dataType.simpleString()}")
+    return _grouped(docs, length, percent).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    key = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    features = checkpointed(texts.mapInArrow(_features(length, percent), (
+        f"doc_id {key}, text_hash long, n_shingles long, one long, two long, sketch binary, small array<long>")))
+    classes = checkpointed(features.where("n_shingles > 0").groupBy(*SAME).agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("small").alias("small"))
+                           .withColumn("id", F.monotonically_increasing_id()))
+    bands = (classes.where(F.col("n_shingles") > SMALL).select("id", "sketch").mapInArrow(_bands, "band long, id long")
+             .union(_rare(classes.where("small is not null"), percent)))
     shared = checkpointed(bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band"))
 
-    met = shared.select("id").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(met, "id")
-    sets = checkpointed(texts.mapInArrow(_sets(length), f"id {id_type[0].dataType.simpleString()}, shingles binary").dropDuplicates(["id"]))
+    met = classes.join(shared.select("id").distinct(), "id").select("id", *SAME, F.struct("doc_id").alias("row"))  # in a struct, null equals null
+    sets = (texts.withColumn("row", F.struct("doc_id")).join(met.select("row").distinct(), "row", "left_semi").select("text")
+            .mapInArrow(_sets(length), "n_shingles long, one long, two long, shingles binary").groupBy(*SAME).agg(F.first("shingles").alias("shingles")))
+    sets = checkpointed(sets.join(met, SAME).select("id", "shingles"))
     sketches = classes.select("id", "sketch")
 
     def side(table: DataFrame, name: str, value: str) -> DataFrame:
@@ -197,17 +235,17 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     asking = rooted.where("outside").select("centre", F.pmod("own", "rows").alias("row"), every("columns").alias("column"), "id", "root", "shingles")
     others = rooted.select("centre", every("rows").alias("row"), F.pmod("own", "columns").alias("column"), "id", "root", "shingles").toDF(*asking.columns)
-    kind = id_type[0].dataType.simpleString()
-    links = links.union(asking.groupBy(*block).cogroup(others.groupBy(*block)).applyInArrow(_linked(percent), f"a {kind}, b {kind}"))
-    roots = components(links).withColumnRenamed("node", "id")
-    grouped = (classes.select(*same, "id").join(roots, "id", "left")
-               .select(*same, F.coalesce("root", "id").alias("component_id")))
-    return (features.select("doc_id", *same).join(grouped, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    links = links.union(asking.groupBy(*block).cogroup(others.groupBy(*block)).applyInArrow(_linked(percent), "a long, b long"))
+    grouped = checkpointed(classes.select(*SAME, "id", "doc_id").join(components(links).withColumnRenamed("node", "id"), "id", "left")
+                           .select(*SAME, "doc_id", F.coalesce("root", "id").alias("root")))
+    leaders = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (features.select("doc_id", "text_hash", *SAME).join(grouped.join(leaders, "root").select(*SAME, "component_id"), SAME, "left")
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """The first document of each group of near duplicates, and all others, with their own columns."""
-    gone = near_duplicates(docs, length, percent).where("not kept").select(F.struct("doc_id").alias("id")).distinct()
-    return docs.select(F.struct("*").alias("row"), F.struct("doc_id").alias("id")).join(gone, "id", "left_anti").select("row.*")
+    gone = _grouped(docs, length, percent).where("not kept").select(F.struct("doc_id", "text_hash").alias("id")).distinct()
+    own = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return docs.select(F.struct("*").alias("row"), own.alias("id")).join(gone, "id", "left_anti").select("row.*")

@@ -47,6 +47,31 @@ def test_keeps_one_of_each_group(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_rows_without_or_with_the_same_doc_id(spark):
+    say = lambda *change: " ".join({**{k: f"w{k}" for k in range(60)}, **dict(change)}.values())
+    rows = [(None, say(), "a"), (1, say(), "a"), (2, say(), "a"), (3, say((59, "x")), "a"), (None, "alone here", "a"), (None, "alone  here", "a")]
+    found = near_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.n_shingles > 1) == [(0, 1, False), (1, 1, True), (2, 1, False), (3, 1, False)]
+    assert [(r.component_id, r.kept) for r in found if r.n_shingles == 1] == [(None, True)] * 2
+    left = without_near_duplicates(table(spark, rows)).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1]
+
+    other = " ".join(f"v{k}" for k in range(60))
+    rows = [(4, say(), "a"), (5, other, "a"), (5, say((0, "x")), "a"), (6, other + " end", "a")]
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(table(spark, rows)).collect()) == [(4, 4), (5, 4), (5, 5), (6, 5)]
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(table(spark, rows)).collect()) == sorted((i, text) for i, text, _ in rows[:2])
+
+
+def test_small_sets_are_never_missed(spark):
+    """Pairs that are exactly 0.8 alike, each of 5 words of which one differs at most."""
+    rows = []
+    for k in range(4_000):
+        nine = [f"{k}_{w}" for w in range(9)]
+        rows += [(2 * k, " ".join(nine), "a"), (2 * k + 1, " ".join(nine[:8] + ["common"]), "a")]
+    found = near_duplicates(table(spark, rows), length=1)
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 8_000
+
+
 @pytest.mark.parametrize("n", [5, 60, 3000])
 def test_sketches_estimate_similarity(n):
     r, errors = np.random.default_rng(n), []
