@@ -43,7 +43,7 @@ def matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
     return out
 
 
-def tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
+def tree(ids: np.ndarray, vectors: np.ndarray, leaf: int = LEAF) -> Tree:
     """Sort-tile-recursive packing: halved at the middle of one coordinate after another, the widest spread first."""
     spread = np.argsort(-vectors.std(axis=0), kind="stable")
     order, nodes = np.arange(len(ids)), []
@@ -51,7 +51,7 @@ def tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
     def grow(first: int, last: int, depth: int) -> int:
         node, children = len(nodes), []
         nodes.append((first, last, children))
-        if last - first > LEAF and len(spread):
+        if last - first > leaf and len(spread):
             rows = order[first:last]
             order[first:last] = rows[np.argsort(vectors[rows, spread[depth % len(spread)]], kind="stable")]
             middle = first + (last - first) // 2
@@ -116,7 +116,7 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from blocks(pa.Table.from_batches(waiting))
 
 
-def _searched(k: int, same_label: bool):
+def _searched(k: int, same_label: bool, leaf: int):
     """The best rows of this task for each window of each anchor, of the anchor's label or of all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)
@@ -128,7 +128,7 @@ def _searched(k: int, same_label: bool):
                 rows, anchors = rows.as_buffer(), opened(block.as_buffer())
                 if last is None or not rows.equals(last):
                     table, last = opened(rows), rows
-                    label, index = table.column("label")[0].as_py(), tree(table.column("vec_id").to_numpy(), matrix(table.column("vector")))
+                    label, index = table.column("label")[0].as_py(), tree(table.column("vec_id").to_numpy(), matrix(table.column("vector")), leaf)
                 asking = anchors.filter(pa.array((anchors.column("label").to_numpy() == label) == same_label))
                 if not len(asking):
                     continue
@@ -148,16 +148,17 @@ def _searched(k: int, same_label: bool):
     return run
 
 
-def _ranked(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+def _ranked(trees: DataFrame, anchors: DataFrame, k: int, same_label: bool, leaf: int) -> DataFrame:
     """``anchor_id``, ``key`` (of the window), ``vec_id``, ``score`` and ``rank`` of the best ``k`` rows."""
     anchors = checkpointed(anchors.select("vec_id", "label", "vector", "windows"))
     blocks = checkpointed(in_blocks(anchors, anchors.count() // ANCHORS + 1, "anchors"))
-    found = trees.crossJoin(blocks).mapInArrow(_searched(k, same_label), "anchor_id long, key long, vec_id long, score long")
+    found = trees.crossJoin(blocks).mapInArrow(_searched(k, same_label, leaf), "anchor_id long, key long, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, low: int = 30, high: int = 90) -> DataFrame:
+def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, low: int = 30, high: int = 90,
+                   leaf: int = LEAF) -> DataFrame:
     """Rows of other labels that score nearly as high with an anchor as its positives do.
 
     ``vectors`` has ``vec_id``, ``label`` and ``vector`` (array of whole
@@ -186,13 +187,13 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     anchors = rows.where(is_anchor)
     everything = F.struct(F.lit(0).cast("long").alias("key"), F.lit(-2**62).cast("long").alias("low"), F.lit(2**62).cast("long").alias("high"))
-    found = _ranked(trees, anchors.withColumn("windows", F.array(everything)), positives, same_label=True)
+    found = _ranked(trees, anchors.withColumn("windows", F.array(everything)), positives, True, leaf)
     liked = checkpointed(found.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")))
 
     score = F.col("positive_score")
     hundredth = lambda total: F.call_function("div", total, F.lit(100))
     window = F.struct(F.col("positive_id").alias("key"), hundredth(score * low + 99).alias("low"), hundredth(score * high).alias("high"))
     windows = liked.where(score >= 0).groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(window).alias("windows"))
-    found = _ranked(trees, anchors.join(windows, "vec_id"), negatives, same_label=False)
+    found = _ranked(trees, anchors.join(windows, "vec_id"), negatives, False, leaf)
     return (found.select("anchor_id", F.col("key").alias("positive_id"), "rank", F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"))
             .join(liked, ["anchor_id", "positive_id"]).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))

@@ -15,7 +15,7 @@ from quarry.llm.blocks import in_blocks, opened, packed
 from quarry.llm.tokens import PUNCTUATION, Piece, pieces, words
 from quarry.session import checkpointed
 
-#: A branch of this many documents is not split further; nor is one whose documents share this many terms.
+#: A branch of this many documents is not split further, by default; nor is one whose documents share this many terms.
 LEAF, DEPTH = 64, 24
 #: Bytes of text in one tree, and terms of the items that search it together.
 PACK, TOGETHER = 8 << 20, 200_000
@@ -106,7 +106,7 @@ class Tree(NamedTuple):
     high: np.ndarray
 
 
-def tree(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, m: np.ndarray, n_terms: int) -> Tree:
+def tree(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, m: np.ndarray, n_terms: int, leaf: int = LEAF) -> Tree:
     """A tree of documents given as (doc, term, tf), in order of doc; ``m`` holds the length factor of every doc."""
     rank = np.argsort(np.argsort(-np.bincount(term, minlength=n_terms), kind="stable"))
     order = np.lexsort((rank[term], doc))
@@ -127,13 +127,13 @@ def tree(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, m: np.ndarray, n_ter
     def grow(first: int, last: int, depth: int) -> int:
         node, children = len(nodes), []
         nodes.append((first, last, children))
-        while last - first > LEAF and depth < DEPTH:
+        while last - first > leaf and depth < DEPTH:
             cuts = np.flatnonzero(np.diff(path[first:last, depth])) + first + 1
             depth += 1
             if len(cuts):
                 begun = first
                 for cut, after in zip(cuts, [*cuts[1:], last], strict=True):
-                    if after - begun > LEAF:  # small neighbours share a branch
+                    if after - begun > leaf:  # small neighbours share a branch
                         children.append(grow(begun, int(cut), depth))
                         begun = int(cut)
                 children.append(grow(begun, last, depth))
@@ -142,10 +142,10 @@ def tree(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, m: np.ndarray, n_ter
 
     grow(0, len(docs), 0)
     leaves = [k for k, (_, _, children) in enumerate(nodes) if not children]
-    leaf = np.repeat(leaves, [nodes[k][1] - nodes[k][0] for k in leaves])
+    branch = np.repeat(leaves, [nodes[k][1] - nodes[k][0] for k in leaves])
     most, least = np.zeros((len(nodes), n_terms), np.int64), np.full(len(nodes), np.iinfo(np.int64).max)
-    np.maximum.at(most, (leaf[owner], term), tf)
-    np.minimum.at(least, leaf, m[docs])
+    np.maximum.at(most, (branch[owner], term), tf)
+    np.minimum.at(least, branch, m[docs])
     for k in reversed(range(len(nodes))):
         if children := nodes[k][2]:
             most[k], least[k] = most[children].max(axis=0), least[children].min()
@@ -179,7 +179,7 @@ def search(index: Tree, terms: np.ndarray, weights: np.ndarray, best: list[tuple
     return best
 
 
-def _searched(docs_with_terms: int, all_terms: int, k: int, id_type: pa.DataType):
+def _searched(docs_with_terms: int, all_terms: int, k: int, id_type: pa.DataType, leaf: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, list[tuple]] = {}
         for batch in batches:
@@ -196,7 +196,7 @@ def _searched(docs_with_terms: int, all_terms: int, k: int, id_type: pa.DataType
                     continue
                 m = 25 + 75 * n * docs_with_terms // all_terms
                 tf = docs.column("tf").combine_chunks().values.to_numpy()[held]
-                index = tree(doc[held], term[held], tf, m, len(known))
+                index = tree(doc[held], term[held], tf, m, len(known), leaf)
                 ids = [(doc_id is not None, 0 if doc_id is None else doc_id) for doc_id in docs.column("doc_id").to_pylist()]  # null first
                 for item, a, b in zip(items.column("item").to_pylist(), ends[:-1], ends[1:], strict=True):
                     best[item] = search(index, at[a:b], weights[a:b], best.get(item, []), ids, k)
@@ -206,7 +206,7 @@ def _searched(docs_with_terms: int, all_terms: int, k: int, id_type: pa.DataType
     return run
 
 
-def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10, leaf: int = LEAF) -> DataFrame:
     """The ``k`` documents that score highest for each item: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
     A term is a run of letters, digits and characters beyond ASCII, A-Z in
@@ -243,7 +243,7 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFram
     blocks = checkpointed(in_blocks(weighted, size // TOGETHER + 1, "items"))
     packs = docs.select("doc_id", "text").mapInArrow(_packs, "docs binary")
     key = docs.select("doc_id").schema
-    found = packs.crossJoin(blocks).mapInArrow(_searched(n, max(1, total), k, to_arrow_type(key[0].dataType)),
+    found = packs.crossJoin(blocks).mapInArrow(_searched(n, max(1, total), k, to_arrow_type(key[0].dataType), leaf),
                                                f"item long, doc_id {key[0].dataType.simpleString()}, score long")
     best = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -48,6 +48,23 @@ def firsts(same: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, rows[np.flatnonzero(leads)[np.cumsum(leads) - 1]]
 
 
+def split(core: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, codes: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same windows, those of cores in several parts as paths of their own.
+
+    A window's part follows from its hash and takes the core's place, so equal
+    windows still meet while no bucket has to hold a common core as a whole.
+    """
+    alone = np.repeat(parts > 1, count)
+    if not alone.any():
+        return core, doc, start, count, codes
+    path = np.repeat(np.arange(len(core)), count)
+    new = alone | np.append(True, path[1:] != path[:-1])
+    first = np.flatnonzero(new)
+    path, place = path[first], first - np.repeat(np.cumsum(count) - count, count)[first]
+    core = np.where(alone[first], mixed(core[path] + codes[first] % parts[path].astype(np.uint64) + np.uint64(1)), core[path])
+    return core, doc[path], start[path] + place, np.diff(np.append(first, len(codes))), codes
+
+
 def packed(core: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, codes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Paths in one row per bucket.
 
@@ -80,24 +97,25 @@ def repeated(table: pa.Table, window: int, within: bool) -> tuple[np.ndarray, np
     core have a chance of 1 in 5,000 that any two of them are taken for equal.
     """
     codes, asked_paths, known_paths = [], [], []
-    for asked, data, code in zip(*(table.column(c).to_pylist() for c in PATHS.names[1:]), strict=True):
-        n = len(data) // 16
+    for asked, data, code in zip(*(table.column(c) for c in PATHS.names[1:]), strict=True):
+        asked, data = asked.as_py(), data.as_buffer()
+        n = data.size // 16
         part = [np.frombuffer(data, kind, n, at * n).astype(np.int64) for kind, at in ((np.int64, 0), (np.int32, 8), (np.int32, 12))]
         asked_paths.append([x[:asked] for x in part])
         known_paths.append([x[asked:] for x in part])
-        codes.append(np.frombuffer(code, np.uint64))
-    codes = np.concatenate(codes)
+        codes.append(np.frombuffer(code.as_buffer(), np.uint64))
     (doc, start, count), known = (map(np.concatenate, zip(*x, strict=True)) for x in (asked_paths, known_paths))
-    ends, hit = np.cumsum(count), np.zeros(len(codes), bool)
-    parts = len(codes) // TOGETHER + 1
-    share = codes % np.uint64(parts)
-    for part in range(parts):  # equal windows have equal codes, so parts can be compared one by one
-        chosen = np.flatnonzero(share == part)
+    ends, before = np.cumsum(count), np.cumsum([0, *map(len, codes)])
+    hit = np.zeros(before[-1], bool)
+    parts = np.uint64(len(hit) // TOGETHER + 1)
+    for part in range(int(parts)):  # equal windows have equal codes, so parts can be compared one by one; the codes are not copied as a whole
+        inside = [np.flatnonzero(code % parts == part) for code in codes]
+        chosen = np.concatenate([first + at for first, at in zip(before, inside)])
         path = np.searchsorted(ends, chosen, "right")
         place = start[path] + chosen - (ends - count)[path]
-        rows, first = firsts(codes[chosen], doc[path], place)
+        rows, first = firsts(np.concatenate([code[at] for code, at in zip(codes, inside)]), doc[path], place)
         hit[chosen[rows]] = (doc[path[rows]] > doc[path[first]]) | (within & (rows != first))
-    starts = np.zeros(len(codes) + 1, bool)
+    starts = np.zeros(len(hit) + 1, bool)
     starts[ends - count] = True
     begin = np.flatnonzero(hit & (starts[:-1] | ~np.append(False, hit[:-1])))
     end = np.flatnonzero(hit & (starts[1:] | ~np.append(hit[1:], False)))

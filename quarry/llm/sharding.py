@@ -48,7 +48,8 @@ def sharded(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     ``p % shards``.  Shards differ by one row at most, whatever the data, and
     the same table gives the same shuffle on any cluster.
 
-    Rows that share a doc_id are numbered by text; a null doc_id counts as a
+    Rows that share a doc_id are numbered by all their columns but maps, so the
+    order in which a table is stored doesn't matter; a null doc_id counts as a
     value and comes first.  Columns of ``docs`` called shard or slot are
     replaced.  An empty table gives an empty result.
     """
@@ -61,7 +62,7 @@ def sharded(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), n, seed))
 
-    tie = F.xxhash64("row.text") if "text" in docs.columns else F.lit(0)
+    tie = F.xxhash64(*[F.col("row")[f.name] for f in rows.schema["row"].dataType if "map<" not in f.dataType.simpleString()])
     copy = F.row_number().over(Window.partitionBy("id").orderBy(tie)) - 1
     return (rows.withColumn("copy", copy).join(ids, "id")
             .withColumn("place", place(F.col("first") + F.col("copy")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import GATHERED, gathered, unpacked
-from quarry.llm.repeats import PATHS_DDL, by_bucket, buckets_of, firsts, packed, paths, repeated
+from quarry.llm.repeats import PATHS_DDL, by_bucket, buckets_of, firsts, packed, paths, repeated, split
 from quarry.llm.tokens import BYTE, Piece, mixed, pieces
 from quarry.session import checkpointed
 
@@ -16,8 +16,11 @@ from quarry.session import checkpointed
 CORE = 20
 #: Bytes of text for each bucket of cores, and for each block of documents that is looked through together.
 BUCKET, BLOCK = 2 << 20, 16 << 20
-#: A span of a document: its number, first byte and end.
+#: A span of a document: its number, first byte and end; an open one also has the parts into which the windows of its core are split.
 SPAN = np.dtype([("id", np.int64), ("first", np.int32), ("last", np.int32)])
+OPEN = np.dtype([*SPAN.descr, ("parts", np.int32)])
+#: Windows of one core that are compared in one place; those of commoner cores are split by their hashes.
+WINDOWS = 500_000
 
 
 def _blocks(ids: np.ndarray, blocks: int) -> np.ndarray:
@@ -29,8 +32,8 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
 
 
-def _spans(table: pa.Table, column: str) -> np.ndarray:
-    spans = np.frombuffer(b"".join(x for x in table.column(column).to_pylist() if x), SPAN)
+def _spans(table: pa.Table, column: str, kind: np.dtype = SPAN) -> np.ndarray:
+    spans = np.frombuffer(b"".join(x for x in table.column(column).to_pylist() if x), kind)
     return spans[np.argsort(spans, order=["id", "first"])]
 
 
@@ -78,7 +81,7 @@ def _outlines(window: int, buckets: int):
     return run
 
 
-def _sorted_out(window: int, blocks: int):
+def _sorted_out(window: int, blocks: int, together: int):
     """Paths equal to an earlier one repeat as a whole.  The first of each kind are open where a core has several kinds, or where they loop."""
     def run(table: pa.Table) -> pa.Table:
         parts = []
@@ -93,15 +96,16 @@ def _sorted_out(window: int, blocks: int):
         _, at, kinds = np.unique(core[heads], return_inverse=True, return_counts=True)
         contested = np.zeros(len(core), bool)
         contested[heads] = (kinds[at] > 1) | (count[heads] < 0)
-        spans = np.zeros(len(core), SPAN)
+        spans = np.zeros(len(core), OPEN)
         spans["id"], spans["first"], spans["last"] = doc, start, start + np.abs(count) - 1 + window
+        spans["parts"][heads] = np.bincount(at, np.abs(count[heads]))[at] // together + 1
         out = {"block": [], "known": [], "open": []}
         kept = np.flatnonzero(again | contested)
         block = _blocks(doc[kept], blocks)
         for rows in by_bucket(block):
             chosen = kept[rows]
             out["block"].append(int(block[rows[0]]))
-            out["known"].append(spans[chosen[again[chosen]]].tobytes())
+            out["known"].append(spans[list(SPAN.names)][chosen[again[chosen]]].astype(SPAN).tobytes())
             out["open"].append(spans[chosen[contested[chosen]]].tobytes())
         return pa.table(out, pa.schema([("block", pa.int64()), ("known", pa.binary()), ("open", pa.binary())]))
     return run
@@ -110,8 +114,10 @@ def _sorted_out(window: int, blocks: int):
 def _opened(window: int, buckets: int):
     """All windows of the open paths of a block."""
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
-        spans = _spans(found, "open")
+        spans = _spans(found, "open", OPEN)
         wanted = mixed(spans["id"].astype(np.uint64)) + spans["first"].astype(np.uint64)
+        order = np.argsort(wanted)
+        wanted, parts = wanted[order], spans["parts"][order]
         out = []
         for batch in unpacked(docs) if len(spans) else ():
             batch = batch.filter(pa.array(np.isin(_ids(batch), spans["id"])))
@@ -119,9 +125,11 @@ def _opened(window: int, buckets: int):
             for piece in pieces(batch.column("text"), PIECE):
                 core, row, start, count, codes = _string_paths(piece, window)
                 doc = ids[piece.first + row]
-                use = np.isin(mixed(doc.astype(np.uint64)) + start.astype(np.uint64), wanted)
+                asked = mixed(doc.astype(np.uint64)) + start.astype(np.uint64)
+                at = np.minimum(np.searchsorted(wanted, asked), len(wanted) - 1)
+                use = wanted[at] == asked
                 if use.any():
-                    out.append(packed(core[use], doc[use], start[use], count[use], codes[np.repeat(use, count)], buckets))
+                    out.append(packed(*split(core[use], doc[use], start[use], count[use], codes[np.repeat(use, count)], parts[at[use]]), buckets))
         return pa.Table.from_batches(out, out[0].schema) if out else pa.table({"bucket": pa.array([], pa.int64()), "asked": pa.array([], pa.int32()), "paths": pa.array([], pa.binary()), "codes": pa.array([], pa.binary())})
     return run
 
@@ -159,7 +167,7 @@ def _kept(docs: pa.Table, found: pa.Table) -> pa.Table:
                      pa.array(out["spans"], pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), pa.array(out["kept"], pa.binary())], list(out))
 
 
-def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, window: int = 100, together: int = WINDOWS) -> DataFrame:
     """Texts, as UTF-8 bytes, without what stands earlier in the corpus.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (first
@@ -172,7 +180,8 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
        the smallest hash) form a path, and all paths through a core meet in its
        bucket as one row each.  Paths equal to an earlier one go as a whole.
     2. Where different paths share a core, the texts are read again for the
-       single strings of the first path of each kind, and these are compared.
+       single strings of the first path of each kind, and these are compared,
+       at most about ``together`` of one core in one place.
     3. The spans found are joined with the texts.
 
     ``doc_id`` is a whole number; a row without one is left as it is.  Rows that
@@ -185,7 +194,7 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     buckets, blocks = size // BUCKET + 1, size // BLOCK + 1
     by_block = texts.mapInArrow(gathered(lambda batch: _blocks(_ids(batch), blocks)), GATHERED).groupBy("block")
     found = checkpointed(texts.mapInArrow(_outlines(window, buckets), "bucket long, paths binary")
-                         .groupBy("bucket").applyInArrow(_sorted_out(window, blocks), "block long, known binary, open binary"))
+                         .groupBy("bucket").applyInArrow(_sorted_out(window, blocks, together), "block long, known binary, open binary"))
     more = (by_block.cogroup(found.select("block", "open").groupBy("block")).applyInArrow(_opened(window, buckets), PATHS_DDL)
             .groupBy("bucket").applyInArrow(_compared(window, blocks), "block long, known binary"))
     spans = found.select("block", "known").union(more).toDF("block", "known")

@@ -1,7 +1,8 @@
 import math
 import random
 
-from quarry.llm import hard_negatives as module
+from pyspark.sql import functions as F
+
 from quarry.llm.hard_negatives import hard_negatives
 from quarry.llm.queries import mined_negatives
 
@@ -27,8 +28,7 @@ def vectors(n=1_500, dims=6, seed=3):
     return [(k, r.choice([0, 0, 0, 1, 2, 3, 9]), [c + (r.random() < 0.5) * r.gauss(0, 0.1) for c in r.choice(centres)]) for k in range(n)]
 
 
-def test_equals_scoring_every_row(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(module, "LEAF", 16)
+def test_equals_scoring_every_row(spark, tmp_path):
     rows = vectors()
     odd = [(10_000, None, [1.0] * 6), (10_100, 1, None), (10_200, 1, [0.1, None, 1.0, 1.0, 1.0, 1.0]), (10_300, 1, [float("nan")] * 6), (10_400, 1, [float("inf")] * 6)]
     schema = "vec_id long, embedding array<float>, label int, anchor_id long, rank int"
@@ -38,10 +38,14 @@ def test_equals_scoring_every_row(spark, tmp_path, monkeypatch):
     wanted = mined([(i, (label + 1) % 10 if i % 7 == 0 else label, exact[i]) for i, label, _ in rows])
     assert wanted and sorted(tuple(r) for r in mined_negatives(spark, str(tmp_path)).collect()) == wanted
 
+    own = spark.createDataFrame([(i, label, exact[i]) for i, label, _ in rows], "vec_id long, label int, vector array<long>")
+    found = hard_negatives(own, F.col("vec_id") % 300 == 0, 2, 4, 50, 100, leaf=8).collect()
+    assert sorted(map(tuple, found)) == mined([(i, label, exact[i]) for i, label, _ in rows], 300, 2, 4, 50, 100)
+
 
 def test_odd_rows(spark):
     schema = "vec_id long, label int, vector array<long>"
-    anchor = module.F.col("vec_id") == 0
+    anchor = F.col("vec_id") == 0
     rows = [(0, 1, [3, 4]), (0, 1, [3, 4]), (0, 0, [9, 9]), (1, 1, [3]), (2, 2, [1, 1]), (3, 2, [1, 1, 5]), (4, 2, []), (None, 2, [1, 1]), (5, None, [1, 1])]
     found = hard_negatives(spark.createDataFrame(rows, schema), anchor).collect()
     assert sorted(tuple(r) for r in found) == [(0, 1, 1, 2, 9, 7), (0, 1, 2, 3, 9, 7)]

@@ -30,13 +30,12 @@ def ranked(docs, items, k=10):
 
 
 @pytest.mark.parametrize("leaf", [1, 64])
-def test_equals_scoring_every_document(spark, monkeypatch, leaf):
-    monkeypatch.setattr(lexical_search, "LEAF", leaf)
+def test_equals_scoring_every_document(spark, leaf):
     r, docs = random.Random(leaf), documents(leaf, 150)
     docs += [(30_000 + k, docs[3][1], "a") for k in range(40)]  # ties among copies
     items = [(k, " ".join(r.choices((r.choice(docs)[1] or "no").split(), k=r.randint(1, 30)))) for k in range(25)]
     items += [(100, None), (101, ""), (102, "wordsthatnobodyuses"), (103, docs[3][1]), (104, "loop LOOP loop")]
-    found = ranked_documents(table(spark, docs), spark.createDataFrame(items, ITEMS).repartition(3))
+    found = ranked_documents(table(spark, docs), spark.createDataFrame(items, ITEMS).repartition(3), leaf=leaf)
     assert sorted(tuple(row) for row in found.collect()) == ranked(docs, items)
 
 

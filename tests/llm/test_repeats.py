@@ -42,6 +42,19 @@ def test_removes_strings_that_start_earlier(spark, seed, n):
     assert sorted((r.doc_id, r.n_bytes, sum(s["last"] - s["first"] for s in r.spans), len(r.spans), bytes(r.kept)) for r in found) == expected
 
 
+@pytest.mark.parametrize("windows", [40, 500_000])
+def test_one_core_in_many_contexts(spark, windows):
+    """A phrase inside ever different texts: its windows are compared in parts, and only true repeats go."""
+    r, n = np.random.default_rng(4), 100
+    phrase = bytes(r.integers(97, 123, 60, dtype=np.uint8)).decode()
+    say = lambda k: bytes(r.integers(97, 123, k, dtype=np.uint8)).decode()
+    rows = [(k, say(70) + phrase + say(70), "a") for k in range(150)]
+    rows += [(1_000 + k, say(20) + rows[k][1][30 : 150 + k] + say(20), "a") for k in range(40)]
+    found = {r.doc_id: bytes(r.kept).decode() for r in without_repeated_strings(table(spark, rows), n, windows).collect()}
+    assert all(found[k] == text for k, text, _ in rows[:150])
+    assert all(len(found[k]) <= 40 for k, _, _ in rows[150:])
+
+
 def test_rows_without_id_and_empty_tables(spark):
     text = " ".join(f"word{k}" for k in range(40))
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (2, text), (2, text)], "doc_id long, text string")

@@ -4,6 +4,7 @@ from made_up import documents, empty, table
 import numpy as np
 import pytest
 
+from quarry.llm.queries import document_shards
 from quarry.llm.sharding import permuted, sharded
 
 
@@ -27,3 +28,11 @@ def test_shards_are_even_without_gaps_and_repeat(spark):
     key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text or "", r.shard, r.slot)
     assert sorted(map(key, found)) == sorted(map(key, sharded(table(spark, rows[::-1]).repartition(5), 7).collect()))
     assert sharded(empty(spark), 7).count() == 0
+
+
+def test_storage_order_does_not_matter_when_ids_repeat(spark, tmp_path):
+    rows = [(k % 7, f"text {k}", "a") for k in range(400)]
+    table(spark, rows).write.parquet(f"{tmp_path}/one/documents.parquet")
+    table(spark, rows[::-1]).repartition(5).write.parquet(f"{tmp_path}/two/documents.parquet")
+    one, two = (sorted(map(tuple, document_shards(spark, f"{tmp_path}/{name}").collect()), key=str) for name in ("one", "two"))
+    assert one == two and len({row[2] for row in one}) == 400
