@@ -9,13 +9,14 @@ folders under the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank_strict, strict_trim
 from quarry.functions.vectors import hash_vector
-from quarry.operators import chunking, crawl, documents, embedding, generation, responses, upsert
+from quarry.operators import chunking, crawl, documents, embedding, generation, responses, upsert, vector_index, vector_store
 from quarry.operators.knn import recall_against_exact, recall_per_query
 from quarry.operators.matching import contains_any
 from quarry.operators.questions import rejected_questions, usable_questions, valid_questions as check_questions
@@ -23,7 +24,8 @@ from quarry.plans import answer, enrich, search
 from quarry.session import checkpointed, fresh_dir
 from quarry.sources import schema as schemas
 from quarry.sources.tables import read_table, spread
-from quarry.sources.versioned import publish, read_current
+from quarry.sources.versioned import publish, read_current, step_committed
+from quarry.streaming import jobs as incremental
 
 log = logging.getLogger(__name__)
 
@@ -229,6 +231,28 @@ def approx_search_recall(spark: SparkSession, folder: str) -> DataFrame:
                                        read_table(spark, folder, "crawl_docs"))
 
 
+def stored_index_search(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The batch search through a stored index that is kept current by every batch of changes and read only in part.
+
+    The index stays in ``base`` for later searches.  Recall against the exact
+    search and the share of passages read are written apart.
+    """
+    base, changes = base or fresh_dir(spark, "passage-index"), read_table(spark, folder, "doc_changes")
+    vector_index.create_index(spark, search.passage_codes(_current(spark, folder, ["id", "body"])), base)
+    for (batch,) in changes.select("batch_no").distinct().orderBy("batch_no").collect():
+        docs = upsert.last_changes(changes.where(F.col("batch_no") == batch)).select("id", "body")
+        vector_index.update_index(spark, docs, search.passage_codes(docs), base, f"changes-{batch}")
+    questions = search.question_codes(read_table(spark, folder, "questions"))
+    found = checkpointed(vector_index.search_index(spark, base, questions))
+
+    live = vector_index.read_index(spark, base)
+    exact = search.top_documents(spark, live, questions)
+    recall = recall_per_query(found.select(F.col("query_id").alias("q"), F.explode("ids").alias("doc")), exact).agg(F.avg("recall").alias("recall"))
+    read = found.agg((F.avg("passages_read") / F.lit(max(1, live.count()))).alias("share_read"))
+    _side_output(spark, recall.crossJoin(read), "index-search-recall")
+    return found
+
+
 def _whole_vectors(spark: SparkSession, folder: str, dims: int) -> DataFrame:
     return read_table(spark, folder, "embeddings").where(embedding.right_shape(F.col("embedding"), dims))
 
@@ -406,6 +430,22 @@ def enrich_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _enriched_table(spark, folder)
 
 
+def provider_enrichment(spark: SparkSession, folder: str, make_provider: Callable, store: str | None = None, target: str | None = None) -> DataFrame:
+    """Enrich the crawl index and each batch of changes with the user's own model: every text it was sent, with its vector.
+
+    ``store`` keeps the vectors for later runs and ``target`` is the enriched
+    table, brought up to date after each batch.
+    """
+    crawl_docs, changes = read_table(spark, folder, "crawl_docs"), read_table(spark, folder, "doc_changes")
+    store, target, rejects = store or fresh_dir(spark, "vector-store"), target or fresh_dir(spark, "enriched-by-model"), fresh_dir(spark, "change-rejects")
+    encode = vector_store.stored_encoder(spark, store, make_provider)
+    if not step_committed(spark, target, "initial"):
+        incremental.start_enriched_table(spark, encode(documents.latest_documents(crawl_docs), "initial"), target)
+    for (batch,) in changes.select("batch_no").distinct().orderBy("batch_no").collect():
+        incremental.upsert_changes(spark, changes.where(F.col("batch_no") == batch), crawl_docs.schema, target, rejects, f"changes-{batch}", encode, batch)
+    return vector_store.stored_vectors(spark, store).select("text", "first_batch", "vector")
+
+
 def validate_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """A check of every enriched document."""
     checked = enrich.validate_enriched(_enriched_table(spark, folder))

@@ -69,6 +69,11 @@ def attach_documents(hits: DataFrame, current: DataFrame) -> DataFrame:
                     F.col("score").cast("float").alias("score")))
 
 
+def top_documents(spark: SparkSession, passages: DataFrame, questions: DataFrame, k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
+    """(q, doc, score, rank): the exact best documents for hashed questions among hashed passages (id, chunk_no, codes)."""
+    return exact_top_k(spark, passages, questions, doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
+
+
 def search_hits(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                 k: int = settings.K, doc_filter: Column | None = None, filter_columns: tuple[str, ...] = (),
                 max_words: int = settings.MAX_WORDS, dims: int = settings.DIMS) -> DataFrame:
@@ -76,8 +81,7 @@ def search_hits(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame
     docs = latest_documents(crawl_docs, ["id", "body", *filter_columns])
     if doc_filter is not None:
         docs = docs.where(doc_filter)
-    return exact_top_k(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims),
-                       doc_key="id", chunk_key="chunk_no", corpus_vec=_codes(dims), query_vec=_codes(dims), k=k)
+    return top_documents(spark, passage_codes(docs, max_words=max_words, dims=dims), question_codes(questions, dims), k, dims)
 
 
 def batch_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, **options) -> DataFrame:
