@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank_strict
@@ -59,11 +59,17 @@ def scan_page(crawl_docs: DataFrame, offset: int = 0, size: int = 10) -> DataFra
     """One page of the crawl index in a repeatable order.
 
     Rows with an id, repeats included, ordered by id, last_crawled_at and body
-    (null first); ``pos`` is the 0-based position.  Rows are range-partitioned
-    and counted per partition, so a page far down costs no more than the first.
+    (null first); ``pos`` is the 0-based position.  Rows are counted per id
+    first, which tells the few ids on the page and how many rows are ahead of
+    each.  Only the rows of these ids are read in full and put in order, so a
+    page far down costs no more than the first.
     """
-    rows = crawl_docs.where(F.col("id").isNotNull()).select("id", "last_crawled_at", "body", "url", F.lit(1).alias("_one"))
-    placed = with_running_total(rows, ["id", "last_crawled_at", "body", "url"], "_one", "pos")
+    rows = crawl_docs.where(F.col("id").isNotNull())
+    ids = with_running_total(rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")), ["id"], "_n", "_ahead")
+    page = ids.where((F.col("_ahead") < offset + size) & (F.col("_ahead") + F.col("_n") > offset)).select("id", "_ahead")
+    order = Window.partitionBy("id").orderBy("last_crawled_at", "body", "url")
+    placed = (rows.select("id", "last_crawled_at", "body", "url").join(F.broadcast(page), "id")  # ``size`` ids at most
+              .withColumn("pos", F.col("_ahead") + F.row_number().over(order) - 1))
     return placed.where(F.col("pos").between(offset, offset + size - 1)).select("pos", "id", "url", "last_crawled_at")
 
 

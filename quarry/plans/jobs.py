@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import is_blank_strict, strict_trim
 from quarry.functions.vectors import hash_vector
-from quarry.operators import chunking, crawl, documents, embedding, generation, responses, upsert, vector_index, vector_store
+from quarry.operators import chunking, crawl, documents, embedding, generation, grounding, responses, upsert, vector_index, vector_store
 from quarry.operators.knn import recall_against_exact, recall_per_query
 from quarry.operators.matching import contains_any
 from quarry.operators.questions import rejected_questions, usable_questions, valid_questions as check_questions
@@ -127,6 +127,15 @@ def create_enriched_target(spark: SparkSession, folder: str) -> DataFrame:
     return schemas.create_enriched_target(spark, read_table(spark, folder, "crawl_docs").schema, target)
 
 
+def typed_target(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """An empty enriched table with the types of the merged mapping, unless the crawl index clashes with them."""
+    columns = schemas.typed_target(spark, schemas.merge_schema(read_table(spark, folder, "index_mappings")),
+                                   read_table(spark, folder, "crawl_docs").schema, target or fresh_dir(spark, "typed-target"))
+    for row in columns.where("clash").collect():
+        log.warning("%s is %s, but the mapping declares %s; no target was created", row.field, row.type, row.declared)
+    return columns
+
+
 # ---------------------------------------------------------------- embeddings
 
 def hash_embed(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +381,23 @@ def refresh_hits(spark: SparkSession, folder: str) -> DataFrame:
     return responses.refresh_hits(hits, current)
 
 
+def hits_as_asked(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved hits with the document text that was current when the question was asked."""
+    version = lambda table, time: read_table(spark, folder, table).where("id is not null").select("id", F.col(time).alias("version_at"), "title", "body")
+    hits = responses.shred_search_responses(read_table(spark, folder, "search_responses"))
+    return grounding.versions_as_asked(hits, read_table(spark, folder, "questions"),
+                                       version("crawl_docs", "last_crawled_at").unionByName(version("doc_changes", "changed_at")))
+
+
+def answer_grounding(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources found for its question back each sentence of a recorded answer."""
+    questions = read_table(spark, folder, "questions")
+    usable = usable_questions(check_questions(questions)).select("query_id")
+    answers = checkpointed(generation.stream_assembly(read_table(spark, folder, "gen_lines")).join(usable, "query_id", "left_semi"))
+    asked = questions.join(answers.select("query_id"), "query_id", "left_semi")
+    return grounding.answer_grounding(answers, search.batch_search(spark, asked, read_table(spark, folder, "crawl_docs")))
+
+
 def stream_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Answers put together from recorded model output."""
     answers, quarantined = generation.stream_assembly(read_table(spark, folder, "gen_lines"), with_quarantine=True)

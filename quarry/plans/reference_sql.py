@@ -400,6 +400,19 @@ SELECT h.response_id, h.rank, h.id, d.id IS NOT NULL AS present, d.title, d.url,
 FROM ({SHRED_SEARCH_RESPONSES}) h LEFT JOIN ({LATEST_DOCUMENTS}) d ON d.id = h.id
 """
 
+HITS_AS_ASKED = f"""
+WITH v AS (
+  SELECT DISTINCT id, last_crawled_at AS at, title, body FROM crawl_docs WHERE id IS NOT NULL
+  UNION SELECT id, changed_at, title, body FROM doc_changes WHERE id IS NOT NULL),
+h AS (SELECT s.response_id, s.rank, s.id, q.asked_at FROM ({SHRED_SEARCH_RESPONSES}) s JOIN questions q ON q.query_id = s.query_id),
+c AS (SELECT h.response_id, h.rank, v.*, row_number() OVER (PARTITION BY h.response_id, h.rank
+             ORDER BY v.at DESC, v.body DESC NULLS LAST, v.title DESC NULLS LAST) AS n
+      FROM h JOIN v ON v.id = h.id AND v.at <= h.asked_at)
+SELECT h.response_id, h.rank, h.id, c.at AS version_at, c.title, c.body,
+       (SELECT count(DISTINCT v.at) FROM v WHERE v.id = h.id AND v.at > h.asked_at)::INTEGER AS newer
+FROM h LEFT JOIN c ON c.response_id = h.response_id AND c.rank = h.rank AND c.n = 1
+"""
+
 ANSWER_QUESTIONS = f"""
 WITH q AS ({_USABLE_QUESTIONS}),
 hits AS ({BATCH_SEARCH}),
@@ -435,6 +448,22 @@ g AS (SELECT conv_id, count(*) <> count(DISTINCT turn) OR bool_or(turn IS NULL)
 SELECT conv_id, answer, pieces FROM g WHERE NOT conflict
 """
 
+def _token_list(x: str) -> str:
+    return f"list_distinct(list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}]+'), lambda t: lower(t)))"
+
+
+ANSWER_GROUNDING = f"""
+WITH a AS (SELECT query_id, {_sentences('answer')} AS s FROM ({STREAM_ASSEMBLY})
+           WHERE query_id IN (SELECT query_id FROM ({_USABLE_QUESTIONS})) AND NOT {_blank('answer')}),
+s AS (SELECT query_id, unnest(range(len(s)))::INTEGER AS sentence_no, unnest(s) AS sentence FROM a),
+t AS (SELECT *, {_token_list('sentence')} AS said FROM s),
+h AS (SELECT query_id, rank, id, {_token_list("coalesce(body, '')")} AS held FROM ({BATCH_SEARCH}))
+SELECT t.query_id, t.sentence_no, any_value(t.sentence) AS sentence,
+       CASE WHEN any_value(len(t.said)) > 0 THEN arg_max(h.id, (len(list_intersect(t.said, h.held)) / len(t.said), -h.rank)) END AS source_id,
+       CASE WHEN any_value(len(t.said)) > 0 THEN coalesce(max(len(list_intersect(t.said, h.held)) / len(t.said)), 0) END::DOUBLE AS support
+FROM t LEFT JOIN h ON h.query_id = t.query_id GROUP BY t.query_id, t.sentence_no
+"""
+
 ANSWERS_WITH_QUESTIONS = f"""
 SELECT a.query_id, q.text AS question, q.asked_at, a.answer, a.complete
 FROM ({STREAM_ASSEMBLY}) a JOIN questions q ON q.query_id = a.query_id

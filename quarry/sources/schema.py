@@ -7,6 +7,8 @@ are kept as raw JSON strings.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,3 +85,49 @@ def create_enriched_target(spark: SparkSession, source: T.StructType, path: str)
     """
     spark.createDataFrame([], enriched_schema(source)).write.mode("errorifexists").parquet(path)
     return spark.createDataFrame(column_rows(spark.read.parquet(path).schema), SCHEMA_ROWS)
+
+
+_MAPPED = {"text": T.StringType(), "keyword": T.StringType(), "date": T.TimestampType(), "integer": T.IntegerType(), "long": T.LongType(),
+           "boolean": T.BooleanType(), "float": T.FloatType(), "double": T.DoubleType(), "dense_vector": T.ArrayType(T.DoubleType())}
+
+
+def mapped_type(definition: dict) -> T.DataType:
+    """The column type of a field definition of an index mapping, inner fields included."""
+    kind = definition.get("type", "object")
+    if kind in ("object", "nested"):
+        inner = T.StructType([T.StructField(name, mapped_type(d)) for name, d in definition.get("properties", {}).items()])
+        return T.ArrayType(inner) if kind == "nested" else inner
+    if kind not in _MAPPED:
+        raise ValueError(f"the mapping type {kind} has no column type")
+    return _MAPPED[kind]
+
+
+def fits(declared: T.DataType, column: T.DataType) -> bool:
+    """Whether a column can hold a mapped field, which may have one value or a list of them."""
+    def same(a: T.DataType, b: T.DataType) -> bool:
+        if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+            return set(a.names) == set(b.names) and all(fits(f.dataType, b[f.name].dataType) for f in a)
+        if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+            return same(a.elementType, b.elementType)
+        return a.simpleString() == b.simpleString()
+
+    return same(declared, column) or (isinstance(column, T.ArrayType) and same(declared, column.elementType))
+
+
+def typed_target(spark: SparkSession, merged: DataFrame, source: T.StructType, path: str) -> DataFrame:
+    """Create an empty table at ``path`` whose columns follow the merged mapping (field, definition) and the source table.
+
+    Returns ``field``, ``declared`` (type by the mapping), ``type`` and
+    ``clash`` for each column.  A source column keeps its type; where it can't
+    hold what the mapping declares, it clashes, and nothing is created.  Fails
+    if the target exists.
+    """
+    declared = {r.field: mapped_type(json.loads(r.definition)) for r in merged.collect()}  # one row per field of the index
+    columns = {f.name: f.dataType for f in source.fields}
+    names = [*columns, *(name for name in declared if name not in columns)]
+    clashes = {name for name in declared if name in columns and not fits(declared[name], columns[name])}
+    if not clashes:
+        schema = T.StructType([T.StructField(name, columns.get(name, declared.get(name))) for name in names])
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    rows = [(name, declared[name].simpleString() if name in declared else None, columns.get(name, declared.get(name)).simpleString(), name in clashes) for name in names]
+    return spark.createDataFrame(rows, "field string, declared string, type string, clash boolean")
