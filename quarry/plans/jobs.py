@@ -24,7 +24,7 @@ from quarry.plans import answer, enrich, search
 from quarry.session import checkpointed, fresh_dir
 from quarry.sources import schema as schemas
 from quarry.sources.tables import read_table, spread
-from quarry.sources.versioned import publish, read_current, step_committed
+from quarry.sources.versioned import commit, publish, read_current, step_committed
 from quarry.streaming import jobs as incremental
 
 log = logging.getLogger(__name__)
@@ -570,8 +570,27 @@ def crawl_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     index, enriched, answers = (fresh_dir(spark, name) for name in ("site-index", "site-enriched", "site-answers"))
     answer.crawled_documents(spark, read_table(spark, folder, "site_pages"), read_table(spark, folder, "seed_domains"),
                              read_table(spark, folder, "crawl_rules")).write.parquet(index)
-    docs, questions = spark.read.parquet(index), read_table(spark, folder, "questions")
-    enrich.enrich(docs).write.parquet(enriched)
+    questions = read_table(spark, folder, "questions")
+    enrich.enrich(spark.read.parquet(index)).write.parquet(enriched)
     _side_output(spark, rejected_questions(check_questions(questions)), "question-rejects")
-    answer.answers_with_sources(spark, questions, docs).write.parquet(answers)
+    answer.answers_with_sources(spark, questions, spark.read.parquet(enriched)).drop("context").write.parquet(answers)
     return spark.read.parquet(answers)
+
+
+def refresh_answers(spark: SparkSession, folder: str, enriched: str | None = None, answers: str | None = None) -> DataFrame:
+    """Bring the enriched table up to date with all document changes, and answer those questions again whose context changed.
+
+    ``answers`` gets the first answers and then the new ones as a further part.
+    """
+    crawl_docs, questions = read_table(spark, folder, "crawl_docs"), read_table(spark, folder, "questions")
+    enriched, answers = enriched or fresh_dir(spark, "enriched-live"), answers or fresh_dir(spark, "answers-live")
+    incremental.start_enriched_table(spark, enrich.enrich(documents.latest_documents(crawl_docs)), enriched)
+    commit(spark, answer.answers_with_sources(spark, questions, incremental.read_enriched(spark, enriched), source="id"), answers, "initial")
+    before = read_current(spark, answers)
+
+    incremental.upsert_changes(spark, read_table(spark, folder, "doc_changes"), crawl_docs.schema, enriched, fresh_dir(spark, "change-rejects"),
+                               "changes", lambda docs, step, first_batch: enrich.enrich(docs))
+    after = checkpointed(answer.answers_with_sources(spark, questions, incremental.read_enriched(spark, enriched), source="id"))
+    changed = answer.changed_answers(before, after)
+    commit(spark, after.join(changed.select("query_id"), "query_id", "left_semi"), answers, "changes")
+    return changed

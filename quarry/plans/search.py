@@ -113,6 +113,15 @@ def hit_passages(spark: SparkSession, questions: DataFrame, crawl_docs: DataFram
                     F.col("score").cast("float").alias("score"), "matched"))
 
 
+def enriched_search(spark: SparkSession, questions: DataFrame, enriched: DataFrame, *, k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
+    """The batch search over the vectors stored in an enriched table: no body is cut or encoded again."""
+    stored = enriched.select("id", F.posexplode("body_chunks").alias("chunk_no", "chunk")).select("id", "chunk_no", F.col("chunk.predicted_value").alias("vector"))
+    hits = checkpointed(exact_top_k(spark, stored, question_codes(questions, dims), doc_key="id", chunk_key="chunk_no",
+                                    corpus_vec=VectorColumn("vector", dims), query_vec=_codes(dims), k=k))
+    found = enriched.select("id", "title", "url", "body").join(hits.select(F.col("doc").alias("id")).distinct(), "id", "left_semi")
+    return attach_documents(hits, found)
+
+
 def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
     """Search results for display: question, rank, title, url and score; the body only with ``debug``."""
     return hits.select("query_id", "rank", "title", "url", "score", *(["body"] if debug else []))
