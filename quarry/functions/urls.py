@@ -31,10 +31,13 @@ def path(url: Column) -> Column:
 
 
 def resolve(link: Column, page_host: Column) -> tuple[Column, Column]:
-    """(host, path) of a link found on a page: ``/x`` links resolve against the page's host."""
+    """(host, path) of a link found on a page: ``/x`` links resolve against the page's host.
+
+    Links of other kinds than these and ``http(s)://`` lead nowhere: their path is null.
+    """
     rel = link.startswith("/") & ~link.startswith("//")
     return (F.when(rel, page_host).otherwise(host(link)),
-            F.when(rel, path(link)).when(is_absolute(link), path(link)))
+            F.when(rel | link.rlike("(?i)^https?://"), path(link)))
 
 
 def node_path(p: Column) -> Column:

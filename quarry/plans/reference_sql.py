@@ -650,7 +650,7 @@ _LINKS = f"""
 SELECT n.id AS src_id, n.depth AS src_depth,
        CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,
        CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN {_path('l')}
-            WHEN regexp_matches(l, '{_ABSOLUTE}') THEN {_path('l')} END AS path
+            WHEN regexp_matches(l, '(?i)^https?://') THEN {_path('l')} END AS path
 FROM (SELECT id, host, depth, unnest(links) AS l FROM ({_NODES})) n
 """
 
@@ -670,7 +670,7 @@ links AS (
   SELECT row_number() OVER () AS k, n.node AS src, n.host AS src_host,
          CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN n.host ELSE {_host('l')} END AS host,
          CASE WHEN starts_with(l, '/') AND NOT starts_with(l, '//') THEN {_path('l')}
-              WHEN regexp_matches(l, '{_ABSOLUTE}') THEN {_path('l')} END AS path
+              WHEN regexp_matches(l, '(?i)^https?://') THEN {_path('l')} END AS path
   FROM (SELECT node, host, unnest(links) AS l FROM nodes) n),
 same_host AS (SELECT * FROM links WHERE host IS NOT NULL AND path IS NOT NULL AND host = src_host),
 edges AS (SELECT DISTINCT src, {_node('host', 'path')} AS dst FROM ({_ruled('SELECT * FROM same_host', 'k')})

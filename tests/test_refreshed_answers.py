@@ -24,9 +24,9 @@ def test_only_questions_with_a_new_context_are_answered_again(spark, sf0001, tmp
 def test_crawl_to_answers_on_made_up_pages(spark, tmp_path):
     page = lambda title, text: f"<html><title>{title}</title><article><p>{text}</p></article></html>"
     site = "https://site.example"
-    rows = [(1, f"{site}/", ["/cats", f"{site}/private/dogs", "ftp://site.example/birds"], page("Home", "Welcome to all animals.")),
+    rows = [(1, f"{site}/", ["/cats", f"{site}/private/dogs", "ftp://site.example/birds", "birds"], page("Home", "Welcome to all animals.")),
             (2, f"{site}/cats", ["/"], page("Old", "Nothing here.")), (3, f"{site}/cats/", [], page("Cats", "Cats purr &amp; sleep. They hunt mice.")),
-            (4, f"{site}/private/dogs", [], page("Dogs", "Dogs bark.")), (5, f"{site}/lonely", [], page("Lonely", "Cats purr, and no link leads here."))]
+            (4, f"{site}/private/dogs", [], page("Dogs", "Dogs bark.")), (5, f"{site}/lonely", [], page("Lonely", "Cats purr, and no link leads here.")), (6, f"{site}/birds", [], page("Birds", "Do cats purr? Birds sing."))]
     save = lambda name, table: table.write.parquet(f"{tmp_path}/{name}.parquet")
     save("site_pages", spark.createDataFrame([(n, url, None, links, html) for n, url, links, html in rows], PAGES)
          .withColumn("fetched_at", F.timestamp_seconds(F.col("page_no") * 1_000)))
