@@ -7,12 +7,12 @@ over both sides where neither is small; no vector passes through the driver.
 A document scores as its best row.  Each block keeps its best documents per
 query, a task merges those of its blocks, and one small shuffle merges tasks.
 
-The approximate search looks closely at few rows.  In each block, vectors are
-first compared with every number rounded to four bits; the ``num_candidates``
-nearest rows per query are the shortlist, and only their documents are scored,
-over all their rows.  Every score it returns is thus
-the exact one, and as every block has a shortlist of its own, recall does not
-fall as the corpus grows.
+The approximate search looks closely at few documents.  Vectors are first
+compared with every number rounded to eight bits; the ``num_candidates``
+documents that seem nearest to a query in the whole corpus are its shortlist.
+Only these are scored, over all their rows, so every score it returns is the
+exact one.  A task passes over documents that seem further away than the
+shortlist it already holds, so the later a block comes, the fewer it scores.
 
 Scores are cosine similarities (0 when either vector is zero), rounded to
 ``settings.SCORE_DECIMALS`` before ranking; ties go to the smaller document
@@ -37,6 +37,8 @@ from quarry.session import checkpointed
 # Rows packed into one block, and candidates a task gathers before it merges them.
 _BLOCK_ROWS = 2_000
 _MERGE_ROWS = 500_000
+# Blocks of queries whose shortlists a task remembers; a forgotten one only costs time.
+_REMEMBERED = 64
 
 
 class VectorColumn:
@@ -57,7 +59,7 @@ def _round(s: np.ndarray) -> np.ndarray:
     return np.round(s, settings.SCORE_DECIMALS)
 
 
-def _topk_mask(d: np.ndarray, k: int) -> np.ndarray:
+def top_mask(d: np.ndarray, k: int) -> np.ndarray:
     """Per column, the k best rows by value desc then row index asc (rows sorted by key)."""
     valid = d > -np.inf
     u = d.shape[0]
@@ -112,7 +114,7 @@ def _by_document(docs: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.n
     return order, distinct, np.flatnonzero(np.append(True, np.diff(at[order]) > 0))
 
 
-def _met(corpus: DataFrame, queries: DataFrame, doc_key: str, chunk_key: str | None, query_key: str,
+def compare_blocks(corpus: DataFrame, queries: DataFrame, doc_key: str, chunk_key: str | None, query_key: str,
          corpus_vec: VectorColumn, query_vec: VectorColumn, find, extra: list[T.StructField], merge=None) -> DataFrame:
     """``find(docs, chunks, corpus matrix, queries, query matrix)`` for every two blocks: q, doc, score and ``extra``."""
     chunk = [chunk_key] if chunk_key else []
@@ -145,17 +147,38 @@ def _met(corpus: DataFrame, queries: DataFrame, doc_key: str, chunk_key: str | N
 
 
 def _coarse(matrix: np.ndarray) -> np.ndarray:
-    """Each row with its numbers rounded to 15 steps between plus and minus its largest."""
-    step = np.abs(matrix).max(axis=1, keepdims=True).astype(np.float32) / 7
+    """Each row with its numbers rounded to 255 steps between plus and minus its largest."""
+    step = np.abs(matrix).max(axis=1, keepdims=True).astype(np.float32) / 127
     return np.rint(matrix / np.where(step > 0, step, 1)).astype(np.float32) * step
 
 
-def _top(found: pd.DataFrame, k: int) -> pd.DataFrame:
-    best = found.sort_values(["q", "score", "doc"], ascending=[True, False, True], kind="mergesort").drop_duplicates(["q", "doc"])
+def best_found(found: pd.DataFrame, k: int, by: str = "score") -> pd.DataFrame:
+    """The k best documents per query among a task's candidates."""
+    best = found.sort_values(["q", by, "doc"], ascending=[True, False, True], kind="mergesort").drop_duplicates(["q", "doc"])
     return best.groupby("q", sort=False).head(k)
 
 
-def _rank(cands: DataFrame, k: int) -> DataFrame:
+class _Nearest:
+    """Picks the documents of a block that may be among the ``n`` nearest to a query, given the blocks before it."""
+
+    def __init__(self, n: int):
+        self.n, self.held = n, {}
+
+    def __call__(self, asked: np.ndarray, near: np.ndarray) -> np.ndarray:
+        block = tuple(asked.tolist())
+        mask = top_mask(near, self.n)
+        held = self.held.pop(block, None)
+        if held is not None:
+            mask &= near >= held.min(axis=0)
+            near = np.concatenate([held, np.where(mask, near, -np.inf)])
+        if len(near) >= self.n:
+            self.held[block] = np.partition(near, len(near) - self.n, axis=0)[len(near) - self.n :]
+            if len(self.held) > _REMEMBERED:
+                del self.held[next(iter(self.held))]
+        return mask
+
+
+def ranked(cands: DataFrame, k: int) -> DataFrame:
     """Merge the tasks' candidates and keep the k best per query."""
     best = cands.groupBy("q", "doc").agg(F.max("score").alias("score"))
     w = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("doc"))
@@ -170,10 +193,10 @@ def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, d
         scores = np.maximum.reduceat(_round(matrix @ asked_matrix.T), starts, axis=0)
         if exclude_self:
             scores[docs[:, None] == asked[None, :]] = -np.inf
-        doc, query = np.nonzero(_topk_mask(scores, k))
+        doc, query = np.nonzero(top_mask(scores, k))
         return pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": scores[doc, query]})
 
-    return _rank(_met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find, [], lambda f: _top(f, k)), k)
+    return ranked(compare_blocks(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find, [], lambda f: best_found(f, k)), k)
 
 
 def shortlist_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
@@ -184,24 +207,29 @@ def shortlist_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame,
     if chunk_key:  # all rows of a document in one block, so that its score is whole
         corpus = corpus.repartition(doc_key).sortWithinPartitions(doc_key)
 
+    nearest = _Nearest(num_candidates)
+
     def find(docs, starts, chunks, matrix, asked, asked_matrix):
-        near = _coarse(matrix) @ asked_matrix.astype(np.float32).T
-        ends, document = np.append(starts[1:], len(matrix)), np.repeat(np.arange(len(docs)), np.diff(np.append(starts, len(matrix))))
+        near = np.maximum.reduceat(_coarse(matrix) @ asked_matrix.astype(np.float32).T, starts, axis=0)
         if exclude_self:
-            near[docs[document][:, None] == asked[None, :]] = -np.inf
-        n = min(num_candidates, len(near))
-        rows = np.argpartition(-near, n - 1, axis=0)[:n]
-        pairs = np.unique(document[rows] * len(asked) + np.arange(len(asked)))
-        doc, query = np.divmod(pairs, len(asked))
-        sizes = (ends - starts)[doc]
+            near[docs[:, None] == asked[None, :]] = -np.inf
+        doc, query = np.nonzero(nearest(asked, near))
+        if not len(doc):
+            return pd.DataFrame()
+        sizes = np.diff(np.append(starts, len(matrix)))[doc]
         row = np.repeat(starts[doc] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores, asking = np.empty(len(row)), np.repeat(query, sizes)
         for a in range(0, len(row), 50_000):
             scores[a : a + 50_000] = np.einsum("ij,ij->i", matrix[row[a : a + 50_000]], asked_matrix[asking[a : a + 50_000]])
-        found = pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": np.maximum.reduceat(_round(scores), np.cumsum(sizes) - sizes)})
-        return _top(found[found["q"] != found["doc"]] if exclude_self else found, k)
+        return pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": np.maximum.reduceat(_round(scores), np.cumsum(sizes) - sizes),
+                             "near": near[doc, query].astype(np.float64)})
 
-    return _rank(_met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find, [], lambda f: _top(f, k)), k)
+    found = compare_blocks(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find,
+                           [T.StructField("near", T.DoubleType())], lambda f: best_found(f, num_candidates, "near"))
+    w = Window.partitionBy("q").orderBy(F.desc("near"), F.asc("doc"))
+    shortlist = (found.groupBy("q", "doc").agg(F.max("near").alias("near"), F.max("score").alias("score"))
+                 .withColumn("place", F.row_number().over(w)).where(F.col("place") <= num_candidates))
+    return ranked(shortlist, k)
 
 
 def positive_pairs(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *, doc_key: str,
@@ -219,7 +247,7 @@ def positive_pairs(spark: SparkSession, corpus: DataFrame, queries: DataFrame, *
         return pd.DataFrame({"q": asked[query], "doc": docs[doc], "score": best[doc, query],
                              "best_chunk": chunks[first[doc, query]].astype(np.int64), "matched": matched[doc, query]})
 
-    cands = _met(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find,
+    cands = compare_blocks(corpus, queries, doc_key, chunk_key, query_key, corpus_vec, query_vec, find,
                  [T.StructField("best_chunk", T.LongType()), T.StructField("matched", T.LongType())])
     best = cands.groupBy("q", "doc").agg(
         F.max(F.struct(F.col("score"), (-F.col("best_chunk")).alias("nc"))).alias("b"),

@@ -20,7 +20,7 @@ from quarry.operators import chunking, crawl, documents, embedding, generation,
 from quarry.operators.knn import recall_against_exact, recall_per_query
 from quarry.operators.matching import contains_any
 from quarry.operators.questions import rejected_questions, usable_questions, valid_questions as check_questions
-from quarry.plans import answer, enrich, search
+from quarry.plans import answer, enrich, search, sql_search as sql
 from quarry.session import checkpointed, fresh_dir
 from quarry.sources import schema as schemas
 from quarry.sources.tables import read_table, spread
@@ -220,6 +220,16 @@ def filtered_search(spark: SparkSession, folder: str, host: str = "proposals.exa
                                doc_filter=F.col("url_host") == host, filter_columns=("url_host",))
 
 
+def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 3 documents for every valid question by words and vector together."""
+    return search.hybrid_search(spark, read_table(spark, folder, "questions"), read_table(spark, folder, "crawl_docs"))
+
+
+def sql_search(spark: SparkSession, folder: str, text: str = sql.HITS_BY_CHANNEL_AND_HOST) -> DataFrame:
+    """A caller's own SQL over the questions, the current documents and the search between them."""
+    return sql.sql_search(spark, text, read_table(spark, folder, "questions"), _current(spark, folder))
+
+
 def parent_collapse(spark: SparkSession, folder: str) -> DataFrame:
     """Every question and document that match at all, with the best passage."""
     return search.parent_collapse(spark, read_table(spark, folder, "questions"),

@@ -228,6 +228,10 @@ FROM (SELECT {key}, {_sentences(text)} AS s FROM ({rows}))
 """
 
 
+def _tokens(x: str) -> str:
+    return f"list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}]+'), lambda t: lower(t))"
+
+
 def _document_scores(passage_rows: str, key: str, question_rows: str) -> str:
     """(query_id, key, score): every question against every document with passages.
 
@@ -273,6 +277,33 @@ TITLE_SEARCH = _search_result(_document_scores(
     f"SELECT id, 0 AS chunk_no, title AS passage FROM ({LATEST_DOCUMENTS}) WHERE NOT {_blank('title')}",
     "id", _USABLE_QUESTIONS))
 
+SQL_SEARCH = f"""
+WITH hits AS ({_top3(_document_scores(
+    f"SELECT * FROM ({PASSAGES}) WHERE id IN (SELECT id FROM ({LATEST_DOCUMENTS}) WHERE lang = 'en')", "id", _USABLE_QUESTIONS), "id")})
+SELECT q.channel, d.url_host, count(DISTINCT h.query_id) AS questions, count(*) AS hits, max(h.score)::FLOAT AS best_score
+FROM hits h JOIN questions q ON q.query_id = h.query_id JOIN ({LATEST_DOCUMENTS}) d ON d.id = h.id
+GROUP BY q.channel, d.url_host
+"""
+
+# The 100 best documents by vector and by words (BM25), joined by reciprocal rank.
+HYBRID_SEARCH = f"""
+WITH v AS (SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS r
+           FROM ({_document_scores(PASSAGES, "id", _USABLE_QUESTIONS)}) QUALIFY r <= 100),
+t AS (SELECT id, unnest({_tokens('body')}) AS t FROM ({LATEST_DOCUMENTS})),
+f AS (SELECT id, t, count(*) AS f, sum(count(*)) OVER (PARTITION BY id) AS l FROM t GROUP BY id, t),
+a AS (SELECT count(DISTINCT id) AS docs, count(*) / count(DISTINCT id) AS mean FROM t),
+n AS (SELECT t, count(*) AS n FROM f GROUP BY t),
+q AS (SELECT DISTINCT query_id, unnest({_tokens('question')}) AS t FROM ({_USABLE_QUESTIONS})),
+b AS (SELECT query_id, id, round(sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS s
+      FROM q JOIN n ON n.t = q.t JOIN f ON f.t = q.t CROSS JOIN a GROUP BY query_id, id),
+w AS (SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY s DESC, id) AS r FROM b QUALIFY r <= 100),
+j AS (SELECT coalesce(v.query_id, w.query_id) AS query_id, coalesce(v.id, w.id) AS id, v.r::INTEGER AS vector_rank, w.r::INTEGER AS word_rank,
+             round(coalesce(1 / (60 + v.r), 0) + coalesce(1 / (60 + w.r), 0), 6) AS score
+      FROM v FULL JOIN w ON w.query_id = v.query_id AND w.id = v.id)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id))::INTEGER AS rank, id, score::DOUBLE AS score, vector_rank, word_rank
+FROM j QUALIFY rank <= 3
+"""
+
 PARENT_COLLAPSE = f"""
 WITH p AS ({PASSAGES}), q AS ({_USABLE_QUESTIONS}),
 ps AS ({_sparse('p', ['id', 'chunk_no'], 'passage')}),
@@ -372,10 +403,6 @@ FROM ({PROMPT_TEMPLATE})
 """
 
 
-def _tokens(x: str) -> str:
-    return f"list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}]+'), lambda t: lower(t))"
-
-
 def _extractive(rows: str, key: str) -> str:
     """(key, answer, overlap): the context sentence sharing most distinct question tokens, earliest on ties."""
     return f"""

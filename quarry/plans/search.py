@@ -8,7 +8,7 @@ and never shuffled (see :mod:`quarry.operators.knn`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import settings
@@ -19,6 +19,7 @@ from quarry.operators.documents import latest_documents
 from quarry.operators.knn import (VectorColumn, exact_top_k, shortlist_top_k, positive_pairs, recall_against_exact,
                                   recall_per_query)
 from quarry.operators.questions import usable_questions, valid_questions
+from quarry.operators.word_search import word_top_k
 from quarry.session import checkpointed
 from quarry.sources.tables import spread
 
@@ -127,6 +128,27 @@ def result_listing(hits: DataFrame, debug: bool = False) -> DataFrame:
     return hits.select("query_id", "rank", "title", "url", "score", *(["body"] if debug else []))
 
 
+def hybrid_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *, k: int = settings.K,
+                  listed: int = 100, dims: int = settings.DIMS) -> DataFrame:
+    """The best ``k`` documents per question by its words and its vector together (reciprocal rank fusion).
+
+    The ``listed`` best documents by vector and by words each give a document
+    1 / (60 + its rank there); ``vector_rank`` and ``word_rank`` are null where it is not listed.
+    """
+    docs = checkpointed(latest_documents(crawl_docs, ["id", "body"]))
+    by_vector = top_documents(spark, passage_codes(docs, dims=dims), question_codes(questions, dims), listed, dims)
+    by_words = word_top_k(docs, usable_questions(valid_questions(questions)), k=listed)
+    none = F.lit(None).cast("int")
+    both = (by_vector.select("q", "doc", F.col("rank").alias("vector_rank"), none.alias("word_rank"))
+            .unionByName(by_words.select("q", "doc", none.alias("vector_rank"), F.col("rank").alias("word_rank")))
+            .groupBy("q", "doc").agg(F.max("vector_rank").alias("vector_rank"), F.max("word_rank").alias("word_rank")))
+    share = [F.coalesce(1 / (60 + F.col(c)), F.lit(0.0)) for c in ("vector_rank", "word_rank")]
+    best = Window.partitionBy("q").orderBy(F.desc("score"), "doc")
+    return (both.withColumn("score", F.round(share[0] + share[1], settings.SCORE_DECIMALS))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("q").alias("query_id"), "rank", F.col("doc").alias("id"), "score", "vector_rank", "word_rank"))
+
+
 def title_search(spark: SparkSession, questions: DataFrame, crawl_docs: DataFrame, *,
                  k: int = settings.K, dims: int = settings.DIMS) -> DataFrame:
     """Best ``k`` documents per question by title vector; documents without a title never appear."""

@@ -20,7 +20,8 @@ benchmark_search quality_filtered_search benchmark_recall shred_search_responses
 context_assembly prompt_template generation_request_json extractive_answer refresh_hits stream_assembly
 conversation_assembly answers_with_questions answer_questions bulk_upsert stale_changes upsert_batch_report
 url_rules seed_domain_filter merge_schema validate_enriched enrich_documents enrich_shared_documents
-uncrawled_links crawl_reachability hits_as_asked answer_grounding""".split()
+uncrawled_links crawl_reachability hits_as_asked answer_grounding
+sql_search hybrid_search""".split()
 
 JSON_COLUMNS = ("request", "line", "definition")
 

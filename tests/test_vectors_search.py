@@ -136,6 +136,21 @@ def test_approximate_search_with_one_question_and_many_passages(spark):
         assert all(exact[r.q, r.doc] == r.score for r in approx)
 
 
+def test_shortlist_is_one_per_query_over_all_blocks(spark, monkeypatch):
+    """Made-up vectors in many blocks: only the documents nearest over the whole corpus are scored."""
+    from quarry.operators import knn
+    monkeypatch.setattr(knn, "_BLOCK_ROWS", 20)
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    corpus = spark.createDataFrame(rows, "vec_id long, v array<double>").repartition(3)
+    vec = VectorColumn("v", 8)
+    args = dict(doc_key="vec_id", query_key="vec_id", corpus_vec=vec, query_vec=vec, exclude_self=True)
+    asked = corpus.where("vec_id < 30")
+    assert shortlist_top_k(spark, corpus, asked, k=50, num_candidates=7, **args).groupBy("q").count().where("count <> 7").count() == 0
+    approx = shortlist_top_k(spark, corpus, asked, num_candidates=20, **args)
+    assert recall_against_exact(approx, exact_top_k(spark, corpus, asked, **args)).first()["recall"] >= 0.9
+
+
 def test_hit_passages_explain_every_hit(spark, sf0001):
     found = {(r.query_id, r.rank): r for r in jobs.hit_passages(spark, sf0001).collect()}
     hits = jobs.batch_search(spark, sf0001).collect()
