@@ -23,8 +23,9 @@ from quarry.operators.questions import rejected_questions, usable_questions, val
 from quarry.plans import answer, enrich, search, sql_search as sql
 from quarry.session import checkpointed, fresh_dir
 from quarry.sources import schema as schemas
+from quarry.sources.split_table import create_split, piece_folders, read_split, upsert_split
 from quarry.sources.tables import read_table, spread
-from quarry.sources.versioned import commit, publish, read_current, step_committed
+from quarry.sources.versioned import commit, read_current, step_committed
 from quarry.streaming import jobs as incremental
 
 log = logging.getLogger(__name__)
@@ -320,7 +321,7 @@ def benchmark_recall(spark: SparkSession, folder: str) -> DataFrame:
     bench = read_table(spark, folder, "benchmark")
     docs = spread(read_table(spark, folder, "documents"), "doc_id")
     items = bench.select("item_id", F.when(~is_blank_strict(F.col("text")), strict_trim(F.col("text"))).alias("t"))
-    planted = contains_any(spark, docs, "doc_id", "text", items, "item_id", "t").select(
+    planted = contains_any(docs, "doc_id", "text", items, "item_id", "t").select(
         F.col("pattern_id").alias("item_id"), "doc_id")
     hits = search.benchmark_search(spark, bench, docs).select("item_id", "doc_id", "rank")
     found = planted.join(hits, ["item_id", "doc_id"], "left")
@@ -511,17 +512,22 @@ def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upserts
 
-def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step: str = "bulk-upsert") -> DataFrame:
-    """Apply all document changes; the result becomes the new version of the table folder ``index``.
+def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step: str = "bulk-upsert", pieces: int = 64) -> DataFrame:
+    """Apply all document changes to the index in the folder ``index``; return the index.
 
-    ``step`` names this run: running it again changes nothing.
+    Where there is no index yet, one is made from the crawled documents, split
+    by id into ``pieces``.  Later runs rewrite only the pieces that hold a
+    changed id.  ``step`` names this run: running it again changes nothing.
     """
     changes = read_table(spark, folder, "doc_changes")
     _side_output(spark, upsert.rejected_changes(changes), "change-rejects")
-    merged = upsert.bulk_upsert(_current(spark, folder, ["id", "title", "url", "body", "last_crawled_at"]), changes)
     base = index or fresh_dir(spark, "crawl-index")
-    publish(spark, merged, base, step=step)
-    return read_current(spark, base)
+    merged = upsert.bulk_upsert(_current(spark, folder, ["id", "title", "url", "body", "last_crawled_at"]), changes)
+    if piece_folders(spark, base):
+        upsert_split(spark, changes, base, merged.schema, "id", upsert.merge_changes, step)
+    else:
+        create_split(spark, merged, base, "id", pieces, step)
+    return read_split(spark, base, merged.schema)
 
 
 def stale_changes(spark: SparkSession, folder: str) -> DataFrame:

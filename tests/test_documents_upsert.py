@@ -110,3 +110,34 @@ def test_spread_only_splits_inputs_coarser_than_the_cluster(spark):
     assert sorted(r.id for r in spread(one, "id").collect()) == list(range(100))
     many = spark.range(100).repartition(cores + 3)
     assert spread(many, "id").rdd.getNumPartitions() == cores + 3
+
+
+def test_upserts_rewrite_only_the_pieces_they_touch(spark):
+    from quarry.session import fresh_dir
+    from quarry.sources.split_table import create_split, piece_folders, read_split, upsert_split
+
+    current, changes = _fixtures(spark)
+    start = upsert.bulk_upsert(current, changes.limit(0))
+    base, pieces = fresh_dir(spark, "t-split"), 16
+    many = start.unionByName(spark.range(200).selectExpr("concat('more ', id) id", "'t' title", "'u' url", "'b' body", "null updated_at", "'crawl' origin"))
+    create_split(spark, many, base, "id", pieces, "start")
+    before = piece_folders(spark, base)
+    assert len(before) == pieces
+    touched = upsert_split(spark, changes, base, many.schema, "id", upsert.merge_changes, "first")
+    after = piece_folders(spark, base)
+    assert 0 < touched <= 3 and sum(after[p] != before[p] for p in before) == touched
+    expected = upsert.merge_changes(many, changes).collect()
+    assert sorted(map(str, read_split(spark, base, many.schema).collect())) == sorted(map(str, expected))
+    assert upsert_split(spark, changes, base, many.schema, "id", upsert.merge_changes, "first") == 0
+    assert upsert_split(spark, changes.where("id is null"), base, many.schema, "id", upsert.merge_changes, "none") == 0
+    assert piece_folders(spark, base) == after
+
+
+def test_bulk_upsert_into_an_existing_index(spark, sf0001):
+    from quarry.plans import jobs
+    from quarry.session import fresh_dir
+
+    base = fresh_dir(spark, "t-index")
+    once = sorted(map(str, jobs.bulk_upsert(spark, sf0001, base, "one", 8).collect()))
+    again = sorted(map(str, jobs.bulk_upsert(spark, sf0001, base, "two", 8).collect()))
+    assert once == again == sorted(map(str, jobs.bulk_upsert(spark, sf0001).collect()))
