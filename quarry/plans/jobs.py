@@ -512,12 +512,14 @@ def enrich_shared_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upserts
 
-def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step: str = "bulk-upsert", pieces: int = 64) -> DataFrame:
+def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step: str = "bulk-upsert", pieces: int | None = None) -> DataFrame:
     """Apply all document changes to the index in the folder ``index``; return the index.
 
     Where there is no index yet, one is made from the crawled documents, split
-    by id into ``pieces``.  Later runs rewrite only the pieces that hold a
-    changed id.  ``step`` names this run: running it again changes nothing.
+    by id into ``pieces`` (by default one for every four partitions that the
+    crawled documents are read in, 16 at least).  Later runs rewrite only the
+    pieces that hold a changed id.  ``step`` names this run: running it again
+    changes nothing.
     """
     changes = read_table(spark, folder, "doc_changes")
     _side_output(spark, upsert.rejected_changes(changes), "change-rejects")
@@ -526,6 +528,7 @@ def bulk_upsert(spark: SparkSession, folder: str, index: str | None = None, step
     if piece_folders(spark, base):
         upsert_split(spark, changes, base, merged.schema, "id", upsert.merge_changes, step)
     else:
+        pieces = pieces or max(16, read_table(spark, folder, "crawl_docs").rdd.getNumPartitions() // 4)
         create_split(spark, merged, base, "id", pieces, step)
     return read_split(spark, base, merged.schema)
 
