@@ -1,5 +1,9 @@
 """Encoding and pairing happen where the rows are: nothing is grouped, sorted or built as objects afterwards."""
 
+import numpy as np
+import pyarrow as pa
+
+from quarry.functions.vectors import _dense
 from quarry.operators.knn import VectorColumn, positive_pairs
 
 
@@ -14,3 +18,9 @@ def test_pairs_are_whole_where_they_are_found(spark):
     pairs = positive_pairs(spark, corpus, queries, doc_key="id", chunk_key="chunk_no", corpus_vec=vec, query_vec=vec)
     assert "Aggregate" not in _plan(pairs)
     assert [tuple(r) for r in pairs.collect()] == [(1, "a", 1.0, 0, 2)]
+
+
+def test_dense_vectors_lie_in_one_piece():
+    found = _dense(pa.array([[9], [2, 2, 5], None, []], pa.list_(pa.int32())).slice(1), 4)
+    assert found.null_count == 1 and found[1].as_py() is None
+    assert np.allclose(found[0].as_py(), [0, 2 / 5**0.5, -1 / 5**0.5, 0]) and found[2].as_py() == [0, 0, 0, 0]
