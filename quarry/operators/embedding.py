@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry import settings
 from quarry.functions.text import is_blank_strict
-from quarry.functions.vectors import code_bucket, code_sign, hash_codes, hash_vector
+from quarry.functions.vectors import hash_codes, hash_vector
 
 
 def hash_embed(rows: DataFrame, keys: list[str], text: str, dims: int = settings.DIMS) -> DataFrame:
     """Sparse built-in vectors: one row per (keys..., bucket) with a nonzero weight.
 
-    Token occurrences are summed per bucket with map-side partial
-    aggregation; when ``rows`` are already hash-partitioned by the first key
-    (as passages of the current index are, by document id) neither the sum nor
-    the per-vector norm moves any data.
+    ``keys`` tell the rows apart.  Each text is encoded inside its own row, so
+    nothing is grouped, sorted or moved, however many texts a task has.
     """
-    codes = rows.select(*keys, F.explode(hash_codes(F.col(text), dims)).alias("code"))
-    raw = (codes.groupBy(*keys, code_bucket(F.col("code")).cast("int").alias("bucket"))
-           .agg(F.sum(code_sign(F.col("code"))).alias("raw"))
-           .where(F.col("raw") != 0))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "bucket", (F.col("raw") / norm).alias("weight"))
+    weights = rows.select(*keys, F.posexplode(hash_vector(F.col(text), dims)).alias("bucket", "weight"))
+    return weights.where(F.col("weight") != 0)
 
 
 def title_embedding(docs: DataFrame, dims: int = settings.DIMS) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from quarry.functions.vectors import _dense
+from quarry.operators.embedding import hash_embed
 from quarry.operators.knn import VectorColumn, positive_pairs
 
 
@@ -11,6 +12,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sparse_vectors_need_no_grouping(spark):
+    rows = spark.createDataFrame([("a", 0, "one two two"), ("a", 1, None), ("b", 0, "")], "id string, chunk_no int, passage string")
+    found = hash_embed(rows, ["id", "chunk_no"], "passage")
+    assert not any(step in _plan(found) for step in ("Exchange", "Aggregate", "Sort", "Window"))
+    assert sorted(round(r.weight**2, 6) for r in found.collect()) == [0.2, 0.8]
+
+
 def test_pairs_are_whole_where_they_are_found(spark):
     corpus = spark.createDataFrame([("a", 0, [2]), ("b", 0, [4]), ("a", 1, [2, 4])], "id string, chunk_no int, codes array<int>")
     queries = spark.createDataFrame([(1, [2])], "query_id long, codes array<int>")
