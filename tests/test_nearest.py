@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from quarry.functions.vectors import normalise_rows
-from quarry.operators.knn import _Best, _nearest
+from quarry.operators.knn import _Asked, _Best, _nearest
 
 
 def _made_up(rng, rows, used, dims=96):
@@ -41,3 +41,19 @@ def test_a_document_met_twice_counts_once():
     for doc, score in ((5, 0.9), (5, 0.9), (6, 0.4)):
         best.add(pd.DataFrame({"q": [1], "doc": [doc], "score": [score]}))
     assert best.merge()["doc"].tolist() == [5, 6] and best.floor.tolist() == [0.4]
+
+
+def test_a_query_of_one_much_repeated_word_finds_its_text():
+    counts = np.eye(6, 96)
+    counts[5, :2] = 1, 20
+    rows = normalise_rows(counts)
+    found = _nearest(1, True, False)(np.arange(6), np.arange(6), None, rows, np.array([9]), rows[5:], np.full(1, -np.inf))
+    assert found.values.tolist() == [[9, 5, 1.0]]
+
+
+def test_queries_share_the_sums_of_their_common_words():
+    asked = np.zeros((100, 96))
+    asked[:, :4] = 1
+    asked[np.arange(100), 4 + np.arange(100) % 90] = -1
+    wanted = _Asked(normalise_rows(asked))
+    assert len(wanted.sums) == 100 and sum(len(steps) for *_, steps in wanted.sums) == 4 + 90
