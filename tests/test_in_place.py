@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from quarry.functions.vectors import _dense
+from quarry.functions.vectors import _dense, _dense_lists
 from quarry.operators.embedding import hash_embed
 from quarry.operators.knn import VectorColumn, positive_pairs
 
@@ -32,3 +32,10 @@ def test_dense_vectors_lie_in_one_piece():
     found = _dense(pa.array([[9], [2, 2, 5], None, []], pa.list_(pa.int32())).slice(1), 4)
     assert found.null_count == 1 and found[1].as_py() is None
     assert np.allclose(found[0].as_py(), [0, 2 / 5**0.5, -1 / 5**0.5, 0]) and found[2].as_py() == [0, 0, 0, 0]
+
+
+def test_vectors_of_many_documents_are_handed_back_in_small_pieces():
+    codes = pa.array([[[2], [4, 4]], None, []] * 400, pa.list_(pa.list_(pa.int32())))
+    found = list(_dense_lists(iter([codes]), 4))
+    assert max(map(len, found)) <= 500
+    assert [row for piece in found for row in piece.to_pylist()] == [[[0, 1, 0, 0], [0, 0, 1, 0]], None, []] * 400
