@@ -141,3 +141,13 @@ def test_word_count_ignores_unicode_spaces(spark):
     df = spark.createDataFrame([("1", "a b c\td . e")], "id string, body string")
     sent = chunking.split_sentences(df)
     assert [r.words for r in chunking.word_counts(sent).collect()] == [5]
+
+
+def test_a_text_is_split_once_however_its_pieces_are_listed(spark, tmp_path, capsys):
+    spark.createDataFrame([("a", "One. Two.")], "id string, body string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    for rows in (chunking.split_sentences(docs), chunking.passages(docs)):
+        assert rows.count() == (2 if "sentence" in rows.columns else 1)
+        capsys.readouterr()
+        rows.explain()
+        assert capsys.readouterr().out.count("regexp_replace(") == 1
