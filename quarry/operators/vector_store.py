@@ -17,6 +17,7 @@ from quarry import settings
 from quarry.functions.text import is_blank_strict
 from quarry.operators.chunking import with_passages
 from quarry.operators.providers import embed_with_provider
+from quarry.session import fresh_dir
 from quarry.sources.versioned import commit, committed, read_parts, step_committed
 
 
@@ -35,6 +36,12 @@ def _texts(packed: DataFrame) -> DataFrame:
     return packed.select("id", F.posexplode("passages.passage").alias("place", "text")).unionByName(title)
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def add_vectors(spark: SparkSession, texts: DataFrame, store: str, make_provider: Callable, step: str, *,
                 first_batch: int | None = None, dims: int = settings.DIMS) -> None:
     """Encode those of ``texts`` (text) that the store lacks; a step committed before is skipped."""
@@ -58,8 +65,10 @@ def stored_encoder(spark: SparkSession, store: str, make_provider: Callable, *,
     def encode(docs: DataFrame, step: str, first_batch: int | None = None) -> DataFrame:
         cols = [c for c in docs.columns if c not in ("title_embedding", "body_chunks")]
         packed = with_passages(docs.select(*cols), "body", max_words)
-        add_vectors(spark, _texts(packed).select("text"), store, make_provider, step, first_batch=first_batch, dims=dims)
-        found = (_texts(packed).select("id", "place", _digest("text").alias("digest"))
+        texts = _written(spark, _texts(packed).withColumn("digest", _digest("text")), "texts")
+        add_vectors(spark, texts.select("text"), store, make_provider, step, first_batch=first_batch, dims=dims)
+        # Written apart, the digests show how small they are: those of a batch go to the stored vectors, which stay where they are.
+        found = (_written(spark, texts.select("id", "place", "digest"), "digests")
                  .join(stored_vectors(spark, store).select("digest", "vector"), "digest")
                  .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "vector"))).alias("_found")))
         of_title = F.filter("_found", lambda f: f["place"] == -1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import vector_index
-from quarry.operators.vector_store import stored_vectors
+from quarry.operators.vector_store import stored_encoder, stored_vectors
 from quarry.plans import jobs, search
 from quarry.sources.versioned import committed
 from quarry.streaming.jobs import read_enriched
@@ -102,3 +102,19 @@ def test_index_search_reads_a_part_and_finds_most(spark, sf001, tmp_path):
     assert np.mean([len(set(r.ids) & set(exact[r.query_id])) / len(exact[r.query_id]) for r in found]) >= 0.9
     assert np.mean([r.passages_read for r in found]) <= 0.4 * live.count()
     assert all(abs(s - exact[r.query_id][i]) < 1e-6 for r in found for i, s in zip(r.ids, r.scores) if i in exact[r.query_id])
+
+
+def test_a_small_batch_leaves_the_stored_vectors_in_place(spark, tmp_path, capsys):
+    log = tmp_path / "log"
+    log.mkdir()
+    spark.range(2_000).selectExpr("cast(id as string) id", "'t' title", "repeat(sha2(cast(id as string), 256), 3) body").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the documents, more than the digests of one
+    try:
+        encode = stored_encoder(spark, f"{tmp_path}/store", lambda: Recording(str(log)))
+        encode(docs, "initial")
+        capsys.readouterr()
+        encode(docs.where("id = '7'"), "changes", 0).explain()
+        assert "BroadcastHashJoin [digest" in capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
