@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from quarry.functions.vectors import normalise_rows
-from quarry.operators.knn import _Asked, _Best, _nearest
+from quarry.operators.knn import VectorColumn, _Asked, _Best, _candidates, _nearest
 
 
 def _made_up(rng, rows, used, dims=96):
@@ -57,3 +57,15 @@ def test_queries_share_the_sums_of_their_common_words():
     asked[np.arange(100), 4 + np.arange(100) % 90] = -1
     wanted = _Asked(normalise_rows(asked))
     assert len(wanted.sums) == 100 and sum(len(steps) for *_, steps in wanted.sums) == 4 + 90
+
+
+def test_tasks_share_the_shortlist_and_lose_none_of_it(spark):
+    rng = np.random.default_rng(5)
+    vectors = normalise_rows(rng.normal(size=(2_000, 8)))  # made up
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    vec, pieces = VectorColumn("v", 8), -(-3 * spark.sparkContext.defaultParallelism // 6)
+    lists = _candidates(corpus, corpus.where("vec_id < 20"), "vec_id", None, "vec_id", vec, vec, 3, True, 200).where("nears is not null").collect()
+    assert max(len(r.nears) for r in lists) <= 200 / pieces + 4 * (200 / pieces) ** 0.5 + 1
+    for q in range(20):
+        others = np.sort(np.delete(vectors @ vectors[q], q))[::-1]
+        assert np.allclose(sorted((x for r in lists if r.q == q for x in r.nears), reverse=True)[:200], others[:200], atol=1e-5)
